@@ -5,6 +5,10 @@ come in no fixed order, so a bag is not a map: a field is the greatest non-NULL
 value of one slot over the entries with a given key. Everything here works
 inside the row with Spark's higher-order array functions, so no shuffle or row
 identity is needed and repeats in the source are never blended.
+
+The ``_sql`` builders return Spark SQL expression text; converters passed as
+``before``/``after`` are functions from expression text to expression text.
+The Column forms wrap the same text with ``F.expr``.
 """
 
 from __future__ import annotations
@@ -14,85 +18,103 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ColumnFn = Callable[[Column], Column]
+from eventmart.functions.sql import ident, lit
 
+SqlFn = Callable[[str], str]
 
-def _col(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
+_SLOTS = ("string_value", "int_value", "float_value", "double_value")
 
 
-def values_for(bag: Column | str, key: str, slot: str) -> Column:
+def values_for_sql(bag: str, key: str, slot: str) -> str:
     """Array of ``slot`` values of the entries whose key equals ``key`` exactly (case-sensitive)."""
-    return F.transform(F.filter(_col(bag), lambda e: e["key"] == F.lit(key)), lambda e: e["value"][slot])
-
+    return f"transform(filter({ident(bag)}, e -> e.key = {lit(key)}), e -> e.value.{slot})"
 
-def values_like(bag: Column | str, pattern: str, slot: str) -> Column:
-    """Array of ``slot`` values of the entries whose key matches a SQL LIKE ``pattern``.
 
-    ``_`` matches any one character, so ``firebase_exp_%`` also matches ``firebase_experiment``.
-    """
-    return F.transform(F.filter(_col(bag), lambda e: e["key"].like(pattern)), lambda e: e["value"][slot])
+def values_like_sql(bag: str, pattern: str, slot: str) -> str:
+    """Array of ``slot`` values of entries whose key matches SQL LIKE ``pattern`` (``_`` is any one character)."""
+    return f"transform(filter({ident(bag)}, e -> e.key LIKE {lit(pattern)}), e -> e.value.{slot})"
 
 
-def has_key_like(bag: Column | str, pattern: str) -> Column:
-    """True when some entry's key matches the LIKE ``pattern``; False for an empty or NULL bag."""
-    return F.coalesce(F.exists(_col(bag), lambda e: e["key"].like(pattern)), F.lit(False))
-
-
-def bag_max(
-    bag: Column | str,
-    key: str,
-    slot: str,
-    before: ColumnFn | None = None,
-    after: ColumnFn | None = None,
-) -> Column:
+def bag_max_sql(bag: str, key: str, slot: str, before: SqlFn | None = None, after: SqlFn | None = None) -> str:
     """Greatest non-NULL ``slot`` value for ``key``; NULL when the key is absent.
 
     ``before`` converts each value before the maximum is taken (so ``'9'``, ``'10'``
     compare as numbers); ``after`` converts the maximum (so they compare as text).
     """
-    vals = values_for(bag, key, slot)
+    vals = values_for_sql(bag, key, slot)
     if before is not None:
-        vals = F.transform(vals, before)
-    out = F.array_max(vals)
+        vals = f"transform({vals}, v -> {before('v')})"
+    out = f"array_max({vals})"
     return after(out) if after is not None else out
 
 
-def bag_max_like(bag: Column | str, pattern: str, slot: str) -> Column:
+def bag_min_sql(bag: str, key: str, slot: str) -> str:
+    return f"array_min({values_for_sql(bag, key, slot)})"
+
+
+def bag_max_like_sql(bag: str, pattern: str, slot: str) -> str:
     """Greatest non-NULL ``slot`` value over every key matching ``pattern``; the source key is lost."""
-    return F.array_max(values_like(bag, pattern, slot))
+    return f"array_max({values_like_sql(bag, pattern, slot)})"
 
 
-def concat_keys(bag: Column | str, keys: Sequence[str], sep: str = "|") -> Column:
+def concat_keys_sql(bag: str, keys: Sequence[str], sep: str = "|") -> str:
     """Join the per-key maxima of ``keys`` (string slot) in the given order, skipping NULLs; ``''`` if none."""
-    return F.concat_ws(sep, *[bag_max(bag, k, "string_value") for k in keys])
+    parts = ", ".join(bag_max_sql(bag, k, "string_value") for k in keys)
+    return f"concat_ws({lit(sep)}, {parts})"
 
 
-def concat_like(bag: Column | str, pattern: str, sep: str = "|") -> Column:
+def concat_like_sql(bag: str, pattern: str, sep: str = "|") -> str:
     """Join every non-NULL string value of keys matching ``pattern``, ordered by key text.
 
-    Repeats are kept, keys sort as text (``_1``, ``_10``, ``_2``), and the result is NULL
-    when there is nothing to join.
+    Repeats are kept, keys sort as text (``_1``, ``_10``, ``_2``), and the result is
+    NULL when there is nothing to join.
     """
-    pairs = F.transform(
-        F.filter(_col(bag), lambda e: e["key"].like(pattern) & e["value"]["string_value"].isNotNull()),
-        lambda e: F.struct(e["key"].alias("k"), e["value"]["string_value"].alias("v")),
+    pairs = (
+        f"transform(filter({ident(bag)}, e -> e.key LIKE {lit(pattern)} AND e.value.string_value IS NOT NULL), "
+        "e -> struct(e.key AS k, e.value.string_value AS v))"
     )
-    vals = F.transform(F.array_sort(pairs), lambda p: p["v"])
-    return F.when(F.size(vals) > 0, F.array_join(vals, sep))
+    return f"element_at(transform(array(transform(array_sort({pairs}), p -> p.v)), a -> CASE WHEN size(a) > 0 THEN array_join(a, {lit(sep)}) END), 1)"
+
+
+def has_key_like_sql(bag: str, pattern: str) -> str:
+    """True when some entry's key matches the LIKE ``pattern``; False for an empty or NULL bag."""
+    return f"coalesce(exists({ident(bag)}, e -> e.key LIKE {lit(pattern)}), false)"
 
 
-def flatten_entries(bag: Column | str) -> Column:
+def flatten_entries_sql(bag: str) -> str:
     """Bag entries as flat ``(key, string_value, int_value, float_value, double_value)`` structs; ``[]`` for NULL."""
-    flat = F.transform(
-        _col(bag),
-        lambda e: F.struct(
-            e["key"].alias("key"),
-            e["value"]["string_value"].alias("string_value"),
-            e["value"]["int_value"].alias("int_value"),
-            e["value"]["float_value"].alias("float_value"),
-            e["value"]["double_value"].alias("double_value"),
-        ),
-    )
-    empty = F.array().cast("array<struct<key:string,string_value:string,int_value:bigint,float_value:double,double_value:double>>")
-    return F.coalesce(flat, empty)
+    fields = ", ".join(f"e.value.{s} AS {s}" for s in _SLOTS)
+    empty = "CAST(array() AS array<struct<key:string,string_value:string,int_value:bigint,float_value:double,double_value:double>>)"
+    return f"coalesce(transform({ident(bag)}, e -> struct(e.key AS key, {fields})), {empty})"
+
+
+def values_for(bag: str, key: str, slot: str) -> Column:
+    return F.expr(values_for_sql(bag, key, slot))
+
+
+def values_like(bag: str, pattern: str, slot: str) -> Column:
+    return F.expr(values_like_sql(bag, pattern, slot))
+
+
+def bag_max(bag: str, key: str, slot: str, before: SqlFn | None = None, after: SqlFn | None = None) -> Column:
+    return F.expr(bag_max_sql(bag, key, slot, before, after))
+
+
+def bag_max_like(bag: str, pattern: str, slot: str) -> Column:
+    return F.expr(bag_max_like_sql(bag, pattern, slot))
+
+
+def concat_keys(bag: str, keys: Sequence[str], sep: str = "|") -> Column:
+    return F.expr(concat_keys_sql(bag, keys, sep))
+
+
+def concat_like(bag: str, pattern: str, sep: str = "|") -> Column:
+    return F.expr(concat_like_sql(bag, pattern, sep))
+
+
+def has_key_like(bag: str, pattern: str) -> Column:
+    return F.expr(has_key_like_sql(bag, pattern))
+
+
+def flatten_entries(bag: str) -> Column:
+    return F.expr(flatten_entries_sql(bag))

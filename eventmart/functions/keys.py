@@ -5,19 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from eventmart.functions.sql import ident
 
-def surrogate_key(
-    user: Column | str = "user_pseudo_id",
-    ts: Column | str = "event_timestamp",
-    name: Column | str = "event_name",
-) -> Column:
+
+def surrogate_key_sql(user: str = "user_pseudo_id", ts: str = "event_timestamp", name: str = "event_name") -> str:
     """Lowercase hex MD5 of user, decimal timestamp and name, joined with no separator.
 
     A NULL user or name hashes as the text ``'null'``; a NULL timestamp gives a NULL
     key. The formula is kept exactly, collisions included, so that keys stay
     compatible with tables already loaded under it.
     """
-    u = F.col(user) if isinstance(user, str) else user
-    t = F.col(ts) if isinstance(ts, str) else ts
-    n = F.col(name) if isinstance(name, str) else name
-    return F.md5(F.concat(F.coalesce(u, F.lit("null")), t.cast("string"), F.coalesce(n, F.lit("null"))))
+    return f"md5(concat(coalesce({ident(user)}, 'null'), CAST({ident(ts)} AS STRING), coalesce({ident(name)}, 'null')))"
+
+
+def surrogate_key(user: str = "user_pseudo_id", ts: str = "event_timestamp", name: str = "event_name") -> Column:
+    return F.expr(surrogate_key_sql(user, ts, name))

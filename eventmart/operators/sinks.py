@@ -60,7 +60,7 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a stored table with its declared schema (an existing empty table reads as empty)."""
-    return spark.read.schema(schema).parquet(path)
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
 def replace_table(df: DataFrame, path: str, layout: Layout) -> None:
@@ -112,7 +112,7 @@ def read_files(spark: SparkSession, path: str, files: list[str], schema: T.Struc
     """Read just the given data files of the table at ``path`` (for example one append's files)."""
     if not files:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).option("basePath", path).parquet(*files)
+    return spark.read.schema(schema).option("basePath", path).parquet(*files).select(*schema.fieldNames())
 
 
 def append_staged(df: DataFrame, path: str, layout: Layout, publish_limit: int | None = None) -> Appended:
@@ -125,7 +125,7 @@ def append_staged(df: DataFrame, path: str, layout: Layout, publish_limit: int |
     spark = df.sparkSession
     staging = os.path.join(path, "_staging", uuid.uuid4().hex)
     laid_out(df, layout).write.mode("errorifexists").partitionBy(layout.partition_by).parquet(staging)
-    rows = spark.read.parquet(staging).count()
+    rows = spark.read.schema(df.schema).parquet(staging).count()
     return Appended(rows, _publish(spark, staging, path, publish_limit))
 
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventmart.functions import local_date, safe_int
+from eventmart.functions import bag_max_sql, local_date, safe_int_sql
 from eventmart.plans.events import arm, dedup_events, ep_int, ep_str, first_open_millis, level, play_seconds, up_str
 from eventmart.plans.profiles import LOCAL_ZONE, UP
 
@@ -420,9 +420,7 @@ def user_latest_state(spark: SparkSession, root: str) -> DataFrame:
         app_version=F.col("app_info.version"),
         country=F.col("geo.country"),
         platform=F.col("platform"),
-        current_level=safe_int(F.array_max(F.transform(
-            F.filter(F.col(UP), lambda e: e["key"] == "current_level"), lambda e: F.trim(e["value"]["string_value"])
-        ))),
+        current_level=F.expr(bag_max_sql(UP, "current_level", "string_value", before=lambda v: f"trim({v})", after=safe_int_sql)),
         campaign=up_str("campaign"),
     ).where(USER.isNotNull())
     state = F.struct("event_timestamp", "app_version", "country", "platform", "current_level", "campaign")

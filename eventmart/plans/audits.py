@@ -93,8 +93,8 @@ def profile_divergence_report(spark: SparkSession, root: str, property_id: str |
     pid = property_id or cat.loaded_properties()[0][0]
     raw = read_events(spark, cat.events_path, cat.stream_ids(pid))
     cols = shared_flatten_columns()
-    keyed = {n: b() for n, b in KEYED.flatten if n in cols}
-    daily = {n: b() for n, b in DAILY.flatten if n in cols}
+    keyed = {n: F.expr(b()) for n, b in KEYED.flatten if n in cols}
+    daily = {n: F.expr(b()) for n, b in DAILY.flatten if n in cols}
     wide = raw.agg(
         F.count(F.lit(1)).alias("rows"),
         *[F.count(F.when(~keyed[c].eqNullSafe(daily[c]), 1)).alias(f"d_{i}") for i, c in enumerate(cols)],

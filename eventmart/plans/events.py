@@ -14,7 +14,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventmart.functions import bag_max, bag_max_like, local_date, recode_arm, round_int, safe_int
+from eventmart.functions import (
+    bag_max_like_sql,
+    bag_max_sql,
+    bag_min_sql,
+    local_date,
+    recode_arm_sql,
+    round_int_sql,
+    safe_int_sql,
+)
 from eventmart.functions.arms import FOUR_WAY_ARMS, TWO_WAY_ARMS
 from eventmart.operators.dedup import latest_per_identity
 from eventmart.plans.profiles import EP, EXPERIMENT_PATTERN, LOCAL_ZONE, UP
@@ -22,42 +30,44 @@ from eventmart.sources.catalog import Catalog
 from eventmart.sources.shards import read_events
 
 IDENTITY = ["property_id", "user_pseudo_id", "event_timestamp", "event_name"]
-IS_KEYED = F.col("load_profile") == F.lit("keyed")
+IS_KEYED = "load_profile = 'keyed'"
 
 
 def ep_str(key: str) -> Column:
-    return bag_max(EP, key, "string_value")
+    return F.expr(bag_max_sql(EP, key, "string_value"))
 
 
 def ep_int(key: str) -> Column:
-    return bag_max(EP, key, "int_value")
+    return F.expr(bag_max_sql(EP, key, "int_value"))
 
 
 def up_str(key: str) -> Column:
-    return bag_max(UP, key, "string_value")
+    return F.expr(bag_max_sql(UP, key, "string_value"))
 
 
 def level() -> Column:
     """Level number by the property's profile: keyed reads the text slot, the others the integer slot."""
-    return F.when(IS_KEYED, bag_max(EP, "level", "string_value", after=safe_int)).otherwise(ep_int("level"))
+    keyed = bag_max_sql(EP, "level", "string_value", after=safe_int_sql)
+    return F.expr(f"CASE WHEN {IS_KEYED} THEN {keyed} ELSE {bag_max_sql(EP, 'level', 'int_value')} END")
 
 
 def play_seconds() -> Column:
     """Play time of a finished level: keyed ``play_duration`` (integer), else ``play_time`` rounded."""
-    return F.when(IS_KEYED, ep_int("play_duration")).otherwise(
-        bag_max(EP, "play_time", "double_value", after=round_int)
-    )
+    daily = bag_max_sql(EP, "play_time", "double_value", after=round_int_sql)
+    return F.expr(f"CASE WHEN {IS_KEYED} THEN {bag_max_sql(EP, 'play_duration', 'int_value')} ELSE {daily} END")
 
 
 def arm() -> Column:
     """Experiment arm by the property's recoding rule (four arms when keyed, two otherwise)."""
-    raw = bag_max_like(UP, EXPERIMENT_PATTERN, "string_value")
-    return F.when(IS_KEYED, recode_arm(raw, FOUR_WAY_ARMS)).otherwise(recode_arm(raw, TWO_WAY_ARMS))
+    raw = bag_max_like_sql(UP, EXPERIMENT_PATTERN, "string_value")
+    return F.expr(
+        f"CASE WHEN {IS_KEYED} THEN {recode_arm_sql(raw, FOUR_WAY_ARMS)} ELSE {recode_arm_sql(raw, TWO_WAY_ARMS)} END"
+    )
 
 
 def first_open_millis() -> Column:
     """Least ``first_open_time`` (epoch milliseconds) among an event's user properties."""
-    return F.array_min(F.transform(F.filter(F.col(UP), lambda e: e["key"] == "first_open_time"), lambda e: e["value"]["int_value"]))
+    return F.expr(bag_min_sql(UP, "first_open_time", "int_value"))
 
 
 def dedup_events(spark: SparkSession, root: str, **fields: Column) -> DataFrame:

@@ -2,26 +2,46 @@
 
 from __future__ import annotations
 
+import json
+from functools import lru_cache
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from eventmart.plans.profiles import Profile
+from eventmart.functions.sql import ident
+from eventmart.plans.profiles import PROFILES, Profile
 from eventmart.schema import RAW_EVENTS
 
 
+def field_exprs(profile: Profile) -> list[str]:
+    """The profile's flatten columns as ``<expression> AS <name>`` SQL text, in output order."""
+    return [f"{b()} AS {ident(n)}" for n, b in profile.flatten]
+
+
 def event_fields(raw: DataFrame, profile: Profile, keep: tuple[str, ...] = ()) -> DataFrame:
     """Derive the profile's flatten columns, in order, for every raw row (plus raw columns ``keep``).
 
-    Row-local only: no window, filter or deduplication, so repeated rows stay repeated.
+    Row-local only: no window, filter or deduplication, so repeated rows stay
+    repeated. The whole projection is handed to Spark as one list of SQL
+    expressions, one pass over each row.
     """
-    return raw.select(*[b().alias(n) for n, b in profile.flatten], *keep)
+    return raw.selectExpr(*field_exprs(profile), *[ident(k) for k in keep])
+
+
+@lru_cache(maxsize=None)
+def _schema_json(profile_name: str, part: str) -> str:
+    spark = SparkSession.getActiveSession()
+    profile = PROFILES[profile_name]
+    flat = event_fields(spark.createDataFrame([], RAW_EVENTS), profile)
+    if part == "base":
+        flat = flat.select(*[flat[src].alias(name) for name, src in profile.base])
+    return flat.schema.json()
 
 
 def flatten_schema(spark: SparkSession, profile: Profile) -> T.StructType:
     """The flatten table schema of ``profile``, derived from the column rules themselves."""
-    return event_fields(spark.createDataFrame([], RAW_EVENTS), profile).schema
+    return T.StructType.fromJson(json.loads(_schema_json(profile.name, "flatten")))
 
 
 def base_schema(spark: SparkSession, profile: Profile) -> T.StructType:
-    flat = spark.createDataFrame([], flatten_schema(spark, profile))
-    return flat.select(*[flat[src].alias(name) for name, src in profile.base]).schema
+    return T.StructType.fromJson(json.loads(_schema_json(profile.name, "base")))

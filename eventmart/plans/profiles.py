@@ -13,25 +13,24 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 from eventmart.functions import (
-    bag_max,
-    bag_max_like,
-    concat_keys,
-    concat_like,
-    flatten_entries,
-    local_date,
-    parse_day,
-    recode_arm,
-    round_int,
-    safe_int,
-    surrogate_key,
+    bag_max_like_sql,
+    bag_max_sql,
+    concat_keys_sql,
+    concat_like_sql,
+    flatten_entries_sql,
+    local_date_sql,
+    parse_day_sql,
+    recode_arm_sql,
+    round_int_sql,
+    safe_int_sql,
+    surrogate_key_sql,
 )
 from eventmart.functions.arms import FOUR_WAY_ARMS, TWO_WAY_ARMS
+from eventmart.functions.sql import ident
 
-Builder = Callable[[], Column]
+# A field rule is Spark SQL expression text over the raw event columns.
+Builder = Callable[[], str]
 
 EP, UP = "event_params", "user_properties"
 # Reporting offset of both profiles' event days (UTC+7).
@@ -44,19 +43,19 @@ ACTION_PATTERN = "action_seq_%"
 
 
 def ep(key: str, slot: str, **kw) -> Builder:
-    return lambda: bag_max(EP, key, slot, **kw)
+    return lambda: bag_max_sql(EP, key, slot, **kw)
 
 
 def up(key: str, slot: str, **kw) -> Builder:
-    return lambda: bag_max(UP, key, slot, **kw)
+    return lambda: bag_max_sql(UP, key, slot, **kw)
 
 
 def copy(path: str) -> Builder:
-    return lambda: F.col(path)
+    return lambda: ident(path)
 
 
-def _ms_date(c: Column) -> Column:
-    return local_date(c, LOCAL_ZONE, unit="ms")
+def _ms_date(x: str) -> str:
+    return local_date_sql(x, LOCAL_ZONE, unit="ms")
 
 
 @dataclass(frozen=True)
@@ -93,6 +92,9 @@ class Profile:
     def builder(self, name: str) -> Builder:
         return dict(self.flatten)[name]
 
+    def field_sql(self, name: str) -> str:
+        return dict(self.flatten)[name]()
+
 
 _SHARED_PARAMS: list[tuple[str, Builder]] = [
     ("ga_session_id", ep("ga_session_id", "int_value")),
@@ -111,7 +113,7 @@ _AD_AND_FEATURE_TAIL: list[tuple[str, Builder]] = [
     ("resource_type", ep("resource_type", "string_value")),
     ("engagement_time_msec", ep("engagement_time_msec", "int_value")),
     ("resource_amount", ep("resource_amount", "int_value")),
-    ("event_params_json", lambda: flatten_entries(EP)),
+    ("event_params_json", lambda: flatten_entries_sql(EP)),
 ]
 
 _CONTEXT = [
@@ -136,23 +138,23 @@ _HEAD = [
 KEYED = Profile(
     name="keyed",
     flatten=[
-        ("surrogate_key", lambda: surrogate_key()),
-        ("event_date", lambda: local_date("event_timestamp", LOCAL_ZONE)),
+        ("surrogate_key", lambda: surrogate_key_sql()),
+        ("event_date", lambda: local_date_sql("event_timestamp", LOCAL_ZONE)),
         *_HEAD,
         *_CONTEXT,
         *_PLACE,
-        ("current_level", up("current_level", "string_value", after=safe_int)),
+        ("current_level", up("current_level", "string_value", after=safe_int_sql)),
         ("first_open_date", up("first_open_time", "int_value", after=_ms_date)),
         ("campaign", up("campaign", "string_value")),
         ("adset", up("adset", "string_value")),
-        ("firebase_exp", lambda: recode_arm(bag_max_like(UP, EXPERIMENT_PATTERN, "string_value"), FOUR_WAY_ARMS)),
+        ("firebase_exp", lambda: recode_arm_sql(bag_max_like_sql(UP, EXPERIMENT_PATTERN, "string_value"), FOUR_WAY_ARMS)),
         *_SHARED_PARAMS,
-        ("level", ep("level", "string_value", after=safe_int)),
+        ("level", ep("level", "string_value", after=safe_int_sql)),
         ("start_type", ep("play_type", "string_value")),
         ("play_index", ep("play_index", "int_value")),
         ("play_duration", ep("play_duration", "int_value")),
         ("lose_by", ep("lose_by", "string_value")),
-        ("action_sequence", lambda: concat_keys(EP, ACTION_KEYS)),
+        ("action_sequence", lambda: concat_keys_sql(EP, ACTION_KEYS)),
         ("result_by", ep("result", "string_value")),
         ("ad_format", ep("ad_format", "string_value")),
         ("ad_network", ep("ad_network", "string_value")),
@@ -203,23 +205,23 @@ KEYED = Profile(
 DAILY = Profile(
     name="daily",
     flatten=[
-        ("event_date", lambda: parse_day("event_date")),
+        ("event_date", lambda: parse_day_sql("event_date")),
         *_HEAD,
         *_CONTEXT,
         ("advertising_id", copy("device.advertising_id")),
         *_PLACE,
-        ("current_level", up("current_level", "string_value", before=safe_int)),
+        ("current_level", up("current_level", "string_value", before=safe_int_sql)),
         ("first_open_date", up("first_open_time", "int_value", before=_ms_date)),
         ("campaign", up("campaign", "string_value")),
         ("adset", up("adset", "string_value")),
-        ("firebase_exp", lambda: recode_arm(bag_max_like(UP, EXPERIMENT_PATTERN, "string_value"), TWO_WAY_ARMS)),
+        ("firebase_exp", lambda: recode_arm_sql(bag_max_like_sql(UP, EXPERIMENT_PATTERN, "string_value"), TWO_WAY_ARMS)),
         *_SHARED_PARAMS,
         ("level", ep("level", "int_value")),
         ("start_type", ep("play_type", "string_value")),
         ("play_index", ep("play_index", "int_value")),
-        ("play_duration", ep("play_time", "double_value", after=round_int)),
+        ("play_duration", ep("play_time", "double_value", after=round_int_sql)),
         ("lose_by", ep("lose_by", "string_value")),
-        ("action_sequence", lambda: concat_like(EP, ACTION_PATTERN)),
+        ("action_sequence", lambda: concat_like_sql(EP, ACTION_PATTERN)),
         ("result_by", ep("result", "string_value")),
         ("ad_format", ep("ad_format", "string_value")),
         ("ad_network", ep("ad_network", "string_value")),

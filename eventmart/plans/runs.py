@@ -232,3 +232,152 @@ def refresh_all_apps(spark: SparkSession, root: str, as_of: dt.date | None = Non
         for r in results:
             out.append((pid, r.table, r.rows_added, totals[r.table]))
     return spark.createDataFrame(out, "property_id string, table_name string, rows_added bigint, rows_total bigint")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the raw tables) for the load jobs above, with the
+# same defaults: the first property of the profile and its latest run date.
+# Where rows share a key, the earliest-landed row is the one kept.
+
+
+def _sql_text(name: str) -> str:
+    import os
+
+    with open(os.path.join(os.path.dirname(__file__), f"{name}.sql")) as f:
+        return f.read()
+
+
+def _with_raw(sql: str) -> str:
+    return sql.replace("\nFROM m\n", ",\n    m.landed_at AS _landed,\n    m.shard_suffix AS _shard,\n    m.event_date AS _raw_date\nFROM m\n")
+
+
+def _params(profile: str) -> str:
+    return f"""prm AS (
+    SELECT (SELECT max(as_of) FROM run_schedule r WHERE r.property_id = p.property_id AND r.command = 'run') AS d
+    FROM (SELECT min(property_id) AS property_id FROM app_streams WHERE load_profile = '{profile}') p
+)"""
+
+
+def _day(days_back: int, var: str = "(SELECT d FROM prm)") -> str:
+    return f"strftime({var} - {days_back}, '%Y%m%d')"
+
+
+_FIRST = "QUALIFY row_number() OVER (PARTITION BY surrogate_key ORDER BY _landed, event_timestamp) = 1"
+_DROP = "EXCLUDE (_landed, _shard, _raw_date)"
+
+# Keyed rows of the first keyed property with landing time and shard, plus the run date.
+KEYED_ROWS_CTE = f"""WITH k AS ({_with_raw(_sql_text("keyed_event_fields"))}),
+{_params("keyed")},
+first_prev AS (SELECT * FROM k WHERE _shard BETWEEN {_day(3)} AND {_day(2)} {_FIRST}),
+inc AS (
+    SELECT * FROM k WHERE _shard >= {_day(2)} AND surrogate_key IS NOT NULL
+      AND surrogate_key NOT IN (SELECT surrogate_key FROM first_prev WHERE surrogate_key IS NOT NULL)
+    {_FIRST}
+)
+"""
+
+FLATTEN_KEYED_FIRST_LOAD_SQL = KEYED_ROWS_CTE + f"""
+SELECT * {_DROP} FROM k WHERE _shard BETWEEN {_day(2)} AND {_day(1)} {_FIRST}
+"""
+
+FLATTEN_KEYED_INCREMENTAL_SQL = KEYED_ROWS_CTE + f"SELECT * {_DROP} FROM inc"
+
+_KEYED_BASE_COLUMNS = """surrogate_key, event_name, event_timestamp, event_date, user_pseudo_id, ga_session_number, ga_session_id,
+    app_version, mobile_marketing_name AS device_mobile_marketing_name, mobile_model_name AS device_mobile_model_name,
+    operating_system_version AS device_operating_system_version, language, country, city, continent, first_open_date,
+    current_level, campaign, adset, current_screen, firebase_exp"""
+
+BASE_KEYED_FIRST_LOAD_SQL = KEYED_ROWS_CTE + f"""
+SELECT {_KEYED_BASE_COLUMNS} FROM (SELECT * FROM k WHERE _shard BETWEEN {_day(2)} AND {_day(1)} {_FIRST})
+"""
+
+BASE_KEYED_INCREMENTAL_SQL = KEYED_ROWS_CTE + f"""
+SELECT {_KEYED_BASE_COLUMNS} FROM inc
+WHERE event_date >= (SELECT d FROM prm) - 2
+"""
+
+LATE_EVENTS_OUTSIDE_BASE_SQL = KEYED_ROWS_CTE + """
+SELECT surrogate_key, event_date, event_timestamp, event_name, user_pseudo_id FROM inc
+WHERE event_date IS NULL OR event_date < (SELECT d FROM prm) - 2
+"""
+
+RESUME_INTERRUPTED_KEYED_LOAD_SQL = KEYED_ROWS_CTE + f"""
+SELECT * {_DROP} FROM first_prev UNION ALL SELECT * {_DROP} FROM inc
+"""
+
+UPSERT_FLAT_BY_KEY_SQL = KEYED_ROWS_CTE + f"""
+, batch AS (SELECT * FROM k WHERE _shard >= {_day(2)} AND surrogate_key IS NOT NULL {_FIRST})
+SELECT * {_DROP} FROM batch
+UNION ALL
+SELECT * {_DROP} FROM first_prev
+WHERE surrogate_key IS NULL OR surrogate_key NOT IN (SELECT surrogate_key FROM batch)
+"""
+
+# First gap in the keyed property's run dates, and the loads around it.
+KEYED_CATCH_UP_AFTER_GAP_SQL = f"""WITH k AS ({_with_raw(_sql_text("keyed_event_fields"))}),
+runs AS (
+    SELECT DISTINCT as_of FROM run_schedule
+    WHERE command = 'run' AND property_id = (SELECT min(property_id) FROM app_streams WHERE load_profile = 'keyed')
+),
+gaps AS (SELECT lag(as_of) OVER (ORDER BY as_of) AS d1, as_of AS d2 FROM runs),
+g AS (SELECT d1, d2 FROM gaps WHERE d2 > d1 + 1 ORDER BY d1 LIMIT 1),
+first AS (SELECT * FROM k WHERE _shard BETWEEN {_day(2, "(SELECT d1 FROM g)")} AND {_day(1, "(SELECT d1 FROM g)")} {_FIRST}),
+inc AS (
+    SELECT * FROM k WHERE _shard >= {_day(2, "(SELECT d2 FROM g)")} AND surrogate_key IS NOT NULL
+      AND surrogate_key NOT IN (SELECT surrogate_key FROM first WHERE surrogate_key IS NOT NULL)
+    {_FIRST}
+)
+SELECT * {_DROP} FROM first UNION ALL SELECT * {_DROP} FROM inc
+"""
+
+# Backfill from the first to the last scheduled run date: the first load reads D1-2..D1-1 and the
+# run at D1+1 already reads every later shard, so later runs add nothing new.
+BACKFILL_KEYED_DATES_SQL = f"""WITH k AS ({_with_raw(_sql_text("keyed_event_fields"))}),
+prm AS (
+    SELECT min(as_of) AS d FROM run_schedule
+    WHERE command = 'run' AND property_id = (SELECT min(property_id) FROM app_streams WHERE load_profile = 'keyed')
+),
+first AS (SELECT * FROM k WHERE _shard BETWEEN {_day(2)} AND {_day(1)} {_FIRST}),
+later AS (
+    SELECT * FROM k WHERE _shard >= {_day(1)} AND surrogate_key IS NOT NULL
+      AND surrogate_key NOT IN (SELECT surrogate_key FROM first WHERE surrogate_key IS NOT NULL)
+    {_FIRST}
+)
+SELECT * {_DROP} FROM first UNION ALL SELECT * {_DROP} FROM later
+"""
+
+_NATURAL_FIRST = "QUALIFY row_number() OVER (PARTITION BY user_pseudo_id, event_name, event_timestamp ORDER BY _landed) = 1"
+
+
+def _daily_load(var: str) -> str:
+    shard = f"strftime({var} - 1, '%Y%m%d')"
+    return f"""(
+    SELECT * FROM k WHERE _shard = {shard}
+      AND NOT EXISTS (SELECT 1 FROM k b WHERE b._shard = {shard} AND b._raw_date IS NOT NULL
+                      AND NOT (regexp_full_match(b._raw_date, '[0-9]{{8}}') AND try_strptime(b._raw_date, '%Y%m%d') IS NOT NULL))
+    {_NATURAL_FIRST}
+)"""
+
+
+DAILY_ROWS_CTE = f"""WITH k AS ({_with_raw(_sql_text("daily_event_fields"))}),
+{_params("daily")},
+load_prev AS {_daily_load("(SELECT d FROM prm) - 1")},
+load_now AS {_daily_load("(SELECT d FROM prm)")}
+"""
+
+FLATTEN_DAILY_LOAD_SQL = DAILY_ROWS_CTE + f"SELECT * {_DROP} FROM load_now"
+
+BASE_DAILY_REBUILD_SQL = DAILY_ROWS_CTE + """
+SELECT event_name, event_timestamp, event_date, user_pseudo_id, ga_session_number, ga_session_id, app_version,
+       mobile_marketing_name, mobile_model_name, operating_system_version, advertising_id, language, country, city,
+       continent, first_open_date, current_level, campaign, adset, current_screen, firebase_exp
+FROM (SELECT * FROM load_prev UNION ALL SELECT * FROM load_now)
+"""
+
+DAILY_RERUN_GUARDED_SQL = DAILY_ROWS_CTE + f"""
+SELECT * {_DROP} FROM load_now n
+WHERE NOT EXISTS (
+    SELECT 1 FROM load_prev p
+    WHERE p.user_pseudo_id IS NOT DISTINCT FROM n.user_pseudo_id AND p.event_name IS NOT DISTINCT FROM n.event_name
+      AND p.event_timestamp IS NOT DISTINCT FROM n.event_timestamp)
+"""
