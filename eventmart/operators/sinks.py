@@ -38,13 +38,15 @@ class Layout:
 
 
 def laid_out(df: DataFrame, layout: Layout) -> DataFrame:
-    """Range-partition and sort rows so each task writes few, internally clustered files.
+    """Group rows by table partition and sort them, so each task writes few, clustered files.
 
-    Range bounds are sampled over the partition column, the cluster columns and a
-    tie-breaker, so one hot day or install is split over several tasks.
+    The rebalance hint shuffles by the partition column and lets adaptive
+    execution coalesce small output partitions and split a skewed one (a hot
+    day) over several tasks, without a separate sampling pass. Sorting by the
+    partition column, the cluster columns and a tie-breaker clusters each file.
     """
     cols = layout.sort_columns(df)
-    return df.repartitionByRange(*cols).sortWithinPartitions(*cols)
+    return df.hint("rebalance", layout.partition_by).sortWithinPartitions(*cols)
 
 
 def _fs(spark: SparkSession, path: str):

@@ -18,16 +18,24 @@ from eventmart.functions import bag_max_sql, local_date, safe_int_sql
 from eventmart.plans.events import arm, dedup_events, ep_int, ep_str, first_open_millis, level, play_seconds, up_str
 from eventmart.plans.profiles import LOCAL_ZONE, UP
 
-USER = F.col("user_pseudo_id")
-USD = F.col("event_value_in_usd")
+USER_COL = "user_pseudo_id"
+USD_COL = "event_value_in_usd"
+
+
+def _user() -> Column:
+    return F.col(USER_COL)
+
+
+def _usd() -> Column:
+    return F.col(USD_COL)
 
 
 def _users() -> Column:
-    return F.countDistinct(USER)
+    return F.countDistinct(_user())
 
 
 def _revenue_or_zero() -> Column:
-    return F.coalesce(F.sum(USD), F.lit(0.0))
+    return F.coalesce(F.sum(_usd()), F.lit(0.0))
 
 
 # Deduplicated events with property, profile and UTC+7 day, as a DuckDB prefix for the report SQL below.
@@ -96,7 +104,7 @@ def user_sessions(spark: SparkSession, root: str) -> DataFrame:
     """One row per install session (``ga_session_id``): first and last event, events, engagement time."""
     ev = dedup_events(spark, root, session_id=ep_int("ga_session_id"), engagement=ep_int("engagement_time_msec"))
     return (
-        ev.where(USER.isNotNull() & F.col("session_id").isNotNull())
+        ev.where(_user().isNotNull() & F.col("session_id").isNotNull())
         .groupBy("property_id", "user_pseudo_id", "session_id")
         .agg(
             F.min("event_timestamp").alias("first_event"),
@@ -135,7 +143,7 @@ def level_funnel(spark: SparkSession, root: str) -> DataFrame:
             F.count(F.when(end & (res == "win"), 1)).alias("wins"),
             F.count(F.when(end & (res == "lose"), 1)).alias("losses"),
             F.count(F.when(end & (res == "quit"), 1)).alias("quits"),
-            F.countDistinct(F.when(_is("level_start"), USER)).alias("players"),
+            F.countDistinct(F.when(_is("level_start"), _user())).alias("players"),
         )
     )
 
@@ -193,12 +201,12 @@ FROM p WHERE seconds IS NOT NULL GROUP BY ALL
 
 
 def ad_revenue_daily(spark: SparkSession, root: str) -> DataFrame:
-    """Ad impressions, paid impressions and USD revenue per property, day, ad format and network."""
-    ev = dedup_events(spark, root, ad_format=ep_str("ad_format"), ad_network=ep_str("ad_network"), event_value_in_usd=USD)
+    """Ad impressions, paid impressions and _usd() revenue per property, day, ad format and network."""
+    ev = dedup_events(spark, root, ad_format=ep_str("ad_format"), ad_network=ep_str("ad_network"), event_value_in_usd=_usd())
     return (
         ev.where(_is("ad_impression"))
         .groupBy("property_id", "day", "ad_format", "ad_network")
-        .agg(F.count(F.lit(1)).alias("impressions"), _revenue_or_zero().alias("revenue_usd"), F.count(USD).alias("paid_impressions"))
+        .agg(F.count(F.lit(1)).alias("impressions"), _revenue_or_zero().alias("revenue_usd"), F.count(_usd()).alias("paid_impressions"))
     )
 
 
@@ -213,8 +221,8 @@ FROM a WHERE event_name = 'ad_impression' GROUP BY ALL
 
 
 def purchase_revenue_daily(spark: SparkSession, root: str) -> DataFrame:
-    """In-app purchases, buyers and USD revenue per property, day and currency."""
-    ev = dedup_events(spark, root, currency=ep_str("currency"), event_value_in_usd=USD)
+    """In-app purchases, buyers and _usd() revenue per property, day and currency."""
+    ev = dedup_events(spark, root, currency=ep_str("currency"), event_value_in_usd=_usd())
     return (
         ev.where(_is("in_app_purchase"))
         .groupBy("property_id", "day", "currency")
@@ -231,8 +239,8 @@ FROM a WHERE event_name = 'in_app_purchase' GROUP BY ALL
 
 
 def experiment_arm_summary(spark: SparkSession, root: str) -> DataFrame:
-    """Installs, events and USD revenue per experiment arm, by each property's recoding rule."""
-    ev = dedup_events(spark, root, arm=arm(), event_value_in_usd=USD)
+    """Installs, events and _usd() revenue per experiment arm, by each property's recoding rule."""
+    ev = dedup_events(spark, root, arm=arm(), event_value_in_usd=_usd())
     return ev.groupBy("property_id", "arm").agg(
         _users().alias("users"), F.count(F.lit(1)).alias("events"), _revenue_or_zero().alias("revenue_usd")
     )
@@ -248,7 +256,7 @@ FROM a GROUP BY ALL
 def _cohorts(ev: DataFrame) -> DataFrame:
     """Install cohort: UTC+7 day of the least first-open time seen on the install's events."""
     return (
-        ev.where(USER.isNotNull())
+        ev.where(_user().isNotNull())
         .groupBy("property_id", "user_pseudo_id")
         .agg(F.min("first_open_ms").alias("first_open_ms"))
         .where(F.col("first_open_ms").isNotNull())
@@ -261,7 +269,7 @@ def install_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
     ev = dedup_events(spark, root, first_open_ms=first_open_millis())
     cohorts = _cohorts(ev)
     sizes = cohorts.groupBy("property_id", "cohort_date").agg(F.count(F.lit(1)).alias("cohort_users"))
-    active_days = ev.where(USER.isNotNull()).select("property_id", "user_pseudo_id", "day").distinct()
+    active_days = ev.where(_user().isNotNull()).select("property_id", "user_pseudo_id", "day").distinct()
     active = (
         active_days.join(cohorts, ["property_id", "user_pseudo_id"])
         .withColumn("day_n", F.datediff("day", "cohort_date"))
@@ -297,14 +305,14 @@ GROUP BY 1, 2, 3
 
 
 def cohort_revenue_ltv(spark: SparkSession, root: str) -> DataFrame:
-    """Cumulative USD revenue of each install cohort over its first 28 days, and per install."""
-    ev = dedup_events(spark, root, first_open_ms=first_open_millis(), event_value_in_usd=USD)
+    """Cumulative _usd() revenue of each install cohort over its first 28 days, and per install."""
+    ev = dedup_events(spark, root, first_open_ms=first_open_millis(), event_value_in_usd=_usd())
     cohorts = _cohorts(ev)
     sizes = cohorts.groupBy("property_id", "cohort_date").agg(F.count(F.lit(1)).alias("cohort_users"))
     by_offset = (
-        ev.where(USER.isNotNull() & USD.isNotNull())
+        ev.where(_user().isNotNull() & _usd().isNotNull())
         .groupBy("property_id", "user_pseudo_id", "day")
-        .agg(F.sum(USD).alias("usd"))
+        .agg(F.sum(_usd()).alias("usd"))
         .join(cohorts, ["property_id", "user_pseudo_id"])
         .withColumn("offset", F.datediff("day", "cohort_date"))
         .where(F.col("offset").between(0, 27))
@@ -395,7 +403,7 @@ FROM a WHERE event_name IN ('resource_earn', 'resource_spend') GROUP BY ALL
 
 def app_version_adoption(spark: SparkSession, root: str) -> DataFrame:
     """Share of each day's active installs seen on each app version."""
-    ev = dedup_events(spark, root, app_version=F.col("app_info.version")).where(USER.isNotNull())
+    ev = dedup_events(spark, root, app_version=F.col("app_info.version")).where(_user().isNotNull())
     per_version = ev.groupBy("property_id", "day", "app_version").agg(_users().alias("users"))
     per_day = ev.groupBy("property_id", "day").agg(_users().alias("day_users"))
     return per_version.join(per_day, ["property_id", "day"]).select(
@@ -422,7 +430,7 @@ def user_latest_state(spark: SparkSession, root: str) -> DataFrame:
         platform=F.col("platform"),
         current_level=F.expr(bag_max_sql(UP, "current_level", "string_value", before=lambda v: f"trim({v})", after=safe_int_sql)),
         campaign=up_str("campaign"),
-    ).where(USER.isNotNull())
+    ).where(_user().isNotNull())
     state = F.struct("event_timestamp", "app_version", "country", "platform", "current_level", "campaign")
     order = F.struct("event_timestamp", "landed_at")
     return (
@@ -459,11 +467,11 @@ FROM l
 
 
 def campaign_attribution(spark: SparkSession, root: str) -> DataFrame:
-    """Installs, new installs (``first_open``), events and USD revenue per campaign and ad set."""
-    ev = dedup_events(spark, root, campaign=up_str("campaign"), adset=up_str("adset"), event_value_in_usd=USD)
+    """Installs, new installs (``first_open``), events and _usd() revenue per campaign and ad set."""
+    ev = dedup_events(spark, root, campaign=up_str("campaign"), adset=up_str("adset"), event_value_in_usd=_usd())
     return ev.groupBy("property_id", "campaign", "adset").agg(
         _users().alias("users"),
-        F.countDistinct(F.when(_is("first_open"), USER)).alias("new_installs"),
+        F.countDistinct(F.when(_is("first_open"), _user())).alias("new_installs"),
         F.count(F.lit(1)).alias("events"),
         _revenue_or_zero().alias("revenue_usd"),
     )
@@ -508,7 +516,7 @@ def level_churn_points(spark: SparkSession, root: str) -> DataFrame:
     """Installs grouped by the furthest level they ever started."""
     ev = dedup_events(spark, root, level=level())
     furthest = (
-        ev.where(_is("level_start") & F.col("level").isNotNull() & USER.isNotNull())
+        ev.where(_is("level_start") & F.col("level").isNotNull() & _user().isNotNull())
         .groupBy("property_id", "user_pseudo_id")
         .agg(F.max("level").alias("furthest_level"))
     )
@@ -542,8 +550,8 @@ FROM a WHERE event_name = 'level_end' AND lvl IS NOT NULL GROUP BY ALL
 
 
 def ad_placement_performance(spark: SparkSession, root: str) -> DataFrame:
-    """Impressions, rewarded completions, installs reached and USD revenue per ad placement and format."""
-    ev = dedup_events(spark, root, placement=ep_str("placement"), ad_format=ep_str("ad_format"), event_value_in_usd=USD)
+    """Impressions, rewarded completions, installs reached and _usd() revenue per ad placement and format."""
+    ev = dedup_events(spark, root, placement=ep_str("placement"), ad_format=ep_str("ad_format"), event_value_in_usd=_usd())
     return (
         ev.where(F.col("event_name").isin("ad_impression", "ad_reward"))
         .groupBy("property_id", "placement", "ad_format")

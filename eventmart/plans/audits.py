@@ -18,8 +18,10 @@ from eventmart.operators.project import CONTEXT_LEAVES, lift_fields
 from eventmart.plans.flatten import event_fields
 from eventmart.plans.profiles import ACTION_KEYS, ACTION_PATTERN, DAILY, EP, EXPERIMENT_PATTERN, KEYED, LOCAL_ZONE, UP
 from eventmart.schema import RAW_EVENTS
+from eventmart.session import new_workspace
 from eventmart.sources.catalog import Catalog
 from eventmart.sources.shards import read_events
+from eventmart.sources.validate import failure_counts, quarantine
 
 
 def _tagged(spark: SparkSession, root: str, *extra: str) -> DataFrame:
@@ -445,3 +447,29 @@ SELECT property_id, shard_suffix, count(*) AS rows, count(DISTINCT user_pseudo_i
 FROM app_events e JOIN app_streams s ON e.stream_id = s.stream_id
 GROUP BY ALL
 """
+
+
+def validate_raw_shards(spark: SparkSession, root: str) -> DataFrame:
+    """Quarantine raw rows that would break a load and count them per property, shard and reason.
+
+    The failing rows are written once, unchanged, to a quarantine folder under the
+    session's shared folder; the counts are then computed from that (small)
+    quarantine rather than from a second pass over the export.
+    """
+    cat = Catalog(spark, root)
+    path = new_workspace(spark, "quarantine")
+    quarantine(read_events(spark, cat.events_path), path)
+    failing = spark.read.schema(RAW_EVENTS).parquet(path)
+    return failure_counts(cat.with_property(failing))
+
+
+VALIDATE_RAW_SHARDS_SQL = """
+WITH ev AS (SELECT s.property_id, e.* FROM app_events e JOIN app_streams s ON e.stream_id = s.stream_id),
+r AS (
+    SELECT property_id, shard_suffix, 'event_timestamp_null' AS reason FROM ev WHERE event_timestamp IS NULL
+    UNION ALL SELECT property_id, shard_suffix, 'event_date_null' FROM ev WHERE event_date IS NULL
+    UNION ALL SELECT property_id, shard_suffix, 'event_date_invalid' FROM ev
+    WHERE event_date IS NOT NULL AND NOT (regexp_full_match(event_date, '[0-9]{8}') AND try_strptime(event_date, '%Y%m%d') IS NOT NULL)
+)
+SELECT property_id, shard_suffix, reason, count(*) AS rows FROM r GROUP BY ALL
+"""

@@ -27,12 +27,22 @@ def guarded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     return F.broadcast(df) if n <= max_rows else df
 
 
+# Largest stream catalogue held in driver memory for parameter lookups.
+CATALOG_MAX_ROWS = 100_000
+
+
 @dataclass
 class Catalog:
-    """Paths of one export: ``app_events``, ``app_streams`` and ``run_schedule`` under ``root``."""
+    """Paths of one export: ``app_events``, ``app_streams`` and ``run_schedule`` under ``root``.
+
+    Lookups of stream ids, profiles and run dates read the catalogue once and
+    answer from that copy; the catalogue has one row per app stream, so its size
+    is bounded by the number of apps, and that bound is checked.
+    """
 
     spark: SparkSession
     root: str
+    _streams: list | None = None
 
     def path(self, table: str) -> str:
         return os.path.join(self.root, f"{table}.parquet")
@@ -55,32 +65,26 @@ class Catalog:
         """Attach ``property_id`` (and catalogue columns ``extra``) to events; unknown streams drop out."""
         return events.join(self.streams_for_join("property_id", *extra), "stream_id", "inner")
 
+    def stream_rows(self) -> list:
+        """The catalogue's ``stream_id``, ``property_id`` and ``load_profile`` rows, read once."""
+        if self._streams is None:
+            rows = self.streams().select("stream_id", "property_id", "load_profile").limit(CATALOG_MAX_ROWS + 1).collect()
+            if len(rows) > CATALOG_MAX_ROWS:
+                raise ValueError(f"stream catalogue exceeds {CATALOG_MAX_ROWS} rows")
+            self._streams = rows
+        return self._streams
+
     def stream_ids(self, property_id: str) -> list[str]:
         """Stream ids of one property (a handful per game), for a pushed-down scan filter."""
-        rows = self.streams().where(F.col("property_id") == property_id).select("stream_id").collect()
-        return sorted(r.stream_id for r in rows)
+        return sorted(r.stream_id for r in self.stream_rows() if r.property_id == property_id)
 
     def properties(self, profile: str) -> list[str]:
         """Properties loaded by ``profile``, in id order."""
-        rows = (
-            self.streams()
-            .where(F.col("load_profile") == profile)
-            .select("property_id")
-            .distinct()
-            .collect()
-        )
-        return sorted(r.property_id for r in rows)
+        return sorted({r.property_id for r in self.stream_rows() if r.load_profile == profile})
 
     def loaded_properties(self) -> list[tuple[str, str]]:
         """``(property_id, load_profile)`` for every property that has a profile."""
-        rows = (
-            self.streams()
-            .where(F.col("load_profile").isNotNull())
-            .select("property_id", "load_profile")
-            .distinct()
-            .collect()
-        )
-        return sorted((r.property_id, r.load_profile) for r in rows)
+        return sorted({(r.property_id, r.load_profile) for r in self.stream_rows() if r.load_profile is not None})
 
     def default_property(self, profile: str) -> str:
         props = self.properties(profile)
