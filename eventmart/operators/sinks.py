@@ -79,6 +79,7 @@ def replace_table(df: DataFrame, path: str, layout: Layout) -> None:
 def _publish(spark: SparkSession, staging: str, path: str, limit: int | None) -> list[str]:
     fs, src_root = _fs(spark, staging)
     _, dst_root = _fs(spark, path)
+    src_root, dst_root = fs.makeQualified(src_root), fs.makeQualified(dst_root)
     fs.mkdirs(dst_root)
     files = fs.listFiles(src_root, True)
     moved = 0
