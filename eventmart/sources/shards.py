@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from eventmart.functions.dates import day_suffix
 from eventmart.schema import RAW_EVENTS
@@ -30,6 +31,23 @@ def read_events(spark: SparkSession, path: str, stream_ids: Sequence[str] | None
     return df
 
 
+# Name prefix of daily shard folders in an export kept as one folder per day.
+SHARD_PREFIX = "events_intraday_"
+
+
+def read_shard_folders(spark: SparkSession, root: str, prefix: str = SHARD_PREFIX) -> DataFrame:
+    """Read every ``<prefix>YYYYMMDD`` shard folder under ``root`` as one table.
+
+    The shard suffix is taken from each file's path (``_metadata.file_path``), so a
+    filter on ``shard_suffix`` prunes whole files before they are opened. Rows
+    keep any ``shard_suffix`` column of their own only when the path has none.
+    """
+    fields = [f for f in RAW_EVENTS.fields if f.name != "shard_suffix"]
+    df = spark.read.schema(T.StructType(fields)).parquet(f"{root.rstrip('/')}/{prefix}*")
+    suffix = F.regexp_extract(F.col("_metadata.file_path"), rf"{prefix}([0-9]{{8}})", 1)
+    return df.withColumn("shard_suffix", suffix).select(*RAW_EVENTS.fieldNames())
+
+
 def shard_bounds(as_of: dt.date, oldest: int, newest: int | None) -> tuple[str, str | None]:
     """Suffix bounds of the shards ``as_of - oldest`` .. ``as_of - newest`` (``None``: unbounded)."""
     return day_suffix(as_of, oldest), (None if newest is None else day_suffix(as_of, newest))
