@@ -49,14 +49,15 @@ def laid_out(df: DataFrame, layout: Layout) -> DataFrame:
     return df.hint("rebalance", layout.partition_by).sortWithinPartitions(*cols)
 
 
-def _fs(spark: SparkSession, path: str):
+def filesystem(spark: SparkSession, path: str):
+    """The Hadoop file system holding ``path`` and the path itself (metadata calls only)."""
     jvm = spark._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark._jsc.hadoopConfiguration()), p
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
+    fs, p = filesystem(spark, path)
     return bool(fs.exists(p))
 
 
@@ -77,8 +78,8 @@ def replace_table(df: DataFrame, path: str, layout: Layout) -> None:
 
 
 def _publish(spark: SparkSession, staging: str, path: str, limit: int | None) -> list[str]:
-    fs, src_root = _fs(spark, staging)
-    _, dst_root = _fs(spark, path)
+    fs, src_root = filesystem(spark, staging)
+    _, dst_root = filesystem(spark, path)
     src_root, dst_root = fs.makeQualified(src_root), fs.makeQualified(dst_root)
     fs.mkdirs(dst_root)
     files = fs.listFiles(src_root, True)

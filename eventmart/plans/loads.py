@@ -92,7 +92,8 @@ class PropertyTables:
         return f, b
 
 
-def _first_arrival(df: DataFrame, keys: list[str], split_null_key: bool = False) -> DataFrame:
+def first_arrival(df: DataFrame, keys: list[str], split_null_key: bool = False) -> DataFrame:
+    """One whole row per key: the earliest landed one (then the earliest event time)."""
     return one_per_key(df, keys, [F.col("landed_at").asc(), F.col("event_timestamp").asc()], split_null_key)
 
 
@@ -101,9 +102,9 @@ def keyed_batch(raw: DataFrame, as_of: dt.date, first: bool, stored: DataFrame |
     w = KEYED.first_window if first else KEYED.incremental_window
     rows = select_shards(raw, as_of, w.oldest, w.newest).withColumn("surrogate_key", surrogate_key())
     if first:
-        rows = _first_arrival(rows, ["surrogate_key"], split_null_key=True)
+        rows = first_arrival(rows, ["surrogate_key"], split_null_key=True)
     else:
-        rows = _first_arrival(only_new(rows, stored, "surrogate_key"), ["surrogate_key"])
+        rows = first_arrival(only_new(rows, stored, "surrogate_key"), ["surrogate_key"])
     return event_fields(rows, KEYED)
 
 
@@ -145,7 +146,7 @@ def daily_batch(raw: DataFrame, as_of: dt.date) -> DataFrame:
     shard = select_shards(raw, as_of, w.oldest, w.newest)
     if shard.where(is_bad_day("event_date")).limit(1).count() > 0:
         raise DailyLoadFailed(f"shard for {as_of - dt.timedelta(days=1)} holds a malformed event_date")
-    return event_fields(_first_arrival(shard, list(DAILY.identity)), DAILY)
+    return event_fields(first_arrival(shard, list(DAILY.identity)), DAILY)
 
 
 def flatten_daily(

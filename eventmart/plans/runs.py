@@ -11,6 +11,7 @@ the session's shared checkpoint folder and the result is read back from them.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from eventmart.operators.sinks import LoadInterrupted, merge_by_key
 from eventmart.plans.flatten import event_fields, flatten_schema
 from eventmart.plans.loads import (
     PropertyTables,
-    _first_arrival,
+    first_arrival,
     base_daily,
     base_keyed,
     flatten_daily,
@@ -207,7 +208,7 @@ def upsert_flat_by_key(spark: SparkSession, root: str, property_id: str | None =
     flatten_keyed(run.tables, run.raw, d - ONE_DAY, full_refresh=True)
     w = KEYED.incremental_window
     rows = select_shards(run.raw, d, w.oldest, w.newest).withColumn("surrogate_key", surrogate_key())
-    batch = event_fields(_first_arrival(rows.where(F.col("surrogate_key").isNotNull()), ["surrogate_key"]), KEYED)
+    batch = event_fields(first_arrival(rows.where(F.col("surrogate_key").isNotNull()), ["surrogate_key"]), KEYED)
     merge_by_key(batch, run.tables.flatten_path, "surrogate_key", run.tables.flatten_layout, flatten_schema(spark, KEYED))
     return run.tables.flatten()
 
@@ -240,14 +241,14 @@ def refresh_all_apps(spark: SparkSession, root: str, as_of: dt.date | None = Non
 # Where rows share a key, the earliest-landed row is the one kept.
 
 
-def _sql_text(name: str) -> str:
-    import os
-
+def sql_text(name: str) -> str:
+    """A reference SQL file kept beside this module."""
     with open(os.path.join(os.path.dirname(__file__), f"{name}.sql")) as f:
         return f.read()
 
 
-def _with_raw(sql: str) -> str:
+def with_landing_columns(sql: str) -> str:
+    """A flatten-fields SQL text that also returns landing time, shard and raw event_date text."""
     return sql.replace("\nFROM m\n", ",\n    m.landed_at AS _landed,\n    m.shard_suffix AS _shard,\n    m.event_date AS _raw_date\nFROM m\n")
 
 
@@ -266,7 +267,7 @@ _FIRST = "QUALIFY row_number() OVER (PARTITION BY surrogate_key ORDER BY _landed
 _DROP = "EXCLUDE (_landed, _shard, _raw_date)"
 
 # Keyed rows of the first keyed property with landing time and shard, plus the run date.
-KEYED_ROWS_CTE = f"""WITH k AS ({_with_raw(_sql_text("keyed_event_fields"))}),
+KEYED_ROWS_CTE = f"""WITH k AS ({with_landing_columns(sql_text("keyed_event_fields"))}),
 {_params("keyed")},
 first_prev AS (SELECT * FROM k WHERE _shard BETWEEN {_day(3)} AND {_day(2)} {_FIRST}),
 inc AS (
@@ -314,7 +315,7 @@ WHERE surrogate_key IS NULL OR surrogate_key NOT IN (SELECT surrogate_key FROM b
 """
 
 # First gap in the keyed property's run dates, and the loads around it.
-KEYED_CATCH_UP_AFTER_GAP_SQL = f"""WITH k AS ({_with_raw(_sql_text("keyed_event_fields"))}),
+KEYED_CATCH_UP_AFTER_GAP_SQL = f"""WITH k AS ({with_landing_columns(sql_text("keyed_event_fields"))}),
 runs AS (
     SELECT DISTINCT as_of FROM run_schedule
     WHERE command = 'run' AND property_id = (SELECT min(property_id) FROM app_streams WHERE load_profile = 'keyed')
@@ -332,7 +333,7 @@ SELECT * {_DROP} FROM first UNION ALL SELECT * {_DROP} FROM inc
 
 # Backfill from the first to the last scheduled run date: the first load reads D1-2..D1-1 and the
 # run at D1+1 already reads every later shard, so later runs add nothing new.
-BACKFILL_KEYED_DATES_SQL = f"""WITH k AS ({_with_raw(_sql_text("keyed_event_fields"))}),
+BACKFILL_KEYED_DATES_SQL = f"""WITH k AS ({with_landing_columns(sql_text("keyed_event_fields"))}),
 prm AS (
     SELECT min(as_of) AS d FROM run_schedule
     WHERE command = 'run' AND property_id = (SELECT min(property_id) FROM app_streams WHERE load_profile = 'keyed')
@@ -359,7 +360,7 @@ def _daily_load(var: str) -> str:
 )"""
 
 
-DAILY_ROWS_CTE = f"""WITH k AS ({_with_raw(_sql_text("daily_event_fields"))}),
+DAILY_ROWS_CTE = f"""WITH k AS ({with_landing_columns(sql_text("daily_event_fields"))}),
 {_params("daily")},
 load_prev AS {_daily_load("(SELECT d FROM prm) - 1")},
 load_now AS {_daily_load("(SELECT d FROM prm)")}

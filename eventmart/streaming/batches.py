@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from eventmart.operators.sinks import _fs, table_exists
+from eventmart.operators.sinks import filesystem, table_exists
 
 
 def batch_dir(root: str, batch_id: int) -> str:
@@ -31,7 +31,7 @@ def write_once(df: DataFrame, root: str, batch_id: int) -> None:
 
 def committed_batches(spark: SparkSession, root: str) -> list[int]:
     """Ids of the committed batches under ``root``, ascending."""
-    fs, p = _fs(spark, root)
+    fs, p = filesystem(spark, root)
     if not fs.exists(p):
         return []
     ids = []

@@ -19,7 +19,7 @@ from eventmart.functions import surrogate_key
 from eventmart.operators.keys import only_new
 from eventmart.operators.sinks import Layout, append_staged, read_table, table_exists
 from eventmart.plans.flatten import event_fields, flatten_schema
-from eventmart.plans.loads import _first_arrival
+from eventmart.plans.loads import first_arrival
 from eventmart.plans.profiles import KEYED
 
 
@@ -28,7 +28,7 @@ def insert_new_keys(batch: DataFrame, stream_ids: Sequence[str], table_path: str
     spark = batch.sparkSession
     rows = batch.where(F.col("stream_id").isin(list(stream_ids))).withColumn("surrogate_key", surrogate_key())
     stored = read_table(spark, table_path, flatten_schema(spark, KEYED)) if table_exists(spark, table_path) else None
-    fresh = _first_arrival(only_new(rows, stored, "surrogate_key"), ["surrogate_key"])
+    fresh = first_arrival(only_new(rows, stored, "surrogate_key"), ["surrogate_key"])
     layout = Layout("event_date", tuple(KEYED.flatten_cluster))
     return append_staged(event_fields(fresh, KEYED), table_path, layout).rows
 
