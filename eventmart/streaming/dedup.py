@@ -1,10 +1,12 @@
 """Dropping repeated events from the landing stream, keeping the first arrival.
 
-Spark's streaming deduplication keeps one row per identity (NULLs equal) and
-remembers identities for seven days of landing time (the watermark), after
-which their state is expired; a copy landing later than that counts as new.
-The stream is read in landing order, so the first copy seen is the earliest
-landed one.
+Spark's streaming deduplication keeps one row per identity (NULLs equal). A
+kept identity's state expires once the landing-time watermark (latest landing
+seen minus the delay) passes its landing time plus the delay, so with a delay
+of half the horizon an identity is remembered for at least the full seven
+days after it was kept, and forgotten as soon as the stream has moved past
+them. The stream is read in landing order, so the first copy seen is the
+earliest landed one and no row is ever behind the watermark.
 """
 
 from __future__ import annotations
@@ -16,8 +18,8 @@ from pyspark.sql.streaming import StreamingQuery
 from eventmart.sources.catalog import guarded_broadcast
 
 IDENTITY = ["property_id", "user_pseudo_id", "event_timestamp", "event_name"]
-# How long an identity is remembered, in landing time.
-DEDUP_HORIZON = "7 days"
+# Watermark delay: half of the seven-day dedup horizon (state lives for twice the delay).
+DEDUP_HORIZON = "84 hours"
 OUTPUT = ["property_id", "user_pseudo_id", "event_timestamp", "event_name", "shard_suffix", "landed_at"]
 
 

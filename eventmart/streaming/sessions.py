@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventmart.sources.catalog import guarded_broadcast
+from eventmart.streaming.dedup import DEDUP_HORIZON
 from eventmart.streaming.batches import read_batches, write_once
 
 # Largest gap inside one session, in microseconds (thirty minutes).
@@ -31,7 +32,7 @@ def session_events(stream: DataFrame, streams: DataFrame) -> DataFrame:
     rows = stream.where(F.col("event_timestamp").isNotNull() & F.col("user_pseudo_id").isNotNull()).join(
         guarded_broadcast(streams.select("stream_id", "property_id")), "stream_id"
     )
-    return rows.withWatermark("landed_at", "7 days").dropDuplicatesWithinWatermark(IDENTITY).select(*IDENTITY)
+    return rows.withWatermark("landed_at", DEDUP_HORIZON).dropDuplicatesWithinWatermark(IDENTITY).select(*IDENTITY)
 
 
 def start_session_events(
