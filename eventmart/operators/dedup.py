@@ -35,5 +35,8 @@ def one_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column],
 
 
 def latest_per_identity(df: DataFrame, identity: Sequence[str], landed: str = "landed_at") -> DataFrame:
-    """One row per identity (NULLs equal), the one with the latest ``landed`` time; ties go to any."""
-    return one_per_key(df, identity, [F.col(landed).desc()])
+    """One row per identity (NULLs equal), the one with the latest ``landed`` time.
+
+    Ties are broken by a hash of the row, so recomputing a task keeps the same row.
+    """
+    return one_per_key(df, identity, [F.col(landed).desc(), F.xxhash64(*df.columns)])

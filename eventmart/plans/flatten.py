@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import json
-from functools import lru_cache
+import threading
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from eventmart.functions.sql import ident
-from eventmart.plans.profiles import PROFILES, Profile
+from eventmart.plans.profiles import Profile
 from eventmart.schema import RAW_EVENTS
 
 
@@ -28,20 +28,26 @@ def event_fields(raw: DataFrame, profile: Profile, keep: tuple[str, ...] = ()) -
     return raw.selectExpr(*field_exprs(profile), *[ident(k) for k in keep])
 
 
-@lru_cache(maxsize=None)
-def _schema_json(profile_name: str, part: str) -> str:
-    spark = SparkSession.getActiveSession()
-    profile = PROFILES[profile_name]
-    flat = event_fields(spark.createDataFrame([], RAW_EVENTS), profile)
-    if part == "base":
-        flat = flat.select(*[flat[src].alias(name) for name, src in profile.base])
-    return flat.schema.json()
+_SCHEMAS: dict[tuple[str, str], str] = {}
+_LOCK = threading.Lock()
+
+
+def _schema_json(spark: SparkSession, profile: Profile, part: str) -> str:
+    """The derived schema as JSON, computed once per process (analysis of the wide projection is not free)."""
+    key = (profile.name, part)
+    with _LOCK:
+        if key not in _SCHEMAS:
+            flat = event_fields(spark.createDataFrame([], RAW_EVENTS), profile)
+            if part == "base":
+                flat = flat.select(*[flat[src].alias(name) for name, src in profile.base])
+            _SCHEMAS[key] = flat.schema.json()
+        return _SCHEMAS[key]
 
 
 def flatten_schema(spark: SparkSession, profile: Profile) -> T.StructType:
     """The flatten table schema of ``profile``, derived from the column rules themselves."""
-    return T.StructType.fromJson(json.loads(_schema_json(profile.name, "flatten")))
+    return T.StructType.fromJson(json.loads(_schema_json(spark, profile, "flatten")))
 
 
 def base_schema(spark: SparkSession, profile: Profile) -> T.StructType:
-    return T.StructType.fromJson(json.loads(_schema_json(profile.name, "base")))
+    return T.StructType.fromJson(json.loads(_schema_json(spark, profile, "base")))

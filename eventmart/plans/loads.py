@@ -93,8 +93,13 @@ class PropertyTables:
 
 
 def first_arrival(df: DataFrame, keys: list[str], split_null_key: bool = False) -> DataFrame:
-    """One whole row per key: the earliest landed one (then the earliest event time)."""
-    return one_per_key(df, keys, [F.col("landed_at").asc(), F.col("event_timestamp").asc()], split_null_key)
+    """One whole row per key: the earliest landed one.
+
+    Remaining ties go to the earliest event time and then to a hash of the row's
+    content, so the survivor is the same however often a task is recomputed.
+    """
+    order = [F.col("landed_at").asc(), F.col("event_timestamp").asc(), F.xxhash64(*df.columns).asc()]
+    return one_per_key(df, keys, order, split_null_key)
 
 
 def keyed_batch(raw: DataFrame, as_of: dt.date, first: bool, stored: DataFrame | None = None) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -216,23 +217,26 @@ def upsert_flat_by_key(spark: SparkSession, root: str, property_id: str | None =
 def refresh_all_apps(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
     """One scheduled day for every loaded property, each starting from its loads at D-1.
 
-    Returns one row per property and table with the rows that day's run added and
-    the table's row count afterwards.
+    Properties never share tables, so they load concurrently (flatten then base
+    within each). Returns one row per property and table with the rows that day's
+    run added and the table's row count afterwards.
     """
     cat = Catalog(spark, root)
     loaded = cat.loaded_properties()
     d = as_of or max(cat.last_run_date(pid) for pid, _ in loaded)
     warehouse = new_workspace(spark, "refresh-all")
-    out = []
-    for pid, profile in loaded:
+
+    def one(pid: str, profile: str) -> list[tuple]:
         tables = PropertyTables(spark, warehouse, pid, PROFILES[profile])
         raw = read_events(spark, cat.events_path, cat.stream_ids(pid))
         load_property(tables, raw, d - ONE_DAY, full_refresh=True)
         results = load_property(tables, raw, d)
         totals = dict(zip(("flatten", "base"), tables.row_counts()))
-        for r in results:
-            out.append((pid, r.table, r.rows_added, totals[r.table]))
-    return spark.createDataFrame(out, "property_id string, table_name string, rows_added bigint, rows_total bigint")
+        return [(pid, r.table, r.rows_added, totals[r.table]) for r in results]
+
+    with ThreadPoolExecutor(max_workers=max(1, len(loaded))) as pool:
+        rows = [row for part in pool.map(lambda p: one(*p), loaded) for row in part]
+    return spark.createDataFrame(rows, "property_id string, table_name string, rows_added bigint, rows_total bigint")
 
 
 # ---------------------------------------------------------------------------
@@ -382,3 +386,43 @@ WHERE NOT EXISTS (
     WHERE p.user_pseudo_id IS NOT DISTINCT FROM n.user_pseudo_id AND p.event_name IS NOT DISTINCT FROM n.event_name
       AND p.event_timestamp IS NOT DISTINCT FROM n.event_timestamp)
 """
+
+_ALL_PARAMS = """prm AS (
+    SELECT max(as_of) AS d FROM run_schedule r
+    JOIN (SELECT DISTINCT property_id FROM app_streams WHERE load_profile IS NOT NULL) p ON r.property_id = p.property_id
+    WHERE r.command = 'run'
+)"""
+
+# Both profiles' loads at D-1 then D, with D the latest run date over loaded properties.
+REFRESH_ALL_APPS_SQL = f"""WITH k AS ({with_landing_columns(sql_text("keyed_event_fields"))}),
+dk AS ({with_landing_columns(sql_text("daily_event_fields"))}),
+{_ALL_PARAMS},
+kprop AS (SELECT min(property_id) AS p FROM app_streams WHERE load_profile = 'keyed'),
+dprop AS (SELECT min(property_id) AS p FROM app_streams WHERE load_profile = 'daily'),
+first_prev AS (SELECT * FROM k WHERE _shard BETWEEN {_day(3)} AND {_day(2)} {_FIRST}),
+inc AS (
+    SELECT * FROM k WHERE _shard >= {_day(2)} AND surrogate_key IS NOT NULL
+      AND surrogate_key NOT IN (SELECT surrogate_key FROM first_prev WHERE surrogate_key IS NOT NULL)
+    {_FIRST}
+),
+base_inc AS (SELECT * FROM inc WHERE event_date >= (SELECT d FROM prm) - 2),
+load_prev AS {_daily_load("(SELECT d FROM prm) - 1").replace("FROM k", "FROM dk")},
+load_now AS {_daily_load("(SELECT d FROM prm)").replace("FROM k", "FROM dk")},
+dfail AS (
+    SELECT count(*) > 0 AS failed FROM dk
+    WHERE _shard = strftime((SELECT d FROM prm) - 1, '%Y%m%d') AND _raw_date IS NOT NULL
+      AND NOT (regexp_full_match(_raw_date, '[0-9]{{8}}') AND try_strptime(_raw_date, '%Y%m%d') IS NOT NULL)
+)
+SELECT (SELECT p FROM kprop) AS property_id, 'flatten' AS table_name, (SELECT count(*) FROM inc) AS rows_added,
+       (SELECT count(*) FROM first_prev) + (SELECT count(*) FROM inc) AS rows_total
+UNION ALL
+SELECT (SELECT p FROM kprop), 'base', (SELECT count(*) FROM base_inc),
+       (SELECT count(*) FROM first_prev) + (SELECT count(*) FROM base_inc)
+UNION ALL
+SELECT (SELECT p FROM dprop), 'flatten', (SELECT count(*) FROM load_now),
+       (SELECT count(*) FROM load_prev) + (SELECT count(*) FROM load_now)
+UNION ALL
+SELECT (SELECT p FROM dprop), 'base',
+       CASE WHEN (SELECT failed FROM dfail) THEN 0 ELSE (SELECT count(*) FROM load_prev) + (SELECT count(*) FROM load_now) END,
+       (SELECT count(*) FROM load_prev) + (SELECT count(*) FROM load_now)
+"""
