@@ -308,24 +308,21 @@ def param_key_profile(spark: SparkSession, root: str) -> DataFrame:
     no row identity or second shuffle is needed.
     """
     ev = _tagged(spark, root)
-    bag = F.col(EP)
-
-    def per_key(k: Column) -> Column:
-        same = F.filter(bag, lambda e: e["key"].eqNullSafe(k))
-
-        def filled(slot: str) -> Column:
-            return F.size(F.filter(same, lambda e: e["value"][slot].isNotNull()))
-
-        return F.struct(
-            k.alias("key"),
-            F.size(same).alias("n"),
-            filled("string_value").alias("s"),
-            filled("int_value").alias("i"),
-            filled("float_value").alias("f"),
-            filled("double_value").alias("d"),
-        )
-
-    summary = F.transform(F.array_distinct(F.transform(bag, lambda e: e["key"])), per_key)
+    # For each distinct key of the bag, one pass over its entries counts them and their filled slots.
+    zero = "named_struct('n', 0L, 's', 0L, 'i', 0L, 'f', 0L, 'd', 0L)"
+    step = (
+        "(acc, e) -> named_struct('n', acc.n + 1, "
+        "'s', acc.s + IF(e.value.string_value IS NULL, 0, 1), 'i', acc.i + IF(e.value.int_value IS NULL, 0, 1), "
+        "'f', acc.f + IF(e.value.float_value IS NULL, 0, 1), 'd', acc.d + IF(e.value.double_value IS NULL, 0, 1))"
+    )
+    per_key = (
+        f"k -> struct(k AS key, aggregate(filter({EP}, e -> e.key <=> k), {zero}, {step}) AS c)"
+    )
+    summary = F.expr(f"transform(array_distinct(transform({EP}, e -> e.key)), {per_key})")
+    summary = F.transform(summary, lambda x: F.struct(
+        x["key"].alias("key"), x["c"]["n"].alias("n"), x["c"]["s"].alias("s"), x["c"]["i"].alias("i"),
+        x["c"]["f"].alias("f"), x["c"]["d"].alias("d"),
+    ))
     rows = ev.select("property_id", "event_name", F.explode(summary).alias("k"))
     return rows.groupBy("property_id", "event_name", F.col("k.key").alias("key")).agg(
         F.sum("k.n").alias("entries"),

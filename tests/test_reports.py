@@ -116,3 +116,32 @@ def test_churn_model_beats_chance_on_held_out_installs(spark, data_dir):
     assert auc > 0.6
     scored = churn.churn_propensity(spark, root)
     assert scored.where((F.col("churn_score") < 0) | (F.col("churn_score") > 1)).count() == 0
+
+
+def test_replay_laws(spark, small):
+    from eventmart.plans.schedule import replay_run_schedule
+    from eventmart.sources.catalog import Catalog
+
+    cat = Catalog(spark, small)
+    profiles = dict(cat.loaded_properties())
+    log = {r.run_id: r for r in cat.schedule().collect()}
+    rows = sorted(replay_run_schedule(spark, small).collect(), key=lambda r: log[r.run_id].started_at)
+    assert {r.run_id for r in rows} == set(log)
+    last = {}
+    for r in rows:
+        prev = last.get(r.property_id, (0, 0))
+        if r.command == "test":
+            assert r.flatten_rows_added == 0 and r.check_failures is not None
+            assert (r.flatten_rows, r.base_rows) == prev
+        elif r.failed:
+            assert profiles[r.property_id] == "daily" and r.flatten_rows_added == 0
+            assert (r.flatten_rows, r.base_rows) == prev
+        else:
+            assert r.check_failures is None
+            if profiles[r.property_id] == "keyed":
+                first = log[r.run_id].full_refresh or r.property_id not in last
+                assert r.flatten_rows == (r.flatten_rows_added if first else prev[0] + r.flatten_rows_added)
+                assert r.base_rows <= r.flatten_rows
+            else:
+                assert r.base_rows == r.flatten_rows
+        last[r.property_id] = (r.flatten_rows, r.base_rows)
