@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from eventmart.functions import concat_keys, concat_like, has_key_like, local_date, local_date_in_zone, parse_day, surrogate_key
 from eventmart.functions.arms import FOUR_WAY_ARMS, TWO_WAY_ARMS, recode_arm
 from eventmart.operators.project import CONTEXT_LEAVES, lift_fields
-from eventmart.plans.flatten import event_fields
 from eventmart.plans.profiles import ACTION_KEYS, ACTION_PATTERN, DAILY, EP, EXPERIMENT_PATTERN, KEYED, LOCAL_ZONE, UP
 from eventmart.schema import RAW_EVENTS
 from eventmart.session import new_workspace
@@ -29,10 +28,6 @@ def _tagged(spark: SparkSession, root: str, *extra: str) -> DataFrame:
     return cat.with_property(read_events(spark, cat.events_path), *extra)
 
 
-def _unpivot(df: DataFrame, ids: list[str], columns: list[str], name: str, value: str) -> DataFrame:
-    return df.unpivot(ids, columns, name, value)
-
-
 def column_null_profile(spark: SparkSession, root: str) -> DataFrame:
     """Rows and NULL rows per property and top-level raw column (the not-null check on the source)."""
     names = RAW_EVENTS.fieldNames()

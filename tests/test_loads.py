@@ -1,7 +1,6 @@
 """Load sequences on hand-built shards: windows, key checks, reruns, failures and merges."""
 
 import datetime as dt
-import os
 import tempfile
 
 import pytest
