@@ -141,8 +141,9 @@ def merge_by_key(
     Batch rows replace stored rows with the same key, wherever those were stored,
     and the rest are inserted. Only the partitions the batch touches (its own
     dates and the dates its keys leave) are rewritten, in one dynamic-overwrite
-    job that Spark stages and commits together. Returns the number of rewritten
-    partitions.
+    job that Spark stages and commits together; a touched partition left with no
+    rows is then cleared. Repeating the merge changes nothing. Returns the number
+    of touched partitions.
     """
     spark = batch.sparkSession
     shared_dir(spark)
@@ -166,4 +167,33 @@ def merge_by_key(
         .partitionBy(part)
         .parquet(path)
     )
+    remaining = {r[0] for r in rewritten.select(part).distinct().collect()}
+    _clear_partitions(spark, path, schema, part, [d for d in touched if d is not None and d not in remaining])
     return len(touched)
+
+
+def _clear_partitions(spark: SparkSession, path: str, schema: T.StructType, part: str, values: list) -> None:
+    """Overwrite each listed partition with no rows (for partitions a merge left empty).
+
+    A dynamic overwrite only replaces partitions that receive rows, so a partition
+    whose every key moved elsewhere is emptied through a short-lived external
+    table over ``path``: ``INSERT OVERWRITE ... PARTITION (...)`` with an empty
+    query. Dropping the external table afterwards leaves the data in place. If a
+    run stops before this step, repeating the merge finishes it.
+    """
+    if not values:
+        return
+    name = f"eventmart_merge_{uuid.uuid4().hex[:12]}"
+    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet PARTITIONED BY (`{part}`) LOCATION '{path}'")
+    try:
+        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+        part_type = schema[part].dataType.simpleString()
+        empty = ", ".join(
+            f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema.fields if f.name != part
+        )
+        for v in values:
+            value = f"{part_type.upper()}'{v}'" if part_type in ("date", "timestamp") else f"'{v}'"
+            spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION (`{part}` = {value}) SELECT {empty} WHERE false")
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")

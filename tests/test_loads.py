@@ -136,3 +136,18 @@ def test_interrupted_insert_then_rerun_equals_one_run(spark):
     flatten_keyed(t, raw, D)
     assert keys(t.flatten()) == keys(once.flatten())
     assert t.flatten().count() == once.flatten().count()
+
+
+def test_merge_clears_a_partition_left_empty(spark):
+    raw = raw_frame(spark, [ev("a", T8, "20240308"), ev("b", T8 + DAY_US, "20240309")])
+    t = tables(spark, KEYED)
+    flatten_keyed(t, raw, D, full_refresh=True)
+    key_b = t.flatten().where(F.col("user_pseudo_id") == "b").first().surrogate_key
+    stored_b = t.flatten().where(F.col("surrogate_key") == key_b)
+    moved = stored_b.withColumn("event_date", F.lit(dt.date(2024, 3, 1)))
+    schema = flatten_schema(spark, KEYED)
+    merge_by_key(moved, t.flatten_path, "surrogate_key", t.flatten_layout, schema)
+    flat = t.flatten()
+    assert flat.count() == 2
+    assert flat.where(F.col("surrogate_key") == key_b).first().event_date == dt.date(2024, 3, 1)
+    assert flat.where(F.col("event_date") == dt.date(2024, 3, 9)).count() == 0
