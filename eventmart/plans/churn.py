@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from eventmart.plans.events import dedup_events, ep_int, level
 from eventmart.plans.profiles import LOCAL_ZONE
 from eventmart.functions.dates import local_date
+from eventmart.session import shared_dir
 from eventmart.sources.catalog import Catalog
 
 HORIZON_DAYS = 7
@@ -110,7 +111,8 @@ def score(model: PipelineModel, feats: DataFrame) -> DataFrame:
 def churn_propensity(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
     """Each install's churn score on the latest landing day, from a model trained one horizon earlier."""
     d = as_of or latest_landing_day(spark, root)
-    ev = install_events(spark, root).cache()
+    shared_dir(spark)
+    ev = install_events(spark, root).checkpoint()
     model = fit(labelled(ev, d - dt.timedelta(days=HORIZON_DAYS)))
     scored = score(model, features(ev, d))
     return scored.select(

@@ -45,6 +45,7 @@ def components(installs: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUN
     spark = installs.sparkSession
     shared_dir(spark)
     keys = ["property_id", "install"]
+    edges = edges.checkpoint()
     labels = installs.select(*keys, F.col("install").alias("label")).checkpoint()
     for _ in range(max_rounds):
         ident_label = edges.join(labels, keys).groupBy("property_id", "ident").agg(F.min("label").alias("label"))
