@@ -397,7 +397,7 @@ FROM c GROUP BY property_id
 def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
     """Per shard: rows, events dated before the shard day, rows written after the shard day ended (reporting zone)."""
     ev = _tagged(spark, root, "reporting_zone")
-    shard_day = F.to_date("shard_suffix", "yyyyMMdd")
+    shard_day = F.try_to_date(F.col("shard_suffix"), "yyyyMMdd")
     zone = F.col("reporting_zone")
     event_day = local_date_in_zone("event_timestamp", zone)
     landed_day = F.to_date(F.convert_timezone(None, zone, F.col("landed_at")))
