@@ -11,12 +11,14 @@ over the raw tables and serve as its test.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventmart.functions import bag_max_sql, local_date, safe_int_sql
 from eventmart.plans.events import arm, dedup_events, ep_int, ep_str, first_open_millis, level, play_seconds, up_str
 from eventmart.plans.profiles import LOCAL_ZONE, UP
+from eventmart.sources.catalog import Catalog
+from eventmart.sources.shards import read_events
 
 USER_COL = "user_pseudo_id"
 USD_COL = "event_value_in_usd"
@@ -573,3 +575,91 @@ SELECT property_id,
        count(DISTINCT user_pseudo_id) AS users, coalesce(sum(event_value_in_usd), 0.0) AS revenue_usd
 FROM a WHERE event_name IN ('ad_impression', 'ad_reward') GROUP BY ALL
 """
+
+
+# Trailing windows, in days, of the rolling active-install counts.
+WEEK_DAYS = 7
+MONTH_DAYS = 30
+
+
+def _covered_until(days: int) -> Column:
+    """Exclusive end of the stretch of report days an active day puts an install in a ``days`` window.
+
+    An install active on day d is in the trailing window of every day from d to
+    d + days - 1; its next active day n (``next_day``) starts a stretch of its
+    own, so this one stops at the earlier of n and d + days. The stretches of
+    one install never overlap, so each day counts the install at most once.
+    """
+    limit = F.date_add("day", days)
+    return F.when(F.col("next_day").isNull(), limit).otherwise(F.least("next_day", limit))
+
+
+def active_users_rolling(spark: SparkSession, root: str) -> DataFrame:
+    """Per property and UTC+7 day: daily, trailing 7-day and trailing 30-day active installs, and DAU/MAU.
+
+    Days run from the property's first to its last active day, including days
+    without events. Copies of an event share its install and day, so the
+    install-days need no event deduplication; they are reduced map-side to one
+    row per (property, install, day). Rather than copying each install-day into
+    the 30 windows it belongs to, each install-day becomes a +1 where its
+    stretch of coverage starts and a -1 where it ends; the changes are summed per
+    (property, day), a few rows per day, and a running sum over each
+    property's days gives the exact distinct counts.
+    """
+    cat = Catalog(spark, root)
+    raw = read_events(spark, cat.events_path).where(F.col("event_timestamp").isNotNull() & _user().isNotNull())
+    install_days = (
+        cat.with_property(raw.select("stream_id", USER_COL, "event_timestamp"))
+        .select("property_id", USER_COL, local_date("event_timestamp", LOCAL_ZONE).alias("day"))
+        .distinct()
+    )
+    by_install = Window.partitionBy("property_id", USER_COL).orderBy("day")
+    changes = install_days.withColumn("next_day", F.lead("day").over(by_install)).select(
+        "property_id",
+        F.explode(
+            F.array(
+                F.struct(F.col("day").alias("day"), F.lit(1).alias("dau"), F.lit(1).alias("wau"), F.lit(1).alias("mau")),
+                F.struct(_covered_until(WEEK_DAYS).alias("day"), F.lit(0).alias("dau"), F.lit(-1).alias("wau"), F.lit(0).alias("mau")),
+                F.struct(_covered_until(MONTH_DAYS).alias("day"), F.lit(0).alias("dau"), F.lit(0).alias("wau"), F.lit(-1).alias("mau")),
+            )
+        ).alias("c"),
+    )
+    per_day = changes.groupBy("property_id", F.col("c.day").alias("day")).agg(
+        *[F.sum(f"c.{n}").alias(f"d_{n}") for n in ("dau", "wau", "mau")]
+    )
+    days = (
+        per_day.where(F.col("d_dau") > 0)
+        .groupBy("property_id")
+        .agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
+        .select("property_id", F.explode(F.sequence("lo", "hi")).alias("day"))
+    )
+    running = Window.partitionBy("property_id").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counts = days.join(per_day, ["property_id", "day"], "left").select(
+        "property_id",
+        "day",
+        F.coalesce(F.col("d_dau"), F.lit(0)).cast("long").alias("dau"),
+        F.sum(F.coalesce(F.col("d_wau"), F.lit(0))).over(running).cast("long").alias("wau"),
+        F.sum(F.coalesce(F.col("d_mau"), F.lit(0))).over(running).cast("long").alias("mau"),
+    )
+    return counts.withColumn(
+        "dau_per_mau", F.when(F.col("mau") > 0, F.col("dau") / F.col("mau"))
+    )
+
+
+ACTIVE_USERS_ROLLING_SQL = EVENTS_CTE + """
+, ad AS (SELECT DISTINCT property_id, user_pseudo_id, day FROM a WHERE user_pseudo_id IS NOT NULL),
+span AS (SELECT property_id, min(day) AS lo, max(day) AS hi FROM ad GROUP BY ALL),
+grid AS (
+    SELECT property_id, CAST(unnest(generate_series(CAST(lo AS TIMESTAMP), CAST(hi AS TIMESTAMP), INTERVAL 1 DAY)) AS DATE) AS day
+    FROM span
+),
+c AS (
+    SELECT g.property_id, g.day,
+           count(DISTINCT CASE WHEN ad.day = g.day THEN ad.user_pseudo_id END) AS dau,
+           count(DISTINCT CASE WHEN ad.day > g.day - 7 THEN ad.user_pseudo_id END) AS wau,
+           count(DISTINCT ad.user_pseudo_id) AS mau
+    FROM grid g LEFT JOIN ad ON ad.property_id = g.property_id AND ad.day <= g.day AND ad.day > g.day - 30
+    GROUP BY ALL
+)
+SELECT property_id, day, dau, wau, mau, CASE WHEN mau > 0 THEN dau / mau END AS dau_per_mau FROM c
+"""

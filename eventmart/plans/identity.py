@@ -24,7 +24,6 @@ from eventmart.sources.shards import read_events
 
 # Advertising id reported when ad tracking is limited; it links nothing.
 ZERO_AD_ID = "00000000-0000-0000-0000-000000000000"
-MAX_ROUNDS = 100
 
 
 def identity_edges(raw_with_property: DataFrame) -> DataFrame:
@@ -40,14 +39,24 @@ def identity_edges(raw_with_property: DataFrame) -> DataFrame:
     return login.unionByName(device).distinct()
 
 
-def components(installs: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """Least install id of each install's component (``property_id, install, label``)."""
+def components(installs: DataFrame, edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
+    """Least install id of each install's component (``property_id, install, label``).
+
+    Rounds run until no label changes; labels only decrease, so this always ends,
+    after at most the longest shortest path in a component plus one. With
+    ``max_rounds`` set, a graph that has not settled by then raises instead of
+    returning unsettled labels.
+    """
     spark = installs.sparkSession
     shared_dir(spark)
     keys = ["property_id", "install"]
     edges = edges.checkpoint()
     labels = installs.select(*keys, F.col("install").alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    rounds = 0
+    while True:
+        if max_rounds is not None and rounds >= max_rounds:
+            raise RuntimeError(f"identity components did not settle within {max_rounds} rounds")
+        rounds += 1
         ident_label = edges.join(labels, keys).groupBy("property_id", "ident").agg(F.min("label").alias("label"))
         pulled = edges.join(ident_label, ["property_id", "ident"]).groupBy(*keys).agg(F.min("label").alias("pulled"))
         nxt = (

@@ -39,6 +39,23 @@ def test_identity_components_brute_force(spark):
     assert got == want
 
 
+def test_identity_components_long_chain_settles(spark):
+    # Made-up path of 16 installs, least id at the far end, so labels need many rounds to travel.
+    names = [f"i{n:02d}" for n in range(16, 0, -1)]
+    inst = spark.createDataFrame([("p", i) for i in names], "property_id string, install string")
+    e = spark.createDataFrame(
+        [("p", i, f"u:{n}") for n in range(15) for i in (names[n], names[n + 1])],
+        "property_id string, install string, ident string",
+    )
+    assert {r.label for r in components(inst, e).collect()} == {"i01"}
+    try:
+        components(inst, e, max_rounds=2)
+    except RuntimeError:
+        pass
+    else:
+        raise AssertionError("an unsettled graph must not return labels")
+
+
 def test_approx_daily_active_users_within_bounds(spark, small):
     exact = {(r.property_id, r.day, r.platform): (r.active_users, r.events) for r in analytics.daily_active_users(spark, small).collect()}
     est = {(r.property_id, r.day, r.platform): (r.active_users, r.events) for r in approx.approx_daily_active_users(spark, small).collect()}
@@ -145,3 +162,49 @@ def test_replay_laws(spark, small):
             else:
                 assert r.base_rows == r.flatten_rows
         last[r.property_id] = (r.flatten_rows, r.base_rows)
+
+
+def test_active_users_rolling_brute_force(spark, tmp_path):
+    import datetime as dt
+
+    from eventmart.schema import APP_STREAMS
+
+    # Made-up installs: a long gap (days with no one in the 30-day window), repeated rows,
+    # a NULL install, a NULL timestamp and a stream outside the catalogue.
+    def at(day, hour=3):
+        t = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(days=day - 1, hours=hour)
+        return int(t.timestamp() * 1_000_000)
+
+    rows = [
+        {"user_pseudo_id": "a", "event_timestamp": at(1), "event_name": "e"},
+        {"user_pseudo_id": "a", "event_timestamp": at(1), "event_name": "e"},
+        {"user_pseudo_id": "a", "event_timestamp": at(3, hour=20), "event_name": "e"},
+        {"user_pseudo_id": "b", "event_timestamp": at(2), "event_name": "e"},
+        {"user_pseudo_id": "a", "event_timestamp": at(45), "event_name": "e"},
+        {"user_pseudo_id": None, "event_timestamp": at(10), "event_name": "e"},
+        {"user_pseudo_id": "c", "event_timestamp": None, "event_name": "e"},
+        {"user_pseudo_id": "d", "event_timestamp": at(5), "event_name": "e", "stream_id": "unknown"},
+    ]
+    root = str(tmp_path)
+    raw_frame(spark, rows).write.parquet(f"{root}/app_events.parquet")
+    spark.createDataFrame([("s1", "p1", None, None, "ANDROID", "keyed", None, None)], APP_STREAMS).write.parquet(
+        f"{root}/app_streams.parquet"
+    )
+    got = {(r.day, r.dau, r.wau, r.mau, r.dau_per_mau) for r in analytics.active_users_rolling(spark, root).collect()}
+
+    active = set()
+    for r in rows:
+        if r["user_pseudo_id"] and r["event_timestamp"] is not None and r.get("stream_id", "s1") == "s1":
+            local = dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=r["event_timestamp"], hours=7)
+            active.add((r["user_pseudo_id"], local.date()))
+    days = sorted({d for _, d in active})
+    want = set()
+    d = days[0]
+    while d <= days[-1]:
+        dau = len({u for u, x in active if x == d})
+        wau = len({u for u, x in active if d - dt.timedelta(days=7) < x <= d})
+        mau = len({u for u, x in active if d - dt.timedelta(days=30) < x <= d})
+        want.add((d, dau, wau, mau, dau / mau if mau else None))
+        d += dt.timedelta(days=1)
+    assert got == want
+    assert any(m == 0 for _, _, _, m, _ in got)
