@@ -49,3 +49,14 @@ def test_reports_stay_in_the_jvm_and_prune_columns(spark, small):
     text = plan(analytics.daily_active_users(spark, small))
     scan = [line for line in text.splitlines() if "ReadSchema" in line][0]
     assert "event_params" not in scan and "user_properties" not in scan
+
+
+def test_rolling_actives_read_three_columns_and_never_copy_into_windows(spark, small):
+    text = plan(analytics.active_users_rolling(spark, small))
+    scans = [line for line in text.splitlines() if "ReadSchema: struct<event_timestamp" in line]
+    assert scans and all(
+        line.split("ReadSchema: ")[1].strip() == "struct<event_timestamp:bigint,user_pseudo_id:string,stream_id:string>"
+        for line in scans
+    )
+    # Each install-day turns into three changes; no join fans it out over window days.
+    assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
