@@ -31,7 +31,7 @@ from eventmart.plans.loads import (
 )
 from eventmart.plans.profiles import DAILY, KEYED, PROFILES, Profile
 from eventmart.functions import surrogate_key
-from eventmart.session import new_workspace
+from eventmart.session import load_slots, new_workspace
 from eventmart.sources.catalog import Catalog
 from eventmart.sources.shards import read_events, select_shards
 
@@ -234,7 +234,7 @@ def refresh_all_apps(spark: SparkSession, root: str, as_of: dt.date | None = Non
         totals = dict(zip(("flatten", "base"), tables.row_counts()))
         return [(pid, r.table, r.rows_added, totals[r.table]) for r in results]
 
-    with ThreadPoolExecutor(max_workers=max(1, len(loaded))) as pool:
+    with ThreadPoolExecutor(max_workers=load_slots(len(loaded))) as pool:
         rows = [row for part in pool.map(lambda p: one(*p), loaded) for row in part]
     return spark.createDataFrame(rows, "property_id string, table_name string, rows_added bigint, rows_total bigint")
 

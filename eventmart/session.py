@@ -23,6 +23,17 @@ RECOMMENDED_CONF = {
 }
 
 
+# Most properties one application loads side by side; the rest wait for a free slot.
+# Each load is itself a set of cluster-wide Spark jobs, so a few at once keep the
+# executors busy without flooding the scheduler when there are thousands of games.
+MAX_PARALLEL_LOADS = 8
+
+
+def load_slots(properties: int) -> int:
+    """Worker threads for loading ``properties`` independent properties."""
+    return max(1, min(properties, MAX_PARALLEL_LOADS))
+
+
 def tune(spark: SparkSession) -> SparkSession:
     for k, v in RECOMMENDED_CONF.items():
         if spark.conf.get(k, None) is None:
