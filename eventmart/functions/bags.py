@@ -3,8 +3,15 @@
 A bag is an array of ``struct<key, value struct<slots...>>``. Keys may repeat and
 come in no fixed order, so a bag is not a map: a field is the greatest non-NULL
 value of one slot over the entries with a given key. Everything here works
-inside the row with Spark's higher-order array functions, so no shuffle or row
-identity is needed and repeats in the source are never blended.
+inside the row with Spark's array functions, so no shuffle or row identity is
+needed and repeats in the source are never blended.
+
+The greatest value of a key is read without lambda functions (which Spark
+evaluates outside generated code): the bag's ``(key, slot)`` pairs are sorted
+in descending order once per bag and slot, which puts each key's greatest
+non-NULL value first among its entries, and each field is then one
+``array_position`` lookup into that sorted array. The sort expression is the
+same text in every field of a projection, so Spark evaluates it once per row.
 
 The ``_sql`` builders return Spark SQL expression text; converters passed as
 ``before``/``after`` are functions from expression text to expression text.
@@ -35,16 +42,28 @@ def values_like_sql(bag: str, pattern: str, slot: str) -> str:
     return f"transform(filter({ident(bag)}, e -> e.key LIKE {lit(pattern)}), e -> e.value.{slot})"
 
 
+def pairs_desc_sql(bag: str, slot: str) -> str:
+    """The bag's ``struct<key, slot>`` pairs sorted descending by key, then by value.
+
+    Within one key the non-NULL values come first, greatest first, so the first
+    pair with a key holds its greatest non-NULL value (or NULL when it has none).
+    """
+    b = ident(bag)
+    return f"sort_array(arrays_zip({b}.key, {b}.value.{slot}), false)"
+
+
 def bag_max_sql(bag: str, key: str, slot: str, before: SqlFn | None = None, after: SqlFn | None = None) -> str:
     """Greatest non-NULL ``slot`` value for ``key``; NULL when the key is absent.
 
     ``before`` converts each value before the maximum is taken (so ``'9'``, ``'10'``
     compare as numbers); ``after`` converts the maximum (so they compare as text).
     """
-    vals = values_for_sql(bag, key, slot)
     if before is not None:
-        vals = f"transform({vals}, v -> {before('v')})"
-    out = f"array_max({vals})"
+        out = f"array_max(transform({values_for_sql(bag, key, slot)}, v -> {before('v')}))"
+    else:
+        pairs = pairs_desc_sql(bag, slot)
+        # array_position is 1-based and 0 when absent; get() is 0-based and NULL out of range.
+        out = f"get(({pairs}).{slot}, CAST(array_position(({pairs}).key, {lit(key)}) AS INT) - 1)"
     return after(out) if after is not None else out
 
 

@@ -144,3 +144,41 @@ def test_experiment_pattern_wildcard(spark):
 
 def test_event_params_schema_is_not_a_map():
     assert EVENT_PARAMS.elementType.fieldNames() == ["key", "value"]
+
+
+def test_bag_max_matches_brute_force_on_random_bags(spark):
+    import math
+    import random
+
+    # Made-up bags: few keys so repeats are common, NULL keys, NULL slots, NaN, negative values.
+    rng = random.Random(11)
+    keys = ["a", "b", "c", None]
+    strings = ["", "9", "10", "x", "X", " 7", None]
+    numbers = [-3, 0, 5, 12, None]
+    doubles = [-1.5, 0.0, 2.25, float("nan"), None]
+    bags = []
+    for _ in range(400):
+        n = rng.choice([0, 1, 2, 3, 6])
+        bag = [entry(rng.choice(keys), s=rng.choice(strings), i=rng.choice(numbers), d=rng.choice(doubles)) for _ in range(n)]
+        bags.append(None if rng.random() < 0.05 else bag)
+    df = bag_frame(spark, bags)
+    cols = [bag_max("event_params", k, slot).alias(f"{k}_{slot}") for k in ("a", "b", "z") for slot in ("string_value", "int_value", "double_value")]
+    got = [tuple(r) for r in df.select(*cols).collect()]
+
+    def greatest(values):
+        values = [v for v in values if v is not None]
+        if any(isinstance(v, float) and math.isnan(v) for v in values):
+            return "nan"
+        return max(values) if values else None
+
+    def norm(v):
+        return "nan" if isinstance(v, float) and math.isnan(v) else v
+
+    slot_index = {"string_value": 0, "int_value": 1, "double_value": 3}
+    for bag, row in zip(bags, got):
+        want = tuple(
+            greatest([e[1][slot_index[slot]] for e in (bag or []) if e[0] == k])
+            for k in ("a", "b", "z")
+            for slot in ("string_value", "int_value", "double_value")
+        )
+        assert tuple(norm(v) for v in row) == want, (bag, row, want)
