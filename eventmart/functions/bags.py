@@ -101,10 +101,15 @@ def has_key_like_sql(bag: str, pattern: str) -> str:
 
 
 def flatten_entries_sql(bag: str) -> str:
-    """Bag entries as flat ``(key, string_value, int_value, float_value, double_value)`` structs; ``[]`` for NULL."""
-    fields = ", ".join(f"e.value.{s} AS {s}" for s in _SLOTS)
+    """Bag entries as flat ``(key, string_value, int_value, float_value, double_value)`` structs; ``[]`` for NULL.
+
+    Zipping the bag's key and slot arrays keeps entry order and names each field
+    after its slot, without a per-entry lambda.
+    """
+    b = ident(bag)
+    slots = ", ".join(f"{b}.value.{s}" for s in _SLOTS)
     empty = "CAST(array() AS array<struct<key:string,string_value:string,int_value:bigint,float_value:double,double_value:double>>)"
-    return f"coalesce(transform({ident(bag)}, e -> struct(e.key AS key, {fields})), {empty})"
+    return f"coalesce(arrays_zip({b}.key, {slots}), {empty})"
 
 
 def values_for(bag: str, key: str, slot: str) -> Column:
