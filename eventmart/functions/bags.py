@@ -88,11 +88,13 @@ def concat_like_sql(bag: str, pattern: str, sep: str = "|") -> str:
     Repeats are kept, keys sort as text (``_1``, ``_10``, ``_2``), and the result is
     NULL when there is nothing to join.
     """
+    b = ident(bag)
     pairs = (
-        f"transform(filter({ident(bag)}, e -> e.key LIKE {lit(pattern)} AND e.value.string_value IS NOT NULL), "
-        "e -> struct(e.key AS k, e.value.string_value AS v))"
+        f"filter(arrays_zip({b}.key, {b}.value.string_value), "
+        f"e -> e.key LIKE {lit(pattern)} AND e.string_value IS NOT NULL)"
     )
-    return f"element_at(transform(array(transform(array_sort({pairs}), p -> p.v)), a -> CASE WHEN size(a) > 0 THEN array_join(a, {lit(sep)}) END), 1)"
+    values = f"(sort_array({pairs})).string_value"
+    return f"CASE WHEN size({values}) > 0 THEN array_join({values}, {lit(sep)}) END"
 
 
 def has_key_like_sql(bag: str, pattern: str) -> str:
