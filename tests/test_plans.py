@@ -60,3 +60,16 @@ def test_rolling_actives_read_three_columns_and_never_copy_into_windows(spark, s
     )
     # Each install-day turns into three changes; no join fans it out over window days.
     assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
+
+
+def test_one_row_per_key_reduces_copies_before_the_shuffle(spark, small):
+    from eventmart.plans.events import dedup_events
+
+    cat = Catalog(spark, small)
+    raw = read_events(spark, cat.events_path, cat.stream_ids(cat.default_property("keyed")))
+    for df in (keyed_batch(raw, dt.date(2024, 3, 20), first=True), dedup_events(spark, small)):
+        lines = df._jdf.queryExecution().executedPlan().toString().splitlines()
+        limits = [i for i, line in enumerate(lines) if "WindowGroupLimit" in line]
+        shuffles = [i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line]
+        # A group limit on each side of the key shuffle: copies of a hot key collapse map-side.
+        assert any(a < s < b for s in shuffles for a in limits for b in limits)
