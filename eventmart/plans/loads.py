@@ -16,7 +16,7 @@ import datetime as dt
 import os
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventmart.functions import surrogate_key
@@ -92,14 +92,14 @@ class PropertyTables:
         return f, b
 
 
-def first_arrival(df: DataFrame, keys: list[str], split_null_key: bool = False) -> DataFrame:
+def first_arrival(df: DataFrame, keys: list[str], split_null_key: bool = False, null_key: Column | None = None) -> DataFrame:
     """One whole row per key: the earliest landed one.
 
     Remaining ties go to the earliest event time and then to a hash of the row's
     content, so the survivor is the same however often a task is recomputed.
     """
     order = [F.col("landed_at").asc(), F.col("event_timestamp").asc(), F.xxhash64(*df.columns).asc()]
-    return one_per_key(df, keys, order, split_null_key)
+    return one_per_key(df, keys, order, split_null_key, null_key)
 
 
 def keyed_batch(raw: DataFrame, as_of: dt.date, first: bool, stored: DataFrame | None = None) -> DataFrame:
@@ -107,7 +107,8 @@ def keyed_batch(raw: DataFrame, as_of: dt.date, first: bool, stored: DataFrame |
     w = KEYED.first_window if first else KEYED.incremental_window
     rows = select_shards(raw, as_of, w.oldest, w.newest).withColumn("surrogate_key", surrogate_key())
     if first:
-        rows = first_arrival(rows, ["surrogate_key"], split_null_key=True)
+        # The surrogate key is NULL exactly when the event timestamp is.
+        rows = first_arrival(rows, ["surrogate_key"], split_null_key=True, null_key=F.col("event_timestamp").isNull())
     else:
         rows = first_arrival(only_new(rows, stored, "surrogate_key"), ["surrogate_key"])
     return event_fields(rows, KEYED)

@@ -73,3 +73,11 @@ def test_one_row_per_key_reduces_copies_before_the_shuffle(spark, small):
         shuffles = [i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line]
         # A group limit on each side of the key shuffle: copies of a hot key collapse map-side.
         assert any(a < s < b for s in shuffles for a in limits for b in limits)
+
+
+def test_null_key_branch_of_first_load_reaches_scan_statistics(spark, small):
+    cat = Catalog(spark, small)
+    raw = read_events(spark, cat.events_path, cat.stream_ids(cat.default_property("keyed")))
+    text = plan(keyed_batch(raw, dt.date(2024, 3, 20), first=True))
+    pushed = [line for line in text.splitlines() if "PushedFilters" in line]
+    assert any("IsNull(event_timestamp)" in line for line in pushed)
