@@ -267,21 +267,47 @@ def _cohorts(ev: DataFrame) -> DataFrame:
 
 
 def install_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
-    """Installs of each first-open cohort active ``day_n`` days after their first-open day."""
+    """Installs of each first-open cohort active ``day_n`` days after their first-open day.
+
+    One pass: events are deduplicated once and reduced to one row per
+    (property, install, day) with that day's least first-open time; a window
+    over each install's days (a handful of rows, however active the install)
+    gives its cohort, and one aggregation per (cohort, day_n) counts active
+    installs and, through a first-day flag, the cohort's installs. Cohort sizes
+    then come from a window over that small result, so the events are read and
+    shuffled once, with no join.
+    """
     ev = dedup_events(spark, root, first_open_ms=first_open_millis())
-    cohorts = _cohorts(ev)
-    sizes = cohorts.groupBy("property_id", "cohort_date").agg(F.count(F.lit(1)).alias("cohort_users"))
-    active_days = ev.where(_user().isNotNull()).select("property_id", "user_pseudo_id", "day").distinct()
-    active = (
-        active_days.join(cohorts, ["property_id", "user_pseudo_id"])
-        .withColumn("day_n", F.datediff("day", "cohort_date"))
-        .where(F.col("day_n") >= 0)
-        .groupBy("property_id", "cohort_date", "day_n")
-        .agg(F.count(F.lit(1)).alias("active_users"))
+    install_days = ev.where(_user().isNotNull()).groupBy("property_id", "user_pseudo_id", "day").agg(
+        F.min("first_open_ms").alias("first_open_ms")
     )
-    return active.join(sizes, ["property_id", "cohort_date"]).select(
-        "property_id", "cohort_date", F.col("day_n").cast("int").alias("day_n"), "cohort_users", "active_users"
+    per_install = Window.partitionBy("property_id", "user_pseudo_id")
+    with_cohort = (
+        install_days.select(
+            "property_id",
+            "day",
+            F.min("first_open_ms").over(per_install).alias("cohort_ms"),
+            (F.col("day") == F.min("day").over(per_install)).alias("first_day"),
+        )
+        .where(F.col("cohort_ms").isNotNull())
+        .select(
+            "property_id",
+            local_date("cohort_ms", LOCAL_ZONE, unit="ms").alias("cohort_date"),
+            "day",
+            "first_day",
+        )
+    )
+    per_offset = with_cohort.groupBy("property_id", "cohort_date", F.datediff("day", "cohort_date").alias("day_n")).agg(
+        F.count(F.lit(1)).alias("active_users"), F.count(F.when(F.col("first_day"), 1)).alias("installs")
     )
+    per_cohort = Window.partitionBy("property_id", "cohort_date")
+    return per_offset.select(
+        "property_id",
+        "cohort_date",
+        F.col("day_n").cast("int").alias("day_n"),
+        F.sum("installs").over(per_cohort).alias("cohort_users"),
+        "active_users",
+    ).where(F.col("day_n") >= 0)
 
 
 # Install cohorts (first-open day at UTC+7) over the deduplicated events, as a DuckDB prefix.
