@@ -255,17 +255,6 @@ FROM a GROUP BY ALL
 """
 
 
-def _cohorts(ev: DataFrame) -> DataFrame:
-    """Install cohort: UTC+7 day of the least first-open time seen on the install's events."""
-    return (
-        ev.where(_user().isNotNull())
-        .groupBy("property_id", "user_pseudo_id")
-        .agg(F.min("first_open_ms").alias("first_open_ms"))
-        .where(F.col("first_open_ms").isNotNull())
-        .select("property_id", "user_pseudo_id", local_date("first_open_ms", LOCAL_ZONE, unit="ms").alias("cohort_date"))
-    )
-
-
 def install_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
     """Installs of each first-open cohort active ``day_n`` days after their first-open day.
 
@@ -332,29 +321,50 @@ GROUP BY 1, 2, 3
 """
 
 
+# Points of the revenue curve: days 0 to 27 after the first-open day.
+LTV_DAYS = 28
+
+
 def cohort_revenue_ltv(spark: SparkSession, root: str) -> DataFrame:
-    """Cumulative _usd() revenue of each install cohort over its first 28 days, and per install."""
+    """Cumulative USD revenue of each install cohort over its first 28 days, and per install.
+
+    Built like :func:`install_cohort_retention`, in one pass: per (property,
+    install, day) the least first-open time and the revenue, the install's
+    cohort by a window over its days, then per (cohort, offset) the revenue and
+    the installs. Each of those few rows feeds every curve point from its own
+    offset on, and every cohort gets all 28 points (NULL revenue before its
+    first paying day).
+    """
     ev = dedup_events(spark, root, first_open_ms=first_open_millis(), event_value_in_usd=_usd())
-    cohorts = _cohorts(ev)
-    sizes = cohorts.groupBy("property_id", "cohort_date").agg(F.count(F.lit(1)).alias("cohort_users"))
-    by_offset = (
-        ev.where(_user().isNotNull() & _usd().isNotNull())
-        .groupBy("property_id", "user_pseudo_id", "day")
-        .agg(F.sum(_usd()).alias("usd"))
-        .join(cohorts, ["property_id", "user_pseudo_id"])
+    install_days = ev.where(_user().isNotNull()).groupBy("property_id", "user_pseudo_id", "day").agg(
+        F.min("first_open_ms").alias("first_open_ms"), F.sum(_usd()).alias("usd")
+    )
+    per_install = Window.partitionBy("property_id", "user_pseudo_id")
+    with_cohort = (
+        install_days.select(
+            "property_id",
+            "day",
+            "usd",
+            F.min("first_open_ms").over(per_install).alias("cohort_ms"),
+            (F.col("day") == F.min("day").over(per_install)).alias("first_day"),
+        )
+        .where(F.col("cohort_ms").isNotNull())
+        .withColumn("cohort_date", local_date("cohort_ms", LOCAL_ZONE, unit="ms"))
         .withColumn("offset", F.datediff("day", "cohort_date"))
-        .where(F.col("offset").between(0, 27))
-        .groupBy("property_id", "cohort_date", "offset")
-        .agg(F.sum("usd").alias("usd"))
-    )
-    # Each day's revenue counts toward every curve point from its own offset to day 27.
-    cumulative = (
-        by_offset.withColumn("day_n", F.explode(F.sequence(F.col("offset"), F.lit(27))))
-        .groupBy("property_id", "cohort_date", "day_n")
-        .agg(F.sum("usd").alias("revenue_usd"))
-    )
-    curve = sizes.withColumn("day_n", F.explode(F.sequence(F.lit(0), F.lit(27))))
-    return curve.join(cumulative, ["property_id", "cohort_date", "day_n"], "left").select(
+    )
+    # Days outside the curve still count their installs; their revenue is left out.
+    in_curve = F.col("offset").between(0, LTV_DAYS - 1)
+    per_offset = with_cohort.groupBy("property_id", "cohort_date", F.when(in_curve, F.col("offset")).alias("offset")).agg(
+        F.sum(F.when(in_curve, F.col("usd"))).alias("usd"), F.count(F.when(F.col("first_day"), 1)).alias("installs")
+    )
+    per_cohort = Window.partitionBy("property_id", "cohort_date")
+    sized = per_offset.withColumn("cohort_users", F.sum("installs").over(per_cohort))
+    points = sized.withColumn("day_n", F.explode(F.sequence(F.lit(0), F.lit(LTV_DAYS - 1))))
+    curve = points.groupBy("property_id", "cohort_date", "day_n").agg(
+        F.max("cohort_users").alias("cohort_users"),
+        F.sum(F.when(F.col("offset") <= F.col("day_n"), F.col("usd"))).alias("revenue_usd"),
+    )
+    return curve.select(
         "property_id",
         "cohort_date",
         F.col("day_n").cast("int").alias("day_n"),
