@@ -12,11 +12,14 @@ executors look it up.
 from __future__ import annotations
 
 import functools
+import json
 import zlib
 from bisect import bisect_right
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,6 +27,7 @@ from pyspark.sql.window import Window
 from tokenizers import Tokenizer
 
 from eventmart.llm.batches import with_text_columns
+from eventmart.llm.byte_bpe import byte_characters
 
 SEQUENCE = 4096
 SEPARATOR = 1
@@ -34,24 +38,49 @@ RANKED_TOGETHER = 50_000
 Pattern = tuple[tuple[int, int], ...]  # (length, how many) of the pieces in one sequence
 
 
-class _WordIds(dict):
+class _WordIds:
     """Ids of each white-space separated word, as little-endian 32-bit numbers.
 
-    The tokenizer drops white space and merges nothing across it, so a text's ids
-    are those of its words. A word is normalised, split and merged by the parts of
-    the tokenizer file itself.
+    The tokenizer splits at white space and drops it, so a text's ids are those of its
+    words. Words are normalised together, split by the tokenizer's own pattern, and
+    each distinct part is merged once.
     """
 
     def __init__(self, path: str):
-        tokenizer = Tokenizer.from_file(path)
-        self.tokenizer = tokenizer
-
-    def learn(self, words: set[bytes]) -> None:
-        if len(self) > CACHED_WORDS:
-            self.clear()
-        new = [w for w in words if w not in self]
-        for word, found in zip(new, self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)):
-            self[word] = np.array(found.ids, dtype="<u4").tobytes()
+        self.tokenizer = Tokenizer.from_file(path)
+        split = json.loads(self.tokenizer.to_str())["pre_tokenizer"]["pretokenizers"][0]
+        self.pattern = regex.compile(split["pattern"]["Regex"])
+        self.characters = dict(enumerate(byte_characters()))
+        self.words: dict[bytes, bytes] = {}
+        self.parts: dict[str, bytes] = {}
+
+    def of(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text."""
+        words = [text.encode().split() for text in texts]
+        if len(self.words) > CACHED_WORDS:
+            self.words.clear()
+            self.parts.clear()
+        new = [w.decode() for w in set().union(*words).difference(self.words)]
+        self._learn([w for w in new if w.isascii()], str.lower)
+        self._learn([w for w in new if not w.isascii()], self.tokenizer.normalizer.normalize_str)
+        return [b"".join(map(self.words.__getitem__, own)) for own in words]
+
+    def _learn(self, words: list[str], normalise: Callable[[str], str]) -> None:
+        texts = normalise(" ".join(words)).split(" ") if words else []
+        if len(texts) != len(words):  # other white space within a word became a space
+            for word in words:
+                found = self.tokenizer.encode(word, add_special_tokens=False)
+                self.words[word.encode()] = np.array(found.ids, dtype="<u4").tobytes()
+            return
+        known = self.parts
+        for word, text in zip(words, texts):
+            parts = (text,) if text.isalpha() else self.pattern.findall(text)
+            self.words[word.encode()] = b"".join([known[p] if p in known else self._merge(p) for p in parts])
+
+    def _merge(self, part: str) -> bytes:
+        tokens = self.tokenizer.model.tokenize(part.encode().decode("latin-1").translate(self.characters))
+        self.parts[part] = ids = np.array([t.id for t in tokens], dtype="<u4").tobytes()
+        return ids
 
 
 @functools.lru_cache(maxsize=2)
@@ -77,13 +106,10 @@ def token_pieces(docs: DataFrame, path: str, sequence: int = SEQUENCE, with_ids:
     """
 
     def compute(texts: list[str]) -> dict:
-        known = _word_ids(path)
-        words = [text.encode().split() for text in texts]
-        known.learn({w for own in words for w in own})
         end = np.array([SEPARATOR], dtype="<u4").tobytes()
         out = []
-        for own in words:
-            ids = b"".join([known[w] for w in own]) + end
+        for ids in _word_ids(path).of(texts):
+            ids += end
             cuts = range(0, len(ids), 4 * sequence)
             parts = [ids[at : at + 4 * sequence] for at in cuts]
             out.append(

@@ -196,6 +196,7 @@ def remove_repeats(docs: DataFrame, keep: list[str] | None = None) -> DataFrame:
         sent = by_group.applyInArrow(step, SENT) if answers is None else by_group.cogroup(answers.groupBy("grp")).applyInArrow(step, SENT)
         return sent.groupBy("range").applyInArrow(_answer, ANSWER)
 
-    blocks = ask(anchors, None).checkpoint()
+    # One plan, so that Spark shuffles the texts once for all three passes over them.
+    blocks = ask(anchors, None)
     windows = ask(candidates, blocks)
     return grouped.groupBy("_group").cogroup(blocks.unionByName(windows).groupBy("grp")).applyInArrow(cut, schema)

@@ -14,8 +14,8 @@ model so far finds worst in each document, beside clean ones drawn at random.
 
 from __future__ import annotations
 
-import zlib
 from dataclasses import dataclass, replace
+from itertools import islice
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -24,7 +24,9 @@ from pyspark.sql import types as T
 
 from eventmart.llm.batches import with_text_columns
 
-BUCKETS = 1 << 18
+BUCKET_BITS = 18
+BUCKETS = 1 << BUCKET_BITS
+FACTOR = np.uint64(0x9E3779B97F4A7C15)
 DIMENSIONS = 4
 GRAM_SIZES = (3, 4, 5)
 PASSAGE_WORDS = 12
@@ -42,12 +44,27 @@ CACHED_WORDS = 400_000
 SCORE_FIELDS = T.StructType([T.StructField("score", T.DoubleType()), T.StructField("predicted", T.IntegerType())])
 
 
-def word_grams(word: str) -> np.ndarray:
-    """Buckets of a word's character n-grams and of the word itself."""
-    marked = f"<{word}>"
-    grams = {marked[i : i + n] for n in GRAM_SIZES for i in range(len(marked) - n + 1)}
-    grams.add(marked)
-    return np.array(sorted({zlib.crc32(g.encode()) % BUCKETS for g in grams}), dtype=np.int64)
+def word_grams(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Buckets of the character n-grams of all words and of the words themselves, word by word; and how many each word has."""
+    marked = [f"<{w}>" for w in words]
+    lengths = np.array([len(m) for m in marked])
+    codes = np.frombuffer("".join(marked).encode("utf-32-le"), dtype="<u4").astype(np.uint64)
+    starts = np.cumsum(lengths) - lengths
+    owner = np.repeat(np.arange(len(words)), lengths)
+    place = np.arange(len(codes)) - starts[owner]
+    powers = np.cumprod(np.full(lengths.max(), FACTOR))
+    hashes, owners = [np.add.reduceat(codes * powers[place], starts)], [np.arange(len(words))]
+    rolled = np.zeros(len(codes), dtype=np.uint64)
+    for n in range(1, max(GRAM_SIZES) + 1):
+        rolled = rolled[: len(codes) - n + 1] * FACTOR + codes[n - 1 :]
+        if n in GRAM_SIZES:
+            inside = np.flatnonzero((place + n <= lengths[owner])[: len(rolled)])
+            hashes.append(rolled[inside] + np.uint64(n))
+            owners.append(owner[inside])
+    every = np.concatenate(owners)
+    mixed = np.concatenate(hashes)
+    mixed = (mixed ^ (mixed >> np.uint64(32))) * FACTOR
+    return (mixed >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)[np.argsort(every, kind="stable")], np.bincount(every)
 
 
 def words_of(text: str) -> list[str]:
@@ -64,8 +81,12 @@ class ToxicityModel:
     scale: float = 1.0
     shift: float = 0.0
 
-    def word_weight(self, word: str) -> float:
-        return float(self.weights[word_grams(word)].mean())
+    def word_weights(self, words: list[str]) -> np.ndarray:
+        """What each word adds to the log-odds of a passage, times the passage's length."""
+        if not words:
+            return np.zeros(0)
+        grams, sizes = word_grams(words)
+        return np.add.reduceat(self.weights[grams].astype(np.float64), np.cumsum(sizes) - sizes) / sizes
 
 
 def _passages(words: list[str]) -> list[list[str]]:
@@ -102,10 +123,8 @@ class _Vocabulary:
     def __init__(self, texts: list[list[str]]):
         index: dict[str, int] = {}
         self.words = np.array([index.setdefault(w, len(index)) for words in texts for w in words], dtype=np.int64)
-        bags = [word_grams(w) for w in index]
-        self.sizes = np.array([len(b) for b in bags])
+        self.grams, self.sizes = word_grams(list(index))
         self.starts = np.cumsum(self.sizes) - self.sizes
-        self.grams = np.concatenate(bags)
 
     def of(self, words: np.ndarray) -> np.ndarray:
         """The n-grams of ``words``, one word's after the other's."""
@@ -200,38 +219,45 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, toxic: int = SAMPLE_TOXIC,
 
 
 class _WordWeights(dict):
-    """Word weights of one model, remembered up to ``CACHED_WORDS`` words."""
+    """Place of each distinct word in a growing array of weights; begun anew once it holds ``CACHED_WORDS``."""
 
     def __init__(self, model: ToxicityModel):
         self.model = model
+        self.weights = np.zeros(0)
 
-    def __missing__(self, word: str) -> float:
-        if len(self) >= CACHED_WORDS:
+    def __missing__(self, word: str) -> int:
+        self[word] = row = len(self)
+        return row
+
+    def of(self, texts: list[list[str]]) -> list[np.ndarray]:
+        """The weights of each text's words."""
+        if len(self) > CACHED_WORDS:
             self.clear()
-        self[word] = got = self.model.word_weight(word)
-        return got
+            self.weights = self.weights[:0]
+        index = [np.fromiter(map(self.__getitem__, words), dtype=np.int64) for words in texts]
+        self.weights = np.concatenate([self.weights, self.model.word_weights(list(islice(self, len(self.weights), None)))])
+        return [self.weights[i] for i in index]
 
 
-def raw_scores(texts: list[str], model: ToxicityModel, weights: dict | None = None) -> np.ndarray:
+def raw_scores(texts: list[str], model: ToxicityModel, known: _WordWeights | None = None) -> np.ndarray:
     """Log-odds of each text's worst run of ``PASSAGE_WORDS`` words.
 
     Every run is looked at, not only those that begin at a multiple of its length.
     A text without words scores by the offset alone, as an empty passage does.
     """
-    weights = _WordWeights(model) if weights is None else weights
+    known = _WordWeights(model) if known is None else known
     out = np.zeros(len(texts))
-    for i, text in enumerate(texts):
-        words = words_of(text)
-        if words:
-            total = np.cumsum([0.0, *map(weights.__getitem__, words)])
-            n = min(PASSAGE_WORDS, len(words))
+    for i, weights in enumerate(known.of([words_of(text) for text in texts])):
+        if len(weights):
+            total = np.concatenate([[0.0], np.cumsum(weights)])
+            n = min(PASSAGE_WORDS, len(weights))
             out[i] = ((total[n:] - total[:-n]) / n).max()
     return out + model.offset
 
 
-def score_texts(texts: list[str], model: ToxicityModel, weights: dict | None = None) -> np.ndarray:
+def score_texts(texts: list[str], model: ToxicityModel, known: _WordWeights | None = None) -> np.ndarray:
     """Probability that each text is toxic."""
-    return 1 / (1 + np.exp(-np.clip(model.scale * raw_scores(texts, model, weights) + model.shift, -50, 50)))
+    return 1 / (1 + np.exp(-np.clip(model.scale * raw_scores(texts, model, known) + model.shift, -50, 50)))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3, keep=None) -> DataFrame:
@@ -239,8 +265,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3
     cache: dict = {}
 
     def compute(texts: list[str]) -> dict:
-        weights = cache.setdefault("weights", _WordWeights(model))
-        score = score_texts(texts, model, weights)
+        score = score_texts(texts, model, cache.setdefault("known", _WordWeights(model)))
         return {"score": score, "predicted": (score >= threshold).astype(np.int32)}
 
     return with_text_columns(docs, compute, SCORE_FIELDS, keep)
