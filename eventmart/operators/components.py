@@ -12,10 +12,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Least node of every node's component: ``(node, component)`` for each node in ``edges`` (``a``, ``b``).
 
     Every node starts as its own root. In each round a root takes the least root that
-    any node of its tree touches, and trees then skip to their root's new root, so
-    chains shrink by a factor each round and rounds grow with the logarithm of the
-    longest chain. Labels are checkpointed each round to cut lineage; grouped minima
-    combine before they are shuffled, so a node with very many edges is no single task.
+    any of its nodes touches, and every node then takes its root's new root, so the
+    way to the least node shrinks by a factor and rounds grow with its logarithm.
+    Labels are checkpointed each round to cut lineage; grouped minima combine before
+    they are shuffled, so a node with very many edges is no single task.
     """
     shared_dir(edges.sparkSession)
     both = edges.where("a <> b").select("a", "b").unionByName(edges.where("a <> b").select(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -23,18 +23,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     nodes = edges.select(F.col("a").alias("node")).unionByName(edges.select(F.col("b").alias("node"))).distinct()
     labels = nodes.select("node", F.col("node").alias("root")).checkpoint()
     while True:
-        touched = (
-            both.join(labels.withColumnRenamed("node", "b"), "b").groupBy(F.col("a").alias("node")).agg(F.min("root").alias("near"))
-        )
-        hooks = (
-            labels.join(touched, "node", "left")
-            .groupBy("root")
-            .agg(F.min(F.least("root", F.coalesce("near", "root"))).alias("up"))
-            .where("up < root")
-            .checkpoint()
-        )
-        if hooks.isEmpty():
-            return labels.withColumnRenamed("root", "component")
-        far = hooks.select(F.col("root").alias("up"), F.col("up").alias("far"))
-        hooks = hooks.join(far, "up", "left").select("root", F.coalesce("far", "up").alias("up"))
-        labels = labels.join(hooks, "root", "left").select("node", F.coalesce("up", "root").alias("root")).checkpoint()
+        near = both.join(labels.withColumnRenamed("node", "b"), "b").groupBy(F.col("a").alias("node")).agg(F.min("root").alias("near"))
+        least = F.min(F.least("root", F.coalesce("near", "root")))
+        hooks = labels.join(near, "node", "left").groupBy("root").agg(least.alias("up"))
+        moved = labels.join(hooks, "root").select("node", F.col("root").alias("was"), F.col("up").alias("root"))
+        far = moved.select(F.col("node").alias("root"), F.col("root").alias("far"))
+        labels = moved.join(far, "root").select("node", "was", F.col("far").alias("root")).checkpoint()
+        if labels.where("root <> was").isEmpty():
+            return labels.select("node", F.col("root").alias("component"))

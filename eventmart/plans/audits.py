@@ -356,23 +356,25 @@ FROM per_row GROUP BY property_id, event_name, key
 def duplicate_event_report(spark: SparkSession, root: str) -> DataFrame:
     """Per property: rows, distinct rows, identities, identities in several shards, identities with differing rows.
 
-    Rows are compared on every column except ``shard_suffix`` and ``landed_at`` by a
-    96-bit content fingerprint (two independent hashes) within each identity; the
-    per-identity step aggregates partially, so exact copies of one hot event
-    collapse before the shuffle.
+    Rows are compared on every column except ``shard_suffix`` and ``landed_at``, by a
+    digest of the row written out with its NULLs, so a NULL bag differs from an empty
+    one and a value in one slot from the same value in another. Spreading over shards
+    shows as a least and a greatest shard that differ, which leaves one distinct count.
     """
     ev = _tagged(spark, root)
     content = [c for c in RAW_EVENTS.fieldNames() if c not in ("shard_suffix", "landed_at")]
-    fingerprint = F.struct(F.xxhash64(*content).alias("a"), F.hash(*content).alias("b"))
+    digest = F.md5(F.to_json(F.struct(*content), {"ignoreNullFields": "false"}))
     ident = ["property_id", "user_pseudo_id", "event_timestamp", "event_name"]
-    per_identity = ev.select(*ident, "shard_suffix", fingerprint.alias("fp")).groupBy(*ident).agg(
-        F.count(F.lit(1)).alias("n"), F.countDistinct("fp").alias("contents"), F.countDistinct("shard_suffix").alias("shards")
+    per_identity = ev.select(*ident, "shard_suffix", digest.alias("content")).groupBy(*ident).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.countDistinct("content").alias("contents"),
+        (F.min("shard_suffix") < F.max("shard_suffix")).alias("several_shards"),
     )
     return per_identity.groupBy("property_id").agg(
         F.sum("n").cast("long").alias("rows"),
         F.sum("contents").cast("long").alias("distinct_rows"),
         F.count(F.lit(1)).alias("identities"),
-        F.count(F.when(F.col("shards") > 1, 1)).alias("multi_shard_identities"),
+        F.count(F.when(F.col("several_shards"), 1)).alias("multi_shard_identities"),
         F.count(F.when(F.col("contents") > 1, 1)).alias("conflicting_identities"),
     )
 

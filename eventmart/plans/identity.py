@@ -4,13 +4,8 @@ Installs (``user_pseudo_id``) are linked when their rows share a login id
 (``user_id``) or a real advertising id. Rather than pairing installs that share
 an identifier (quadratic for a popular identifier), every install is joined to
 each identifier it carries, giving a bipartite graph with one edge per
-(install, identifier). Components are found by iterated minimum-label
-propagation over those edges: each round every identifier takes the least
-label of its installs and every install the least label of its identifiers.
-The labels are install ids, so a component ends labelled by its least install.
-Every round is a join and a grouped minimum (combined map-side, so a hot
-identifier costs one partial row per task); labels are checkpointed each round
-to cut lineage, and rounds stop when no label changes.
+(install, identifier), whose connected components are the players. A player is
+named by its least install id.
 """
 
 from __future__ import annotations
@@ -18,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventmart.session import shared_dir
+from eventmart.operators.components import connected_components
 from eventmart.sources.catalog import Catalog
 from eventmart.sources.shards import read_events
 
@@ -39,36 +34,15 @@ def identity_edges(raw_with_property: DataFrame) -> DataFrame:
     return login.unionByName(device).distinct()
 
 
-def components(installs: DataFrame, edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
-    """Least install id of each install's component (``property_id, install, label``).
-
-    Rounds run until no label changes; labels only decrease, so this always ends,
-    after at most the longest shortest path in a component plus one. With
-    ``max_rounds`` set, a graph that has not settled by then raises instead of
-    returning unsettled labels.
-    """
-    spark = installs.sparkSession
-    shared_dir(spark)
-    keys = ["property_id", "install"]
-    edges = edges.checkpoint()
-    labels = installs.select(*keys, F.col("install").alias("label")).checkpoint()
-    rounds = 0
-    while True:
-        if max_rounds is not None and rounds >= max_rounds:
-            raise RuntimeError(f"identity components did not settle within {max_rounds} rounds")
-        rounds += 1
-        ident_label = edges.join(labels, keys).groupBy("property_id", "ident").agg(F.min("label").alias("label"))
-        pulled = edges.join(ident_label, ["property_id", "ident"]).groupBy(*keys).agg(F.min("label").alias("pulled"))
-        nxt = (
-            labels.join(pulled, keys, "left")
-            .select(*keys, F.least("label", F.coalesce("pulled", "label")).alias("label"), (F.col("pulled") < F.col("label")).alias("changed"))
-            .checkpoint()
-        )
-        changed = nxt.where(F.col("changed")).limit(1).count() > 0
-        labels = nxt.drop("changed")
-        if not changed:
-            break
-    return labels
+def components(installs: DataFrame, edges: DataFrame) -> DataFrame:
+    """Least install id of each install's component (``property_id, install, label``)."""
+    install = F.concat_ws(":", F.lit("install"), "property_id", "install")
+    found = connected_components(
+        edges.select(install.alias("a"), F.concat_ws(":", F.lit("ident"), "property_id", "ident").alias("b"))
+    )
+    named = installs.withColumn("node", install).join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    least = named.groupBy("component").agg(F.min("install").alias("label"))
+    return named.join(least, "component").select("property_id", "install", "label")
 
 
 def identity_stitching(spark: SparkSession, root: str) -> DataFrame:

@@ -4,7 +4,7 @@ Each job takes a session and the folder holding ``app_events``, ``app_streams``
 and ``run_schedule``. Where a job needs a property or run date and none is
 given, it takes them from the export itself: the property is the first one
 (by id) loaded by the job's profile, and the run date is that property's latest
-scheduled run in ``run_schedule``. Tables are written to a fresh folder under
+scheduled run in ``run_schedule`` (today at UTC+7 if there is no run log). Tables are written to a fresh folder under
 the session's shared checkpoint folder and the result is read back from them.
 """
 
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventmart.operators.sinks import LoadInterrupted, merge_by_key
-from eventmart.plans.flatten import event_fields, flatten_schema
+from eventmart.plans.flatten import base_schema, event_fields, flatten_schema
 from eventmart.plans.loads import (
     PropertyTables,
     first_arrival,
@@ -133,7 +133,7 @@ def base_daily_rebuild(spark: SparkSession, root: str, property_id: str | None =
     flatten_daily(run.tables, run.raw, d)
     base_daily(run.tables)
     if not run.tables.has_base():
-        return spark.createDataFrame([], run.tables.base().schema)
+        return spark.createDataFrame([], base_schema(spark, DAILY))
     return run.tables.base()
 
 
@@ -146,11 +146,11 @@ def daily_rerun_guarded(spark: SparkSession, root: str, property_id: str | None
 
 
 def gap_dates(dates: list[dt.date]) -> tuple[dt.date, dt.date]:
-    """The first pair of consecutive scheduled run dates with at least one missed day between them."""
+    """The first pair of consecutive scheduled run dates with at least one missed day between them; raises without one."""
     for a, b in zip(dates, dates[1:]):
         if b > a + ONE_DAY:
             return a, b
-    return dates[0], dates[0] + dt.timedelta(days=3)
+    raise ValueError("the run schedule has no gap; pass both run dates")
 
 
 def keyed_catch_up_after_gap(
@@ -223,7 +223,7 @@ def refresh_all_apps(spark: SparkSession, root: str, as_of: dt.date | None = Non
     """
     cat = Catalog(spark, root)
     loaded = cat.loaded_properties()
-    d = as_of or max(cat.last_run_date(pid) for pid, _ in loaded)
+    d = as_of or cat.last_run_date(*(pid for pid, _ in loaded))
     warehouse = new_workspace(spark, "refresh-all")
 
     def one(pid: str, profile: str) -> list[tuple]:

@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventmart.operators.sinks import filesystem
 from eventmart.schema import APP_STREAMS, RUN_SCHEDULE
 
 # Largest catalogue broadcast to every task; above it the join falls back to a shuffle.
@@ -27,22 +28,16 @@ def guarded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     return F.broadcast(df) if n <= max_rows else df
 
 
-# Largest stream catalogue held in driver memory for parameter lookups.
-CATALOG_MAX_ROWS = 100_000
-
-
 @dataclass
 class Catalog:
     """Paths of one export: ``app_events``, ``app_streams`` and ``run_schedule`` under ``root``.
 
-    Lookups of stream ids, profiles and run dates read the catalogue once and
-    answer from that copy; the catalogue has one row per app stream, so its size
-    is bounded by the number of apps, and that bound is checked.
+    Lookups filter in Spark and bring back only what they answer: one property's
+    stream ids, or the loaded properties.
     """
 
     spark: SparkSession
     root: str
-    _streams: list | None = None
 
     def path(self, table: str) -> str:
         return os.path.join(self.root, f"{table}.parquet")
@@ -65,32 +60,25 @@ class Catalog:
         """Attach ``property_id`` (and catalogue columns ``extra``) to events; unknown streams drop out."""
         return events.join(self.streams_for_join("property_id", *extra), "stream_id", "inner")
 
-    def stream_rows(self) -> list:
-        """The catalogue's ``stream_id``, ``property_id`` and ``load_profile`` rows, read once."""
-        if self._streams is None:
-            rows = self.streams().select("stream_id", "property_id", "load_profile").limit(CATALOG_MAX_ROWS + 1).collect()
-            if len(rows) > CATALOG_MAX_ROWS:
-                raise ValueError(f"stream catalogue exceeds {CATALOG_MAX_ROWS} rows")
-            self._streams = rows
-        return self._streams
-
     def stream_ids(self, property_id: str) -> list[str]:
         """Stream ids of one property (a handful per game), for a pushed-down scan filter."""
-        return sorted(r.stream_id for r in self.stream_rows() if r.property_id == property_id)
+        rows = self.streams().where(F.col("property_id") == property_id).select("stream_id").distinct().collect()
+        return sorted(r.stream_id for r in rows)
 
     def properties(self, profile: str) -> list[str]:
         """Properties loaded by ``profile``, in id order."""
-        return sorted({r.property_id for r in self.stream_rows() if r.load_profile == profile})
+        return [pid for pid, name in self.loaded_properties() if name == profile]
 
     def loaded_properties(self) -> list[tuple[str, str]]:
         """``(property_id, load_profile)`` for every property that has a profile."""
-        return sorted({(r.property_id, r.load_profile) for r in self.stream_rows() if r.load_profile is not None})
+        rows = self.streams().where(F.col("load_profile").isNotNull()).select("property_id", "load_profile").distinct().collect()
+        return sorted((r.property_id, r.load_profile) for r in rows)
 
     def default_property(self, profile: str) -> str:
-        props = self.properties(profile)
-        if not props:
+        first = self.streams().where(F.col("load_profile") == profile).agg(F.min("property_id")).first()[0]
+        if first is None:
             raise ValueError(f"no property is loaded with the {profile!r} profile")
-        return props[0]
+        return first
 
     def run_dates(self, property_id: str) -> list[dt.date]:
         """Distinct run dates scheduled for ``command = 'run'`` of one property, ascending."""
@@ -103,8 +91,13 @@ class Catalog:
         )
         return sorted(r.as_of for r in rows)
 
-    def last_run_date(self, property_id: str) -> dt.date:
-        dates = self.run_dates(property_id)
-        if not dates:
-            raise ValueError(f"property {property_id} has no scheduled run")
-        return dates[-1]
+    def last_run_date(self, *property_ids: str) -> dt.date:
+        """Latest run date scheduled for any of the properties; today at UTC+7 for an export without a run log."""
+        files, path = filesystem(self.spark, self.path("run_schedule"))
+        if not files.exists(path):
+            return dt.datetime.now(dt.timezone(dt.timedelta(hours=7))).date()
+        runs = self.schedule().where(F.col("property_id").isin(*property_ids) & (F.col("command") == "run"))
+        last = runs.agg(F.max("as_of")).first()[0]
+        if last is None:
+            raise ValueError(f"no run is scheduled for {', '.join(property_ids)}")
+        return last

@@ -1,10 +1,10 @@
 """Session windows per install: maximal runs of events at most thirty minutes apart.
 
-The stream side deduplicates landed events by identity (seven days of landing
-time remembered, as in :mod:`eventmart.streaming.dedup`) and appends each
-micro-batch's events as a write-once folder, so nothing is dropped as late and
-a replayed batch writes nothing twice. Sessions are then derived from all
-deduplicated events in two steps that keep a very active install from landing
+The stream side appends each micro-batch's events as a write-once folder, so
+nothing is dropped as late and a replayed batch writes nothing twice. Repeats are
+removed where sessions are read, over everything appended, so an event counts once
+however late its repeat lands. Sessions are then derived from the distinct events
+in two steps that keep a very active install from landing
 in one task: events are first sessionized within (install, UTC hour) slices,
 and the resulting partial sessions (few per install-hour) are merged across
 slices wherever the gap between them is at most thirty minutes.
@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventmart.sources.catalog import guarded_broadcast
-from eventmart.streaming.dedup import DEDUP_HORIZON
 from eventmart.streaming.batches import read_batches, write_once
 
 # Largest gap inside one session, in microseconds (thirty minutes).
@@ -28,17 +27,17 @@ EVENT_SCHEMA = "property_id string, user_pseudo_id string, event_timestamp bigin
 
 
 def session_events(stream: DataFrame, streams: DataFrame) -> DataFrame:
-    """Landed events with a timestamp and an install, deduplicated by identity, tagged with their property."""
+    """Landed events with a timestamp and an install, repeats included, tagged with their property."""
     rows = stream.where(F.col("event_timestamp").isNotNull() & F.col("user_pseudo_id").isNotNull()).join(
         guarded_broadcast(streams.select("stream_id", "property_id")), "stream_id"
     )
-    return rows.withWatermark("landed_at", DEDUP_HORIZON).dropDuplicatesWithinWatermark(IDENTITY).select(*IDENTITY)
+    return rows.select(*IDENTITY)
 
 
 def start_session_events(
     stream: DataFrame, streams: DataFrame, events_root: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Start appending deduplicated events, one write-once folder per micro-batch, under ``events_root``."""
+    """Start appending events, one write-once folder per micro-batch, under ``events_root``."""
     writer = session_events(stream, streams).writeStream.foreachBatch(
         lambda df, bid: write_once(df, events_root, bid)
     ).option("checkpointLocation", checkpoint)
@@ -74,7 +73,7 @@ def sessionize(events: DataFrame) -> DataFrame:
 
 
 def session_windows(spark: SparkSession, events_root: str) -> DataFrame:
-    """Sessions over every deduplicated event appended so far under ``events_root``."""
-    return sessionize(read_batches(spark, events_root, EVENT_SCHEMA)).select(
+    """Sessions over the distinct events appended so far under ``events_root``."""
+    return sessionize(read_batches(spark, events_root, EVENT_SCHEMA).distinct()).select(
         "property_id", "user_pseudo_id", "session_start", "session_end", "events"
     )
