@@ -81,25 +81,32 @@ def text_counts(docs: DataFrame, *keep: str) -> DataFrame:
     )
 
 
+def _with_copy(docs: DataFrame) -> DataFrame:
+    """Documents with their ``host`` and ``copy``, a hash of the text."""
+    return docs.select("doc_id", "text", F.coalesce("source", F.lit("")).alias("host"), F.xxhash64("text").alias("copy"))
+
+
 def common_words(docs: DataFrame, max_texts: int = MAX_TEXTS) -> DataFrame:
-    """``doc_id`` and ``n_common``: words in lines that more than ``max_texts`` different texts of its source have.
+    """``n_common`` per ``doc_id``, ``host`` and ``copy``: words in lines that more than ``max_texts`` different texts of its source have.
 
     Lines are compared in lower case with single spaces. Copies of a text count once, so
     a document is not boilerplate for having been copied. Documents without such a
-    line are left out; rows without a source form one host.
+    line are left out; rows without a source form one host. ``copy`` is a hash of the
+    text, which keeps texts apart that share an id; a row that is there twice counts once.
     """
     clean = F.lower(F.regexp_replace(F.btrim(F.col("line"), F.lit(SPACE)), SPACES, " "))
     lines = (
-        docs.where("text is not null")
-        .select("doc_id", F.coalesce("source", F.lit("")).alias("host"), F.xxhash64("text").alias("copy"), F.explode(F.split("text", "\n")).alias("line"))
-        .select("doc_id", "host", "copy", clean.alias("line"))
+        _with_copy(docs.where("text is not null"))
+        .select("doc_id", "host", "copy", F.posexplode(F.split("text", "\n")).alias("place", "line"))
+        .select("doc_id", "host", "copy", "place", clean.alias("line"))
         .where("line <> ''")
-        .select("doc_id", "host", "copy", F.xxhash64("line").alias("line"), F.size(F.split("line", " ")).alias("words"))
+        .select("doc_id", "host", "copy", "place", F.xxhash64("line").alias("line"), F.size(F.split("line", " ")).alias("words"))
     )
     frequent = (
         lines.groupBy("host", "line", "copy").agg(F.lit(1).alias("one")).groupBy("host", "line").count().where(F.col("count") > max_texts)
     )
-    return lines.join(frequent, ["host", "line"]).groupBy("doc_id").agg(F.sum("words").alias("n_common"))
+    found = lines.join(frequent, ["host", "line"]).select("doc_id", "host", "copy", "place", "words").distinct()
+    return found.groupBy("doc_id", "host", "copy").agg(F.sum("words").alias("n_common"))
 
 
 def judge(docs: DataFrame, max_texts: int = MAX_TEXTS, min_own_share: float = MIN_OWN_SHARE) -> DataFrame:
@@ -107,9 +114,10 @@ def judge(docs: DataFrame, max_texts: int = MAX_TEXTS, min_own_share: float = MI
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     own = F.col("n_words") - F.col("n_common")
     return (
-        text_counts(docs, "doc_id")
+        text_counts(_with_copy(docs), "doc_id", "host", "copy")
         .withColumn("base_failed", failed)
-        .join(common_words(docs, max_texts), "doc_id", "left")
+        .join(common_words(docs, max_texts), ["doc_id", "host", "copy"], "left")
+        .drop("host", "copy")
         .withColumn("n_common", F.coalesce("n_common", F.lit(0)))
         .withColumn("kept", ~F.col("base_failed") & (own >= min_own_share * F.col("n_words")))
     )

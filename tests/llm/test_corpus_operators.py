@@ -124,6 +124,13 @@ def test_lines_common_to_a_host_do_not_count(spark):
     assert {r.doc_id: r.n_common for r in common.collect()} == {i: 80 for i in range(5)}
 
 
+def test_rows_that_are_there_twice_count_their_common_lines_once(spark):
+    own = " ".join(f"own{k}" for k in range(60))
+    texts = [(i, f"menu home about contact\n{own} {i}", None, "h", None) for i in range(5)]
+    judged = quality.judge(spark.createDataFrame(texts + texts * 20, SCHEMA), max_texts=3).collect()
+    assert len(judged) == 105 and all(r.n_common == 4 and r.kept for r in judged)
+
+
 def test_page_text():
     page = (
         "<title>T</title><nav><a href=1>Home</a></nav><div class=ad>Buy now and save a lot of money today</div><article><h1>A &amp; B</h1>"
