@@ -24,10 +24,15 @@ from eventmart.llm.batches import with_text_columns
 # How texts are split before merging: contractions, letters, digits, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# No token crosses from a non-space into a space, so texts are encoded in pieces that begin there.
-PIECE = re.compile(r"[ \t\n\r\f\v]*[^ \t\n\r\f\v]+|[ \t\n\r\f\v]+")
+_SPACES = r" \t\n\r\f\v"
 # Other characters that some library counts as white space; texts with one are encoded in one piece.
-RARE_SPACE = re.compile(r"[\x1c-\x1f\x85\xa0\u1680\u180e\u2000-\u200d\u2028\u2029\u202f\u205f\u2060\u3000\ufeff]")
+_RARE_SPACES = r"\x1c-\x1f\x85\xa0\u1680\u180e\u2000-\u200d\u2028\u2029\u202f\u205f\u2060\u3000\ufeff"
+RARE_SPACE = re.compile(f"[{_RARE_SPACES}]")
+# No token crosses from a non-space into a space, so texts are encoded in pieces that begin there.
+PIECE = re.compile(f"[{_SPACES}]*[^{_SPACES}]+|[{_SPACES}]+")
+# Pieces that keep their ids when they are encoded in a row.
+JOINABLE = re.compile(f"[{_SPACES}]+[^{_SPACES}{_RARE_SPACES}]+")
+JOINED_PIECES = 1000
 CACHED_PIECES = 400_000
 
 IDS = T.StructField("ids", T.ArrayType(T.IntegerType(), False))
@@ -72,18 +77,33 @@ def load_tokenizer(path: str, pattern: str = SPLIT_PATTERN) -> Tokenizer:
 
 
 class _Pieces(dict):
-    """Ids (and character offsets) of pieces of text, remembered up to ``CACHED_PIECES``."""
+    """Ids of pieces of text as 32-bit numbers, or lists of ids and character offsets; remembered up to ``CACHED_PIECES``."""
 
-    def __init__(self, tokenizer: Tokenizer, offsets: bool):
-        self.tokenizer, self.offsets = tokenizer, offsets
+    def __init__(self, path: str, offsets: bool):
+        self.tokenizer, self.offsets = load_tokenizer(path), offsets
+        ranks = read_ranks(path)
+        self.widths = np.zeros(max(ranks.values()) + 1, dtype=np.int64)  # bytes of each token
+        self.widths[list(ranks.values())] = [len(token) for token in ranks]
 
     def learn(self, pieces: set[str]) -> None:
         if len(self) > CACHED_PIECES:
             self.clear()
         new = [p for p in pieces if p not in self]
-        encode = self.tokenizer.encode_batch if self.offsets else self.tokenizer.encode_batch_fast
-        for piece, found in zip(new, encode(new, add_special_tokens=False)):
-            self[piece] = (found.ids, found.offsets) if self.offsets else found.ids
+        if self.offsets:
+            for piece, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
+                self[piece] = (found.ids, found.offsets)
+            return
+        joinable = [p for p in new if JOINABLE.fullmatch(p)]
+        rows = [joinable[i : i + JOINED_PIECES] for i in range(0, len(joinable), JOINED_PIECES)]
+        rows += [[p] for p in new if not JOINABLE.fullmatch(p)]
+        for row in rows:
+            ids = np.array(self.tokenizer.encode_batch_fast(["".join(row)], add_special_tokens=False)[0].ids, dtype=np.int32)
+            # A piece ends with the token that ends at its last byte.
+            ends = np.searchsorted(np.cumsum(self.widths[ids]), np.cumsum([len(p.encode()) for p in row])) + 1
+            every, start = ids.tobytes(), 0
+            for piece, end in zip(row, (ends * ids.itemsize).tolist()):
+                self[piece] = every[start:end]
+                start = end
 
 
 def encode_documents(docs: DataFrame, path: str, offsets: bool = False, keep=None) -> DataFrame:
@@ -95,11 +115,11 @@ def encode_documents(docs: DataFrame, path: str, offsets: bool = False, keep=Non
     cache: dict = {}
 
     def compute(texts: list[str]) -> dict:
-        known = cache.setdefault("pieces", _Pieces(load_tokenizer(path), offsets))
+        known = cache.setdefault("pieces", _Pieces(path, offsets))
         cut = [[t] if RARE_SPACE.search(t) else PIECE.findall(t) for t in texts]
-        known.learn({p for pieces in cut for p in pieces})
+        known.learn(set().union(*cut))
         if not offsets:
-            return {"ids": [np.array([i for p in pieces for i in known[p]], dtype=np.int32) for pieces in cut]}
+            return {"ids": [np.frombuffer(b"".join(map(known.__getitem__, pieces)), dtype=np.int32) for pieces in cut]}
         out: dict = {"ids": [], "starts": [], "ends": []}
         for pieces in cut:
             at, ids, spans = 0, [], []
@@ -123,11 +143,14 @@ def decode_documents(encoded: DataFrame, path: str, ids: str = "ids") -> DataFra
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ranks = read_ranks(path)
-        table = [b""] * (max(ranks.values()) + 1)
+        table = np.full(max(ranks.values()) + 1, b"", dtype=object)
         for token, rank in ranks.items():
             table[rank] = token
         for batch in batches:
-            decoded = [b"".join([table[i] for i in row or ()]) for row in batch.column(ids).to_pylist()]
+            rows = batch.column(ids)
+            every = rows.flatten().to_numpy()
+            ends = np.cumsum(rows.value_lengths().fill_null(0).to_numpy())
+            decoded = [b"".join(table[every[a:b]].tolist()) for a, b in zip([0, *ends], ends)]
             columns = [batch.column(c) for c in kept] + [pa.array(decoded, type=pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, names=schema.fieldNames())
 
