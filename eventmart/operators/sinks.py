@@ -1,11 +1,13 @@
-"""Writing day-partitioned tables: replace, staged append and merge by key.
-
-Tables are plain Parquet folders partitioned by a date column, with rows
-clustered inside each partition by sorting on the profile's cluster columns.
-Appends are staged: the batch is written completely to a hidden ``_staging``
-folder first and only then moved file by file into the table, so a reader
-never sees a half-written batch; after a stop, rerunning an insert-only load
-(which skips keys already stored) finishes the job without doubling rows.
+"""Writing day-partitioned tables: replace, append and merge by key, each as one step.
+
+A table is a folder of Parquet data partitioned by a date column, with rows
+clustered inside each partition by sorting on the profile's cluster columns. Every
+write puts its data in a folder of its own (``write=<id>``) and then commits by
+renaming one small file into ``_versions``: the list of all partition folders that
+make up the table from then on. Readers take the latest list, so they see the table
+before a write or after it, never a part of one, and a write that stops early
+leaves nothing behind that counts. Data is never deleted here, so running readers
+keep what they opened. A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ from eventmart.session import shared_dir
 
 
 class LoadInterrupted(RuntimeError):
-    """A staged append stopped after publishing only part of its files."""
+    """An append stopped after writing its data, before committing it."""
 
 
 @dataclass(frozen=True)
@@ -56,144 +58,121 @@ def filesystem(spark: SparkSession, path: str):
     return p.getFileSystem(spark._jsc.hadoopConfiguration()), p
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     fs, p = filesystem(spark, path)
     return bool(fs.exists(p))
 
 
+def _latest_version(spark: SparkSession, path: str) -> int | None:
+    fs, versions = filesystem(spark, os.path.join(path, "_versions"))
+    if not fs.exists(versions):
+        return None
+    names = [status.getPath().getName() for status in fs.listStatus(versions)]
+    return max((int(name) for name in names if name.isdigit()), default=None)
+
+
+def _live_folders(spark: SparkSession, path: str) -> list[str]:
+    """Partition folders that make up the table now, relative to ``path``."""
+    version = _latest_version(spark, path)
+    if version is None:
+        raise FileNotFoundError(f"no table at {path}")
+    fs, p = filesystem(spark, os.path.join(path, "_versions", str(version)))
+    stream = fs.open(p)
+    try:
+        return spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8").splitlines()
+    finally:
+        stream.close()
+
+
+def _commit(spark: SparkSession, path: str, folders: list[str]) -> None:
+    """Make ``folders`` the whole content of the table."""
+    version = (_latest_version(spark, path) or 0) + 1
+    fs, draft = filesystem(spark, os.path.join(path, "_versions", f"draft-{uuid.uuid4().hex}"))
+    _, final = filesystem(spark, os.path.join(path, "_versions", str(version)))
+    stream = fs.create(draft)
+    stream.write("\n".join(folders).encode())
+    stream.close()
+    if fs.exists(final) or not fs.rename(draft, final):
+        raise OSError(f"another write committed version {version} of {path}")
+
+
+def _write_data(df: DataFrame, path: str, layout: Layout) -> list[str]:
+    """Write ``df`` to a new folder of the table, without committing it; returns its partition folders."""
+    spark = df.sparkSession
+    name = f"write=w{uuid.uuid4().hex}"
+    laid_out(df, layout).write.partitionBy(layout.partition_by).parquet(os.path.join(path, name))
+    fs, p = filesystem(spark, os.path.join(path, name))
+    partitions = sorted(status.getPath().getName() for status in fs.listStatus(p) if status.isDirectory())
+    return [f"{name}/{partition}" for partition in partitions]
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    return _latest_version(spark, path) is not None
+
+
+def read_folders(spark: SparkSession, path: str, folders: Sequence[str], schema: T.StructType) -> DataFrame:
+    """Read just the given partition folders of the table at ``path`` (for example one append's)."""
+    if not folders:
+        return spark.createDataFrame([], schema)
+    paths = [os.path.join(path, folder) for folder in folders]
+    return spark.read.schema(schema).option("basePath", path).parquet(*paths).select(*schema.fieldNames())
+
+
 def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a stored table with its declared schema (an existing empty table reads as empty)."""
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    return read_folders(spark, path, _live_folders(spark, path), schema)
 
 
 def replace_table(df: DataFrame, path: str, layout: Layout) -> None:
     """Replace the whole table at ``path`` with ``df``."""
-    (
-        laid_out(df, layout)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy(layout.partition_by)
-        .parquet(path)
-    )
-
-
-def _publish(spark: SparkSession, staging: str, path: str, limit: int | None) -> list[str]:
-    fs, src_root = filesystem(spark, staging)
-    _, dst_root = filesystem(spark, path)
-    src_root, dst_root = fs.makeQualified(src_root), fs.makeQualified(dst_root)
-    fs.mkdirs(dst_root)
-    files = fs.listFiles(src_root, True)
-    moved = 0
-    published: list[str] = []
-    jvm = spark._jvm
-    while files.hasNext():
-        status = files.next()
-        src = status.getPath()
-        name = src.getName()
-        if name.startswith("_") or name.startswith("."):
-            continue
-        rel = src.getParent().toString()[len(src_root.toString()) :].lstrip("/")
-        dst_dir = jvm.org.apache.hadoop.fs.Path(dst_root, rel) if rel else dst_root
-        if limit is not None and moved >= limit:
-            raise LoadInterrupted(f"stopped after publishing {moved} files of {staging}")
-        fs.mkdirs(dst_dir)
-        dst = jvm.org.apache.hadoop.fs.Path(dst_dir, name)
-        if not fs.rename(src, dst):
-            raise OSError(f"could not move {src} into {dst_dir}")
-        published.append(dst.toString())
-        moved += 1
-    fs.delete(src_root, True)
-    return published
+    _commit(df.sparkSession, path, _write_data(df, path, layout))
 
 
 @dataclass(frozen=True)
 class Appended:
     rows: int
-    files: list[str]
-
-
-def read_files(spark: SparkSession, path: str, files: list[str], schema: T.StructType) -> DataFrame:
-    """Read just the given data files of the table at ``path`` (for example one append's files)."""
-    if not files:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).option("basePath", path).parquet(*files).select(*schema.fieldNames())
+    folders: list[str]
 
 
-def append_staged(df: DataFrame, path: str, layout: Layout, publish_limit: int | None = None) -> Appended:
-    """Append ``df`` to the table at ``path`` through a staging folder; returns what was appended.
+def append(df: DataFrame, path: str, layout: Layout, interrupt: bool = False) -> Appended:
+    """Append ``df`` to the table at ``path``; returns what was appended.
 
-    ``publish_limit`` stops after moving that many files (raising
-    :class:`LoadInterrupted`), which is how a crash between writing and publishing
-    is rehearsed.
+    ``interrupt`` raises :class:`LoadInterrupted` between writing and committing,
+    which is how a crash is rehearsed.
     """
     spark = df.sparkSession
-    staging = os.path.join(path, "_staging", uuid.uuid4().hex)
-    laid_out(df, layout).write.mode("errorifexists").partitionBy(layout.partition_by).parquet(staging)
-    rows = spark.read.schema(df.schema).parquet(staging).count()
-    return Appended(rows, _publish(spark, staging, path, publish_limit))
+    folders = _write_data(df, path, layout)
+    rows = read_folders(spark, path, folders, df.schema).count()
+    if interrupt:
+        raise LoadInterrupted(f"stopped before committing {rows} rows to {path}")
+    stored = _live_folders(spark, path) if table_exists(spark, path) else []
+    _commit(spark, path, stored + folders)
+    return Appended(rows, folders)
 
 
-def merge_by_key(
-    batch: DataFrame, path: str, key: str, layout: Layout, schema: T.StructType
-) -> int:
+def merge_by_key(batch: DataFrame, path: str, key: str, layout: Layout, schema: T.StructType) -> int:
     """Upsert ``batch`` (one row per non-NULL key) into the table at ``path``.
 
     Batch rows replace stored rows with the same key, wherever those were stored,
     and the rest are inserted. Only the partitions the batch touches (its own
-    dates and the dates its keys leave) are rewritten, in one dynamic-overwrite
-    job that Spark stages and commits together; a touched partition left with no
-    rows is then cleared. Repeating the merge changes nothing. Returns the number
-    of touched partitions.
+    dates and the dates its keys leave) are written anew, and one commit puts them
+    in place of the old ones. Repeating the merge changes nothing. Returns the
+    number of touched partitions.
     """
     spark = batch.sparkSession
     shared_dir(spark)
     part = layout.partition_by
-    batch = batch.where(F.col(key).isNotNull())
+    batch = batch.where(F.col(key).isNotNull()).select(*schema.fieldNames()).checkpoint()
     if not table_exists(spark, path):
         replace_table(batch, path, layout)
         return batch.select(part).distinct().count()
-    stored = read_table(spark, path, schema)
-    moved_from = stored.join(batch.select(key), key, "left_semi").select(part)
+    folders = _live_folders(spark, path)
+    stored = read_folders(spark, path, folders, schema)
+    moved_from = stored.select(key, part).join(batch.select(key), key, "left_semi").select(part)
     touched = [r[0] for r in batch.select(part).union(moved_from).distinct().collect()]
-    in_touched = F.col(part).isin([d for d in touched if d is not None])
-    if None in touched:
-        in_touched = in_touched | F.col(part).isNull()
-    kept = stored.where(in_touched).join(batch.select(key), key, "left_anti")
-    rewritten = kept.unionByName(batch.select(*schema.fieldNames())).checkpoint(eager=True)
-    (
-        laid_out(rewritten, layout)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(part)
-        .parquet(path)
-    )
-    remaining = {r[0] for r in rewritten.select(part).distinct().collect()}
-    _clear_partitions(spark, path, schema, part, [d for d in touched if d is not None and d not in remaining])
+    names = {f"{part}={'__HIVE_DEFAULT_PARTITION__' if day is None else day}" for day in touched}
+    rewritten = [folder for folder in folders if os.path.basename(folder) in names]
+    kept = read_folders(spark, path, rewritten, schema).join(batch.select(key), key, "left_anti").select(*schema.fieldNames())
+    new = _write_data(kept.unionByName(batch), path, layout)
+    _commit(spark, path, [folder for folder in folders if folder not in set(rewritten)] + new)
     return len(touched)
-
-
-def _clear_partitions(spark: SparkSession, path: str, schema: T.StructType, part: str, values: list) -> None:
-    """Overwrite each listed partition with no rows (for partitions a merge left empty).
-
-    A dynamic overwrite only replaces partitions that receive rows, so a partition
-    whose every key moved elsewhere is emptied through a short-lived external
-    table over ``path``: ``INSERT OVERWRITE ... PARTITION (...)`` with an empty
-    query. Dropping the external table afterwards leaves the data in place. If a
-    run stops before this step, repeating the merge finishes it.
-    """
-    if not values:
-        return
-    name = f"eventmart_merge_{uuid.uuid4().hex[:12]}"
-    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet PARTITIONED BY (`{part}`) LOCATION '{path}'")
-    try:
-        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
-        part_type = schema[part].dataType.simpleString()
-        empty = ", ".join(
-            f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema.fields if f.name != part
-        )
-        for v in values:
-            value = f"{part_type.upper()}'{v}'" if part_type in ("date", "timestamp") else f"'{v}'"
-            spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION (`{part}` = {value}) SELECT {empty} WHERE false")
-    finally:
-        spark.sql(f"DROP TABLE IF EXISTS {name}")

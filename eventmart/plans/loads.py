@@ -24,7 +24,7 @@ from eventmart.functions.dates import is_bad_day
 from eventmart.operators.dedup import one_per_key
 from eventmart.operators.keys import only_new, only_new_null_safe
 from eventmart.operators.project import project
-from eventmart.operators.sinks import Layout, append_staged, read_files, read_table, replace_table, table_exists
+from eventmart.operators.sinks import Layout, append, read_folders, read_table, replace_table, table_exists
 from eventmart.plans.flatten import base_schema, event_fields, flatten_schema
 from eventmart.plans.profiles import DAILY, KEYED, PROFILES, Profile
 from eventmart.sources.shards import select_shards
@@ -40,7 +40,7 @@ class LoadResult:
     mode: str
     rows_added: int
     failed: bool = False
-    files: tuple[str, ...] = ()
+    folders: tuple[str, ...] = ()
 
 
 @dataclass
@@ -83,8 +83,8 @@ class PropertyTables:
     def added_rows(self, result: LoadResult) -> DataFrame:
         """The rows one append wrote (empty for a replace that added nothing new)."""
         if result.table == "flatten":
-            return read_files(self.spark, self.flatten_path, list(result.files), flatten_schema(self.spark, self.profile))
-        return read_files(self.spark, self.base_path, list(result.files), base_schema(self.spark, self.profile))
+            return read_folders(self.spark, self.flatten_path, list(result.folders), flatten_schema(self.spark, self.profile))
+        return read_folders(self.spark, self.base_path, list(result.folders), base_schema(self.spark, self.profile))
 
     def row_counts(self) -> tuple[int, int]:
         f = self.flatten().count() if self.has_flatten() else 0
@@ -115,15 +115,15 @@ def keyed_batch(raw: DataFrame, as_of: dt.date, first: bool, stored: DataFrame |
 
 
 def flatten_keyed(
-    tables: PropertyTables, raw: DataFrame, as_of: dt.date, full_refresh: bool = False, publish_limit: int | None = None
+    tables: PropertyTables, raw: DataFrame, as_of: dt.date, full_refresh: bool = False, interrupt: bool = False
 ) -> LoadResult:
     """Keyed flatten run: first load (or forced refresh) replaces the table, later runs insert unseen keys."""
     if full_refresh or not tables.has_flatten():
         replace_table(keyed_batch(raw, as_of, first=True), tables.flatten_path, tables.flatten_layout)
         return LoadResult("flatten", "replace", tables.flatten().count())
     batch = keyed_batch(raw, as_of, first=False, stored=tables.flatten())
-    added = append_staged(batch, tables.flatten_path, tables.flatten_layout, publish_limit)
-    return LoadResult("flatten", "insert", added.rows, files=tuple(added.files))
+    added = append(batch, tables.flatten_path, tables.flatten_layout, interrupt)
+    return LoadResult("flatten", "insert", added.rows, folders=tuple(added.folders))
 
 
 def keyed_base_batch(flat: DataFrame, as_of: dt.date, stored: DataFrame | None) -> DataFrame:
@@ -138,8 +138,8 @@ def base_keyed(tables: PropertyTables, as_of: dt.date, full_refresh: bool = Fals
     if full_refresh or not tables.has_base():
         replace_table(project(tables.flatten(), KEYED.base), tables.base_path, tables.base_layout)
         return LoadResult("base", "replace", tables.base().count())
-    added = append_staged(keyed_base_batch(tables.flatten(), as_of, tables.base()), tables.base_path, tables.base_layout)
-    return LoadResult("base", "insert", added.rows, files=tuple(added.files))
+    added = append(keyed_base_batch(tables.flatten(), as_of, tables.base()), tables.base_path, tables.base_layout)
+    return LoadResult("base", "insert", added.rows, folders=tuple(added.folders))
 
 
 def daily_batch(raw: DataFrame, as_of: dt.date) -> DataFrame:
@@ -172,8 +172,8 @@ def flatten_daily(
         return LoadResult("flatten", "replace", tables.flatten().count())
     if guarded and tables.has_flatten():
         batch = only_new_null_safe(batch, tables.flatten(), list(DAILY.identity))
-    added = append_staged(batch, tables.flatten_path, tables.flatten_layout)
-    return LoadResult("flatten", "append", added.rows, files=tuple(added.files))
+    added = append(batch, tables.flatten_path, tables.flatten_layout)
+    return LoadResult("flatten", "append", added.rows, folders=tuple(added.folders))
 
 
 def base_daily(tables: PropertyTables) -> LoadResult:

@@ -169,16 +169,16 @@ def keyed_catch_up_after_gap(
 
 
 def resume_interrupted_keyed_load(spark: SparkSession, root: str, property_id: str | None = None, as_of: dt.date | None = None) -> DataFrame:
-    """An incremental keyed run at D stops after publishing part of its output and is run again.
+    """An incremental keyed run at D stops after writing its rows, before committing them, and is run again.
 
-    The rerun skips the keys the stopped attempt already published, so the table
-    ends as one successful run would leave it.
+    Nothing of the stopped attempt counts, so the table ends as one successful run
+    would leave it.
     """
     run = PropertyRun(spark, root, KEYED, property_id, "keyed-resume")
     d = run.run_date(as_of)
     flatten_keyed(run.tables, run.raw, d - ONE_DAY, full_refresh=True)
     try:
-        flatten_keyed(run.tables, run.raw, d, publish_limit=1)
+        flatten_keyed(run.tables, run.raw, d, interrupt=True)
     except LoadInterrupted:
         pass
     flatten_keyed(run.tables, run.raw, d)

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from eventmart.operators.sinks import filesystem, table_exists
+from eventmart.operators.sinks import filesystem, path_exists
 
 
 def batch_dir(root: str, batch_id: int) -> str:
@@ -20,7 +20,7 @@ def batch_dir(root: str, batch_id: int) -> str:
 
 
 def committed(spark: SparkSession, root: str, batch_id: int) -> bool:
-    return table_exists(spark, os.path.join(batch_dir(root, batch_id), "_SUCCESS"))
+    return path_exists(spark, os.path.join(batch_dir(root, batch_id), "_SUCCESS"))
 
 
 def write_once(df: DataFrame, root: str, batch_id: int) -> None:

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventmart.functions import surrogate_key
 from eventmart.operators.keys import only_new
-from eventmart.operators.sinks import Layout, append_staged, read_table, table_exists
+from eventmart.operators.sinks import Layout, append, read_table, table_exists
 from eventmart.plans.flatten import event_fields, flatten_schema
 from eventmart.plans.loads import first_arrival
 from eventmart.plans.profiles import KEYED
@@ -30,7 +30,7 @@ def insert_new_keys(batch: DataFrame, stream_ids: Sequence[str], table_path: str
     stored = read_table(spark, table_path, flatten_schema(spark, KEYED)) if table_exists(spark, table_path) else None
     fresh = first_arrival(only_new(rows, stored, "surrogate_key"), ["surrogate_key"])
     layout = Layout("event_date", tuple(KEYED.flatten_cluster))
-    return append_staged(event_fields(fresh, KEYED), table_path, layout).rows
+    return append(event_fields(fresh, KEYED), table_path, layout).rows
 
 
 def start_keyed_flatten(

@@ -6,6 +6,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from eventmart.operators import sinks
 from eventmart.operators.sinks import LoadInterrupted, merge_by_key
 from eventmart.plans.flatten import event_fields, flatten_schema
 from eventmart.plans.loads import PropertyTables, base_keyed, flatten_daily, flatten_keyed
@@ -131,8 +132,8 @@ def test_interrupted_insert_then_rerun_equals_one_run(spark):
     t = tables(spark, KEYED)
     flatten_keyed(t, raw, D - dt.timedelta(days=1), full_refresh=True)
     with pytest.raises(LoadInterrupted):
-        flatten_keyed(t, raw, D, publish_limit=1)
-    assert 1 < t.flatten().count() < once.flatten().count()
+        flatten_keyed(t, raw, D, interrupt=True)
+    assert t.flatten().count() == 1
     flatten_keyed(t, raw, D)
     assert keys(t.flatten()) == keys(once.flatten())
     assert t.flatten().count() == once.flatten().count()
@@ -151,3 +152,21 @@ def test_merge_clears_a_partition_left_empty(spark):
     assert flat.count() == 2
     assert flat.where(F.col("surrogate_key") == key_b).first().event_date == dt.date(2024, 3, 1)
     assert flat.where(F.col("event_date") == dt.date(2024, 3, 9)).count() == 0
+
+
+def test_stopped_replace_and_merge_leave_the_old_table(spark, monkeypatch):
+    t = tables(spark, KEYED)
+    flatten_keyed(t, raw_frame(spark, [ev("a", T8, "20240308"), ev("b", T8, "20240308")]), D, full_refresh=True)
+    before = keys(t.flatten())
+    moved = t.flatten().where("user_pseudo_id = 'a'").withColumn("event_date", F.lit(dt.date(2024, 3, 1)))
+
+    def stop(*_):
+        raise LoadInterrupted("stopped")
+
+    with monkeypatch.context() as m:
+        m.setattr(sinks, "_commit", stop)
+        with pytest.raises(LoadInterrupted):
+            flatten_keyed(t, raw_frame(spark, [ev("c", T8, "20240308")]), D, full_refresh=True)
+        with pytest.raises(LoadInterrupted):
+            merge_by_key(moved, t.flatten_path, "surrogate_key", t.flatten_layout, flatten_schema(spark, KEYED))
+    assert keys(t.flatten()) == before and t.flatten().where("event_date < '2024-03-08'").count() == 0
