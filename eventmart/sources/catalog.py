@@ -15,8 +15,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventmart.operators.sinks import filesystem
+from eventmart.operators.sinks import path_exists
 from eventmart.schema import APP_STREAMS, RUN_SCHEDULE
+from eventmart.sources.shards import SHARD_PREFIX
 
 # Largest catalogue broadcast to every task; above it the join falls back to a shuffle.
 BROADCAST_MAX_ROWS = 100_000
@@ -44,7 +45,9 @@ class Catalog:
 
     @property
     def events_path(self) -> str:
-        return self.path("app_events")
+        """The ``app_events`` table, or the daily shard folders of an export that has no such table."""
+        table = self.path("app_events")
+        return table if path_exists(self.spark, table) else os.path.join(self.root, f"{SHARD_PREFIX}*")
 
     def streams(self) -> DataFrame:
         return self.spark.read.schema(APP_STREAMS).parquet(self.path("app_streams"))
@@ -93,8 +96,7 @@ class Catalog:
 
     def last_run_date(self, *property_ids: str) -> dt.date:
         """Latest run date scheduled for any of the properties; today at UTC+7 for an export without a run log."""
-        files, path = filesystem(self.spark, self.path("run_schedule"))
-        if not files.exists(path):
+        if not path_exists(self.spark, self.path("run_schedule")):
             return dt.datetime.now(dt.timezone(dt.timedelta(hours=7))).date()
         runs = self.schedule().where(F.col("property_id").isin(*property_ids) & (F.col("command") == "run"))
         last = runs.agg(F.max("as_of")).first()[0]

@@ -9,6 +9,7 @@ partition pruning when the export is laid out by ``shard_suffix``).
 from __future__ import annotations
 
 import datetime as dt
+import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,22 +20,24 @@ from eventmart.functions.dates import day_suffix
 from eventmart.schema import RAW_EVENTS
 
 
+# Name prefix of daily shard folders in an export kept as one folder per day.
+SHARD_PREFIX = "events_intraday_"
+
+
 def read_events(spark: SparkSession, path: str, stream_ids: Sequence[str] | None = None) -> DataFrame:
     """Read raw events with the declared nested schema, optionally only some streams.
 
     The stream filter is an ``IN`` list of literals so it reaches the scan as a
-    pushed filter instead of a join.
+    pushed filter instead of a join. A ``path`` to daily shard folders is read by
+    :func:`read_shard_folders`.
     """
-    df = spark.read.schema(RAW_EVENTS).parquet(path)
+    root, name = os.path.split(path)
+    df = read_shard_folders(spark, root) if name == f"{SHARD_PREFIX}*" else spark.read.schema(RAW_EVENTS).parquet(path)
     if stream_ids is not None:
         df = df.where(F.col("stream_id").isin(list(stream_ids)))
     return df
 
 
-# Name prefix of daily shard folders in an export kept as one folder per day.
-SHARD_PREFIX = "events_intraday_"
-
-
 def read_shard_folders(spark: SparkSession, root: str, prefix: str = SHARD_PREFIX) -> DataFrame:
     """Read every ``<prefix>YYYYMMDD`` shard folder under ``root`` as one table.
 

@@ -7,6 +7,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from eventmart.functions import bag_max
+from eventmart.plans import runs
 from eventmart.sources.shards import read_shard_folders, select_shards
 from eventmart.sources.validate import split_valid
 from rawrows import param, raw_frame
@@ -23,6 +24,21 @@ def test_read_shard_folders_takes_suffix_from_path(spark, tmp_path):
     assert sorted(r.shard_suffix for r in window.collect()) == ["20240302", "20240303"]
 
 
+def test_loads_from_shard_folders_equal_loads_from_one_table(spark, small, tmp_path):
+    for table in ("app_streams", "run_schedule"):
+        spark.read.parquet(f"{small}/{table}.parquet").write.parquet(f"{tmp_path}/{table}.parquet")
+    events = spark.read.parquet(f"{small}/app_events.parquet").cache()
+    for (day,) in events.select("shard_suffix").distinct().collect():
+        events.where(F.col("shard_suffix") == day).drop("shard_suffix").coalesce(1).write.parquet(f"{tmp_path}/events_intraday_{day}")
+    events.unpersist()
+    # A made-up broken file: opening a shard outside the window would fail.
+    (tmp_path / "events_intraday_20200101").mkdir()
+    (tmp_path / "events_intraday_20200101" / "part-0.parquet").write_text("not Parquet")
+    for job in (runs.flatten_keyed_incremental, runs.flatten_daily_load):
+        want, got = (sorted(r[0] for r in job(spark, root).select(F.to_json(F.struct("*"))).collect()) for root in (small, str(tmp_path)))
+        assert want and got == want
+
+
 def test_shard_windows(spark):
     raw = raw_frame(spark, [{"shard_suffix": s} for s in ("20240307", "20240308", "20240309", "20240310", "20240311")])
     d = dt.date(2024, 3, 10)
