@@ -40,20 +40,15 @@ def test_identity_components_brute_force(spark):
 
 
 def test_identity_components_long_chain_settles(spark):
-    # Made-up path of 16 installs, least id at the far end, so labels need many rounds to travel.
-    names = [f"i{n:02d}" for n in range(16, 0, -1)]
+    # Made-up path of 100 installs, least id at the far end. There is no limit on rounds, so labels always settle.
+    names = [f"i{n:03d}" for n in range(100, 0, -1)]
     inst = spark.createDataFrame([("p", i) for i in names], "property_id string, install string")
     e = spark.createDataFrame(
-        [("p", i, f"u:{n}") for n in range(15) for i in (names[n], names[n + 1])],
+        [("p", i, f"u:{n}") for n in range(99) for i in (names[n], names[n + 1])],
         "property_id string, install string, ident string",
     )
-    assert {r.label for r in components(inst, e).collect()} == {"i01"}
-    try:
-        components(inst, e, max_rounds=2)
-    except RuntimeError:
-        pass
-    else:
-        raise AssertionError("an unsettled graph must not return labels")
+    got = components(inst, e).collect()
+    assert sorted(r.install for r in got) == sorted(names) and {r.label for r in got} == {"i001"}
 
 
 def test_approx_daily_active_users_within_bounds(spark, small):
