@@ -1,9 +1,10 @@
 """Main text of web pages by the best-scoring stretch of the page.
 
 A page is read as a sequence of words and tags. Words score positive and tags
-negative, and words inside an element that usually holds menus, notices or adverts
-carry that element's negative weight. One linear scan finds the contiguous stretch
-with the highest sum; that is the article. The weights come from labelled pages
+negative; words inside an element that usually holds menus, notices or adverts are
+left out and score nothing, so that an advert inside an article does not end it. One
+linear scan finds the contiguous stretch with the highest sum; that is the article.
+The weights and the marks of such elements come from labelled pages
 (:mod:`eventmart.llm.labelled_pages`).
 """
 
@@ -34,18 +35,35 @@ INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark q s samp small span strike "
     "strong sub sup time tt u var wbr".split()
 )
+# Elements of text, which an article has many of.
+TEXT_BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd blockquote pre figure figcaption".split())
+# Class names that tell what else the page has, not what the element is.
+STATE = re.compile(r"(?:^|[-_])(?:has|with|no|not|without|is)[-_]")
+# Elements that hold nothing but menus and notices, however many words these have.
+FURNITURE = frozenset("head title header nav aside footer label".split())
+# Texts of fewer words between two tags are menu entries and the like.
+PROSE_WORDS = 6
 # Elements without content, which are never open.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
 TEXT_FIELDS = T.StructType([T.StructField("text", T.StringType()), T.StructField("n_chars", T.LongType())])
 
 
+@dataclass(frozen=True)
+class Element:
+    """An element of a page: the marks it is known by, and the place of the element around it."""
+
+    name: str
+    marks: tuple[str, ...]
+    parent: int
+
+
 @dataclass(frozen=True)
 class Piece:
-    """Text between two tags: the marks of the elements around it, and the tags and block ends before it."""
+    """Text between two tags: the innermost element around it, and the tags and block ends before it."""
 
     text: str
-    marks: tuple[str, ...]
+    element: int
     tags: int
     new_block: bool
 
@@ -53,19 +71,24 @@ class Piece:
 def marks_of(name: str, attributes: str) -> tuple[str, ...]:
     """What an element is known by: its name, and the words of its class, id and role."""
     named = " ".join(next(filter(None, m), "") for m in NAMED.findall(attributes)) if "=" in attributes else ""
-    return (name, *("." + w for w in re.findall(r"[a-z]+", named.lower())))
+    words = (w for given in named.lower().split() if not STATE.search(given) for w in re.findall(r"[a-z]+", given))
+    return (name, *("." + w for w in words))
+
 
+def pieces_of(page: str) -> tuple[list[Piece], list[Element]]:
+    """The page's text in order, without comments, scripts and styles, and its elements.
 
-def pieces_of(page: str) -> list[Piece]:
-    """The page's text in order, without comments, scripts and styles."""
+    The first element stands for the page itself; every other comes after the one around it.
+    """
     out: list[Piece] = []
-    stack: list[tuple[str, tuple[str, ...]]] = []
+    elements = [Element("", (), 0)]
+    stack = [0]
     at, tags, new_block = 0, 0, True
 
     def add(text: str) -> None:
         nonlocal tags, new_block
         if text and (not text.isspace() or not new_block):
-            out.append(Piece(html.unescape(text), stack[-1][1] if stack else (), tags, new_block))
+            out.append(Piece(html.unescape(text), stack[-1], tags, new_block))
             tags, new_block = 0, False
 
     for m in MARKUP.finditer(page):
@@ -79,34 +102,31 @@ def pieces_of(page: str) -> list[Piece]:
         if name == "br":
             add(" ")
         if m[2]:
-            for i in range(len(stack) - 1, -1, -1):
-                if stack[i][0] == name:
+            for i in range(len(stack) - 1, 0, -1):
+                if elements[stack[i]].name == name:
                     del stack[i:]
                     break
         elif name not in VOID and not m[4].endswith("/"):
-            around = stack[-1][1] if stack else ()
-            stack.append((name, (*around, *(x for x in marks_of(name, m[4]) if x not in around))))
+            elements.append(Element(name, marks_of(name, m[4]), stack[-1]))
+            stack.append(len(elements) - 1)
     add(page[at:])
-    return out
+    return out, elements
 
 
 @dataclass(frozen=True)
 class PageWeights:
-    """Score of a word, of a tag, and of a word for each mark around it that speaks against an article."""
+    """Score of a word and of a tag, and the marks of elements that are not part of an article."""
 
     word: float
     tag: float
-    marks: dict[str, float]
-
-    def of(self, piece: Piece) -> float:
-        return self.word + sum(self.marks.get(m, 0.0) for m in piece.marks)
+    marks: frozenset[str]
 
 
 def fit_weights(pages: Sequence[Sequence[tuple[str, bool]]]) -> PageWeights:
     """Learn weights from pages given as stretches of markup, each labelled as article or not.
 
-    A mark's weight is the log-ratio of how common it is around words of articles
-    and of the rest, where that is clearly negative.
+    Marks speak against an article where they are clearly rarer around its words than
+    around the rest.
     """
     inside, outside = Counter(), Counter()
     for page in pages:
@@ -119,14 +139,18 @@ def fit_weights(pages: Sequence[Sequence[tuple[str, bool]]]) -> PageWeights:
                 part = whole[at : at + size]
                 shown.append(part if own == label else re.sub(r"(^|>)[^<]+", r"\1", part))
                 at += size
-            for piece in pieces_of("".join(shown)):
+            pieces, elements = pieces_of("".join(shown))
+            around: list[frozenset[str]] = []
+            for e in elements:
+                around.append(frozenset(e.marks) | (around[e.parent] if around else frozenset()))
+            for piece in pieces:
                 n = len(piece.text.split())
                 counts["words"] += n
                 counts["tags"] += piece.tags
-                counts.update({m: n for m in piece.marks})
+                counts.update({m: n for m in around[piece.element]})
     a, b = inside["words"], outside["words"]
     ratio = {m: math.log((inside[m] + 0.5) / (a + 1)) - math.log((outside[m] + 0.5) / (b + 1)) for m in outside}
-    marks = {m: 2 * r for m, r in ratio.items() if r < -1 and m not in ("words", "tags")}
+    marks = frozenset(m for m, r in ratio.items() if r < -1 and m not in ("words", "tags"))
     rarer = math.log((inside["tags"] + 1) / (a + 1)) - math.log((outside["tags"] + 1) / (b + 1))
     return PageWeights(1.0, min(-0.1, rarer / 4), marks)
 
@@ -146,19 +170,73 @@ def best_stretch(scores: Sequence[float]) -> tuple[int, int]:
     return found
 
 
+def left_out(sizes: Sequence[int], pieces: Sequence[Piece], elements: Sequence[Element], marks: frozenset[str]) -> list[bool]:
+    """Whether each element is, or lies in, one that is not part of an article.
+
+    An element around most of the page's words is its frame, whatever its class names
+    say, unless the prose is outside it, as with an article that has many comments.
+    """
+    words = [0] * len(elements)
+    for piece, n in zip(pieces, sizes):
+        words[piece.element] += n
+    for i in range(len(elements) - 1, 0, -1):
+        words[elements[i].parent] += words[i]
+    marked = [not marks.isdisjoint(e.marks) for e in elements]
+    for frame in [i for i, e in enumerate(elements) if marked[i] and 2 * words[i] > words[0] and e.name not in FURNITURE]:
+        # Elements around most words lie in each other, so those further out are settled by now.
+        within, out = [False] * len(elements), [False] * len(elements)
+        for i, e in enumerate(elements):
+            within[i] = i == frame or within[e.parent]
+            out[i] = out[e.parent] or (marked[i] and 2 * words[i] <= words[0]) or (marked[i] and e.name in FURNITURE)
+        prose = [0, 0]
+        for piece, n in zip(pieces, sizes):
+            if n >= PROSE_WORDS and not out[piece.element]:
+                prose[within[piece.element]] += n
+        if 10 * prose[0] >= prose[1]:
+            break
+        marked[frame] = False
+    out = [False] * len(elements)
+    for i, e in enumerate(elements):
+        out[i] = marked[i] or out[e.parent]
+    return out
+
+
+def container(first: int, last: int, elements: Sequence[Element]) -> int:
+    """The innermost element around both given ones that is more than a block of text; 0 if only the page or its body is."""
+    while first != last:
+        if first > last:
+            first = elements[first].parent
+        else:
+            last = elements[last].parent
+    while elements[first].name in TEXT_BLOCKS or elements[first].name in INLINE:
+        first = elements[first].parent
+    return 0 if elements[first].name in ("html", "body") else first
+
+
 def main_text(page: str, weights: PageWeights = DEFAULT_WEIGHTS) -> str:
     """The article of ``page``: one line per block, white space inside a block as one space."""
-    pieces = pieces_of(page)
-    value = [weights.of(p) for p in pieces]
-    scores = [v * len(p.text.split()) + weights.tag * p.tags for v, p in zip(value, pieces)]
-    start, end = best_stretch(scores)
+    pieces, elements = pieces_of(page)
+    sizes = [len(p.text.split()) for p in pieces]
+    out = left_out(sizes, pieces, elements, weights.marks)
+    value = [0.0 if out[p.element] else weights.word for p in pieces]
+    start, end = best_stretch([v * n + weights.tag * p.tags for v, n, p in zip(value, sizes, pieces)])
     if start == end:
         return ""
-    # Blocks of a word or two at either end cost more in tags than they add; they belong to the article all the same.
+    # Blocks of a word or two at either end cost more in tags than they add; they belong to the article all the same,
+    # also beyond an advert if the same element holds them.
     while start and value[start - 1] > 0:
         start -= 1
     while end < len(pieces) and value[end] > 0:
         end += 1
+    around = container(pieces[start].element, pieces[end - 1].element, elements)
+    if around:
+        within = [False] * len(elements)
+        for i in range(around, len(elements)):
+            within[i] = i == around or within[elements[i].parent]
+        while start and within[pieces[start - 1].element]:
+            start -= 1
+        while end < len(pieces) and within[pieces[end].element]:
+            end += 1
     blocks: list[str] = []
     apart = True
     for piece, v in zip(pieces[start:end], value[start:end]):

@@ -140,6 +140,17 @@ def test_page_text():
     assert html_text.main_text("") == "" and html_text.main_text("<p") == "<p"
 
 
+def test_page_text_inside_marked_frames_and_around_adverts():
+    ad = "<div class='ad'>Buy two pairs of boots and pay one</div>"
+    long = "The river rose in the night and by morning the lower fields lay under water."
+    for frame in ("<body class='has-sidebar'>%s</body>", "<body><nav><a>Home</a></nav><div class='sidebar-right'>%s</div></body>", "<form>%s</form>"):
+        assert html_text.main_text(frame % f"<article><h1>A</h1><p>{long}</p></article>") == f"A\n{long}"
+    page = f"<article><h1>River rises</h1><p>It rained.</p>{ad}<p>{long}</p>{ad}<p>The end.</p></article>"
+    assert html_text.main_text(page) == f"River rises\nIt rained.\n{long}\nThe end."
+    comments = f"<div class='comments'>{f'<p>{long}</p>' * 5}</div>"
+    assert html_text.main_text(f"<body><div><h1>A</h1><p>{long}</p></div>{comments}</body>") == f"A\n{long}"
+
+
 def test_licenses():
     found = licenses.find_licenses("Some code. Licensed under the Apache\nLicense, version 2.0! More. Released under the MIT License.")
     assert [f["license"] for f in found] == ["Apache-2.0", "MIT"]
