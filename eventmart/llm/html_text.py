@@ -23,9 +23,10 @@ from pyspark.sql import types as T
 from eventmart.llm.batches import with_text_columns
 from eventmart.llm.labelled_pages import LABELLED_PAGES
 
-# Comments, elements whose content is never text, and tags.
+# Comments, elements whose content is never text, and tags. Of the elements, only a drawing can be closed by its own tag.
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|textarea|select|button|iframe)\b.*?(?:</\1\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<svg(?:\s[^>]*)?/>"
+    r"|<(script|style|noscript|template|svg|textarea|select|button|iframe)(?=[\s/>]).*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][a-z0-9-]*)([^>]*)>|<[!?][^>]*>",
     re.S | re.I,
 )

@@ -151,6 +151,12 @@ def test_page_text_inside_marked_frames_and_around_adverts():
     assert html_text.main_text(f"<body><div><h1>A</h1><p>{long}</p></div>{comments}</body>") == f"A\n{long}"
 
 
+def test_page_text_after_icons():
+    for icon in ("<svg-icon name=home></svg-icon>", "<button-link>Go</button-link>", "<svg/>", "<svg class='i' />", "<svg><path d='M0'/>x</svg>"):
+        page = f"<nav>{icon}<a>Home</a></nav><article><h1>A</h1><p>The river rose in the night.</p></article>"
+        assert html_text.main_text(page) == "A\nThe river rose in the night."
+
+
 def test_licenses():
     found = licenses.find_licenses("Some code. Licensed under the Apache\nLicense, version 2.0! More. Released under the MIT License.")
     assert [f["license"] for f in found] == ["Apache-2.0", "MIT"]
