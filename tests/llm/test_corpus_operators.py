@@ -163,6 +163,27 @@ def test_licenses():
     assert licenses.find_licenses("A driving license is needed under the bridge.") == []
 
 
+def test_related_licenses_get_their_own_names():
+    gnu = "This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    bsd = licenses._BSD + "THIS SOFTWARE IS PROVIDED BY THE AUTHOR 'AS IS'"
+    notices = {
+        gnu.format("program", "General Public License", "2"): "GPL-2.0",
+        gnu.format("library", "Lesser General Public License", "2.1"): "LGPL-2.1",
+        "Licensed under CC BY-ND 4.0.": "CC-BY-ND-4.0",
+        "This work is licensed under a Creative Commons Attribution-Share Alike 3.0 Unported License.": "CC-BY-SA-3.0",
+        "Released under the MIT Licence.": "MIT",
+        bsd: "BSD-2-Clause",
+        bsd.replace("THIS", licenses._BSD_NAMES + "THIS"): "BSD-3-Clause",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.": "MPL-2.0",
+        "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided "
+        "that the above copyright notice and this permission notice appear in all copies.": "ISC",
+        "Made available under the terms of the Eclipse Public License 2.0": "EPL-2.0",
+        "This is free and unencumbered software released into the public domain.": "Unlicense",
+    }
+    assert {text: [f["license"] for f in licenses.find_licenses(f"Some code. {text} More.")] for text in notices} == {t: [n] for t, n in notices.items()}
+    assert licenses.find_licenses("Released under the Old House License.") == []
+
+
 def test_languages_and_spans():
     en, de = "the river was high and the road was closed", "der Fluss war hoch und die Straße war gesperrt"
     model = language.train([en, de], ["en", "de"])
