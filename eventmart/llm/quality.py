@@ -2,8 +2,9 @@
 
 Counts within each text (words, signs, repeated lines and phrases) reject the worst
 texts. The others are judged by lines that recur across a host: a line found in more
-than ``MAX_TEXTS`` different texts of one source is boilerplate and does not count as
-content, and a document left with too little of its own is rejected.
+than a share of the different texts of one source is boilerplate and does not count as
+content, and a document left with too little of its own is rejected. As the limit is a
+share, small and large hosts are judged alike.
 """
 
 from __future__ import annotations
@@ -16,12 +17,15 @@ SPACES = r"[\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
-# A line in more texts of one source than this is boilerplate.
-MAX_TEXTS = 100
+# A line is boilerplate in more than this share of a source's different texts, and in more than so many of them.
+MAX_SHARE = 0.05
+MAX_TEXTS = 3
 # Share of a document's words that must lie outside boilerplate.
 MIN_OWN_SHARE = 0.2
 
 _PLACE_BITS = 20
+# Parts that the lines of a large source are dealt to when they meet its limit.
+_SALTS = 32
 
 
 def word_array(text: Column) -> Column:
@@ -86,9 +90,10 @@ def _with_copy(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text", F.coalesce("source", F.lit("")).alias("host"), F.xxhash64("text").alias("copy"))
 
 
-def common_words(docs: DataFrame, max_texts: int = MAX_TEXTS) -> DataFrame:
-    """``n_common`` per ``doc_id``, ``host`` and ``copy``: words in lines that more than ``max_texts`` different texts of its source have.
+def common_words(docs: DataFrame, max_texts: int = MAX_TEXTS, max_share: float = MAX_SHARE) -> DataFrame:
+    """``n_common`` per ``doc_id``, ``host`` and ``copy``: words in lines that many different texts of its source have.
 
+    Many are more than ``max_texts`` and more than the share ``max_share`` of all its texts.
     Lines are compared in lower case with single spaces. Copies of a text count once, so
     a document is not boilerplate for having been copied. Documents without such a
     line are left out; rows without a source form one host. ``copy`` is a hash of the
@@ -102,21 +107,35 @@ def common_words(docs: DataFrame, max_texts: int = MAX_TEXTS) -> DataFrame:
         .where("line <> ''")
         .select("doc_id", "host", "copy", "place", F.xxhash64("line").alias("line"), F.size(F.split("line", " ")).alias("words"))
     )
+    shared = lines.groupBy("host", "line", "copy").agg(F.lit(1).alias("one")).groupBy("host", "line").count().where(F.col("count") > max_texts)
+    # Only sources whose share is above the least count have a limit of their own.
+    limits = (
+        _with_copy(docs.where("text is not null"))
+        .groupBy("host", "copy")
+        .agg(F.lit(1).alias("one"))
+        .groupBy("host")
+        .agg((F.count("one") * max_share).alias("limit"))
+        .where(F.col("limit") > max_texts)
+        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+    )
     frequent = (
-        lines.groupBy("host", "line", "copy").agg(F.lit(1).alias("one")).groupBy("host", "line").count().where(F.col("count") > max_texts)
+        shared.withColumn("salt", F.pmod("line", F.lit(_SALTS)).cast("int"))
+        .join(limits, ["host", "salt"], "left")
+        .where(F.col("limit").isNull() | (F.col("count") > F.col("limit")))
+        .select("host", "line")
     )
     found = lines.join(frequent, ["host", "line"]).select("doc_id", "host", "copy", "place", "words").distinct()
     return found.groupBy("doc_id", "host", "copy").agg(F.sum("words").alias("n_common"))
 
 
-def judge(docs: DataFrame, max_texts: int = MAX_TEXTS, min_own_share: float = MIN_OWN_SHARE) -> DataFrame:
+def judge(docs: DataFrame, max_texts: int = MAX_TEXTS, min_own_share: float = MIN_OWN_SHARE, max_share: float = MAX_SHARE) -> DataFrame:
     """The counts of :func:`text_counts` with ``base_failed``, ``n_common`` and ``kept`` for every document."""
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     own = F.col("n_words") - F.col("n_common")
     return (
         text_counts(_with_copy(docs), "doc_id", "host", "copy")
         .withColumn("base_failed", failed)
-        .join(common_words(docs, max_texts), ["doc_id", "host", "copy"], "left")
+        .join(common_words(docs, max_texts, max_share), ["doc_id", "host", "copy"], "left")
         .drop("host", "copy")
         .withColumn("n_common", F.coalesce("n_common", F.lit(0)))
         .withColumn("kept", ~F.col("base_failed") & (own >= min_own_share * F.col("n_words")))

@@ -124,6 +124,18 @@ def test_lines_common_to_a_host_do_not_count(spark):
     assert {r.doc_id: r.n_common for r in common.collect()} == {i: 80 for i in range(5)}
 
 
+def test_common_lines_are_a_share_of_the_host(spark):
+    own = [" ".join(f"own{i}x{k}" for k in range(60)) for i in range(1000)]
+    texts = [(i, f"menu home about\n{own[i]}", None, "small", None) for i in range(20)]
+    # On a large host, a line in 12 % of the texts is common and one in 2 % is not, as on a host of a tenth of its size.
+    for host, size in (("middle", 200), ("large", 2000)):
+        for i in range(size):
+            line = "log in to reply" if i % 25 < 3 else "it was raining again" if i % 50 == 3 else f"line {i}"
+            texts.append((10_000 * size + i, f"{line}\n{own[i % 1000]} {i}", None, host, None))
+    found = quality.common_words(spark.createDataFrame(texts, SCHEMA)).groupBy("host", "n_common").count().collect()
+    assert {(r.host, r.n_common, r["count"]) for r in found} == {("small", 3, 20), ("middle", 4, 24), ("large", 4, 240)}
+
+
 def test_rows_that_are_there_twice_count_their_common_lines_once(spark):
     own = " ".join(f"own{k}" for k in range(60))
     texts = [(i, f"menu home about contact\n{own} {i}", None, "h", None) for i in range(5)]
