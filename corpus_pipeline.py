@@ -16,11 +16,15 @@ from eventmart.session import new_workspace, shared_dir
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents without any language: no text, or no letter in it. ``lang`` becomes the language found."""
-    model = language.fit_languages(docs)
-    found = language.identify_languages(docs, model)
-    kept = found.where(F.col("lang_pred") != language.UNDETERMINED)
-    return kept.withColumn("lang", F.col("lang_pred")).select(*docs.columns)
+    """Drop documents without any language: no text, or no letter in it. ``lang`` becomes the language found.
+
+    If no document has a label to learn from, ``lang`` stays as it is.
+    """
+    written = docs.where(F.col("text").rlike(r"\p{L}"))
+    model = language.fit_languages(written)
+    if not model.languages:
+        return written
+    return language.identify_languages(written, model).withColumn("lang", F.col("lang_pred")).select(*docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
