@@ -27,17 +27,33 @@ def identify_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
     return language.identify_languages(written, model).withColumn("lang", F.col("lang_pred")).select(*docs.columns)
 
 
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """Add ``row_key``, a number of each row of a stored table that sorts by doc_id, with NULL last.
+
+    Its last 18 digits are the row's place: a hash of the file, and the row in it. They
+    stay the same however often and in whatever parts the table is read.
+    """
+    number = "decimal(38,0)"
+    first = F.coalesce(F.col("doc_id").cast("decimal(19,0)"), F.lit("9" * 19).cast("decimal(19,0)"))
+    place = F.pmod(F.xxhash64("_metadata.file_path"), F.lit(10**9)) * 10**9 + F.col("_metadata.row_index")
+    return docs.withColumn("row_key", (first * F.lit(10**18).cast("decimal(19,0)") + place.cast("decimal(18,0)")).cast(number))
+
+
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document with the least doc_id of each text."""
-    dropped = exact_dedup.exact_duplicates(docs).where(~F.col("kept")).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of each text, that with the least doc_id."""
+    keyed = with_row_key(docs)
+    copies = exact_dedup.exact_duplicates(keyed.select(F.col("row_key").alias("doc_id"), "text"))
+    dropped = copies.where(~F.col("kept")).select(F.col("doc_id").alias("row_key"))
+    return keyed.join(dropped, "row_key", "left_anti").select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document with the least doc_id of each group of near copies."""
+    """Keep one row of each group of near copies, that with the least doc_id."""
     shared_dir(spark)
-    dropped = simhash.near_duplicate_groups(docs).where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    keyed = with_row_key(docs)
+    groups = simhash.near_duplicate_groups(keyed.select(F.col("row_key").alias("doc_id"), "text"))
+    dropped = groups.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias("row_key"))
+    return keyed.join(dropped, "row_key", "left_anti").select(*docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

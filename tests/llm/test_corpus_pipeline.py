@@ -15,3 +15,16 @@ def test_documents_without_any_label_stay(spark, tmp_path):
     docs = stored(spark, tmp_path, [(1, "the river rose", None), (2, "漢字", None), (3, "12 ...", None), (4, "", None), (5, None, None)])
     left = corpus_pipeline.identify_language(spark, docs, "").collect()
     assert {(r.doc_id, r.lang) for r in left} == {(1, None), (2, None)}
+
+
+def test_copies_go_by_row_and_not_by_id(spark, tmp_path):
+    one, two, three = (" ".join(f"{w}{k}" for k in range(40)) for w in ("river", "stone", "cloud"))
+    top = 2**63 - 1
+    # A copy shares its id with a text of its own; a row is there twice; rows without an id are copies of each other.
+    rows = [(1, one), (2, one), (2, two), (2, two), (None, three), (None, three), (None, one), (top, ""), (None, ""), (-top, "x"), (5, "x")]
+    docs = stored(spark, tmp_path, [(i, text, "en") for i, text in rows])
+    for stage in (corpus_pipeline.drop_exact_copies, corpus_pipeline.drop_near_copies):
+        left = stage(spark, docs, "").collect()
+        assert sorted((r.text, r.doc_id) for r in left if r.text not in ("", "x")) == [(three, None), (one, 1), (two, 2)]
+    exact = corpus_pipeline.drop_exact_copies(spark, docs, "").collect()
+    assert {(r.text, r.doc_id) for r in exact if r.text in ("", "x")} == {("", top), ("x", -top)}
