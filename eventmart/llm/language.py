@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from itertools import islice
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -41,6 +41,8 @@ SWITCH_PENALTY = 12.0
 # Largest gap between two languages that one word can open, so that no single word forces a change.
 WORD_CLIP = 8.0
 CACHED_WORDS = 400_000
+# Scores, one per word and language, that the table of known words and a batch of texts hold at most.
+HELD_SCORES = 8_000_000
 
 LANGUAGE_FIELDS = T.StructType([T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
 
@@ -123,16 +125,13 @@ def train(texts: list[str], langs: list[str]) -> LanguageModel:
 def fit_languages(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
     """Train on at most ``per_language`` labelled texts of each language, the first by a hash of the id.
 
-    Only this sample reaches the driver. Rows without text or label are left out.
+    Every language with a label is learnt. Only this sample reaches the driver. Rows
+    without text or label are left out.
     """
     known = docs.where(F.col("text").isNotNull() & F.col("lang").isNotNull()).select("doc_id", "lang")
-    languages = [r[0] for r in known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(200).collect()]
-    chosen = None
-    for lang in languages:
-        some = known.where(F.col("lang") == lang).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_language)
-        chosen = some if chosen is None else chosen.unionByName(some)
-    if chosen is None:
-        return train([], [])
+    # Each task ranks its own rows first and passes on at most ``per_language`` of each language.
+    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
+    chosen = known.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= per_language).drop("rank")
     texts = docs.select("doc_id", "text").where(F.col("text").isNotNull()).join(F.broadcast(chosen), "doc_id")
     rows = texts.select("text", "lang").collect()
     return train([r.text for r in rows], [r.lang for r in rows])
@@ -151,7 +150,7 @@ class _WordRows(dict):
         return row
 
     def rows(self, texts: list[str]) -> list[np.ndarray]:
-        if len(self) > CACHED_WORDS:
+        if len(self) > min(CACHED_WORDS, HELD_SCORES // max(1, len(self.model.languages))):
             self.clear()
             self.scores, self.letters = self.scores[:0], self.letters[:0]
         index = [np.fromiter(map(self.__getitem__, text.split()), dtype=np.int64) for text in texts]
@@ -170,7 +169,7 @@ def label_words(scores: list[np.ndarray]) -> list[np.ndarray]:
     order = sorted(range(len(scores)), key=lambda i: -len(scores[i]))
     lengths = np.array([len(scores[i]) for i in order])
     if not len(lengths) or not lengths[0]:
-        return [np.zeros(0, dtype=np.int8) for _ in scores]
+        return [np.zeros(0, dtype=np.int32) for _ in scores]
     # Words by position: first words of all texts, then second words, ...; longer texts come first.
     alive = np.searchsorted(-lengths, -np.arange(1, lengths[0] + 1), side="right")
     offsets = np.cumsum(alive) - alive
@@ -178,7 +177,7 @@ def label_words(scores: list[np.ndarray]) -> list[np.ndarray]:
     place = np.concatenate([offsets[:n] + k for k, n in enumerate(lengths)])
     steps = np.empty_like(flat)
     steps[place] = flat
-    came = np.empty(len(flat), dtype=np.int8)  # best language one word earlier
+    came = np.empty(len(flat), dtype=np.int32)  # best language one word earlier
     moved = np.empty(flat.shape, dtype=bool)
     total = np.zeros((len(lengths), flat.shape[1]))
     for at, n in zip(offsets, alive):
@@ -189,7 +188,7 @@ def label_words(scores: list[np.ndarray]) -> list[np.ndarray]:
         moved[at : at + n] = change > now
         total[:n] = np.maximum(now, change) + steps[at : at + n]
     state = total.argmax(axis=1)
-    chosen = np.empty(len(flat), dtype=np.int8)
+    chosen = np.empty(len(flat), dtype=np.int32)
     for at, n in zip(offsets[::-1], alive[::-1]):
         chosen[at : at + n] = state[:n]
         state[:n] = np.where(moved[np.arange(at, at + n), state[:n]], came[at : at + n], state[:n])
@@ -203,8 +202,13 @@ def label_words(scores: list[np.ndarray]) -> list[np.ndarray]:
 def identify(texts: list[str], model: LanguageModel, rows: _WordRows | None = None) -> tuple[list[str], np.ndarray]:
     """The language that most letters of each text belong to, and their share of all its letters."""
     rows = _WordRows(model) if rows is None else rows
+    k = len(model.languages)
+    # With many languages, texts go in smaller batches; a word has two characters or more with the space after it.
+    if len(texts) > 1 and k * sum(map(len, texts)) > 2 * HELD_SCORES:
+        halves = [identify(part, model, rows) for part in (texts[: len(texts) // 2], texts[len(texts) // 2 :])]
+        return halves[0][0] + halves[1][0], np.concatenate([halves[0][1], halves[1][1]])
     index = rows.rows(texts)
-    k, table, letters = len(model.languages), rows.scores, rows.letters
+    table, letters = rows.scores, rows.letters
     names, shares = [], np.zeros(len(texts))
     for i, (words, labels) in enumerate(zip(index, label_words([table[w] for w in index]) if k else [None] * len(index))):
         held = letters[words] if len(words) else np.zeros(0)

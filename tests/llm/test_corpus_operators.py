@@ -203,6 +203,17 @@ def test_languages_and_spans():
     assert [lang for *_, lang in language.language_spans(f"{en} {en} {de} {de}", model)] == ["en", "de"]
 
 
+def test_many_languages(spark, monkeypatch):
+    names = [f"l{i:03}" for i in range(230)]
+    texts = [" ".join(chr(0x4E00 + 40 * i + k) * 3 for k in range(20)) for i in range(230)]
+    table = spark.createDataFrame([(i, t, n, "s", None) for i, (t, n) in enumerate(zip(texts, names))], SCHEMA)
+    model = language.fit_languages(table)
+    assert model.languages == names
+    assert language.identify(texts, model)[0] == names
+    monkeypatch.setattr(language, "HELD_SCORES", 50_000)
+    assert language.identify(texts, model)[0] == names
+
+
 def test_toxicity_reaches_unseen_spellings():
     rng = random.Random(2)
     plain = ["".join(rng.choice(["ra", "to", "mi", "len", "sor"]) for _ in range(3)) for _ in range(300)]
