@@ -11,8 +11,21 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventmart.llm import byte_bpe, exact_dedup, html_text, language, licenses, packing, quality, repeats, simhash, toxicity
-from eventmart.session import shared_dir
+from eventmart.llm import (
+    byte_bpe,
+    exact_dedup,
+    html_text,
+    language,
+    licenses,
+    packing,
+    quality,
+    repeats,
+    simhash,
+    token_counts,
+    toxicity,
+    vector_codes,
+)
+from eventmart.session import new_workspace, shared_dir
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -93,3 +106,25 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Text counts of every document and whether it is kept."""
     return quality.judge(_table(spark, root, "documents"))
+
+
+def compressed_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding as four codebook numbers, with its error and the summed error of its label."""
+    vectors = _table(spark, root, "embeddings")
+    codebooks = vector_codes.fit_codebooks(vectors)
+    path = new_workspace(spark, "vector-codes")
+    vector_codes.encode_vectors(vectors, codebooks, keep=["vec_id", "label"]).write.parquet(path)
+    coded = vector_codes.with_group_total(spark.read.parquet(path), "label", "error", "label_error")
+    return coded.select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(codebooks.sha256()).alias("codebooks_sha256"),
+    )
+
+
+def document_token_counts(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """Bytes and tokens of every document, and whether it is longer than a training sequence."""
+    path = _tokenizer_file(tokenizers, "piece_bpe_32k.model")
+    return token_counts.count_tokens(_table(spark, root, "documents"), path, keep=["doc_id"])
