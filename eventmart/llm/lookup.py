@@ -1,0 +1,29 @@
+"""Joining a large table with a table of unique keys, some of which most rows may share."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from eventmart.sources.catalog import guarded_broadcast
+
+# Copies of each key when there are too many keys to broadcast: the rows of one key spread over that many tasks.
+SPREAD = 64
+BROADCAST_ROWS = 500_000
+
+
+def look_up(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """Add the other columns of ``table`` to ``rows`` by ``key``; NULL counts as a key.
+
+    ``table`` has each key once and is read twice. It is broadcast if it has at most
+    ``BROADCAST_ROWS`` rows. Otherwise its rows are copied ``SPREAD`` times, and the rows of a
+    common key are joined in as many tasks.
+    """
+    named = table.withColumnRenamed(key, "_key")
+    small = guarded_broadcast(named, BROADCAST_ROWS)
+    same = F.col(key).eqNullSafe(F.col("_key"))
+    if small is not named:
+        return rows.join(small, same, how).drop("_key")
+    copies = named.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    spread = rows.withColumn("_at", F.pmod(F.xxhash64(*rows.columns), F.lit(SPREAD)))
+    return spread.join(copies, same & (F.col("_at") == F.col("_copy")), how).drop("_key", "_at", "_copy")

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventmart.sources.catalog import guarded_broadcast
+from eventmart.llm.lookup import look_up
 
 PARTS = 4
 ENTRIES = 256
@@ -28,8 +28,6 @@ SCALE = 1024
 LARGEST = 2**26
 # Vectors handled at once, so that their distances stay in the processor's cache.
 BLOCK = 1024
-# Copies of each group's total when there are too many groups to broadcast: a group's rows spread over that many keys.
-SPREAD = 64
 
 
 class Codebooks(NamedTuple):
@@ -152,15 +150,5 @@ def encode_vectors(vectors: DataFrame, codebooks: Codebooks, keep=("vec_id",), v
 
 
 def with_group_total(rows: DataFrame, group: str, value: str, total: str) -> DataFrame:
-    """Add ``total``, the sum of ``value`` over all rows of the same ``group``; NULLs are one group.
-
-    ``rows`` is read twice. Totals are broadcast if they are few. Otherwise each is copied
-    ``SPREAD`` times, so that the rows of a large group are joined in as many tasks.
-    """
-    totals = rows.groupBy(F.col(group).alias("_group")).agg(F.sum(value).alias(total))
-    small = guarded_broadcast(totals)
-    if small is not totals:
-        return rows.join(small, F.col(group).eqNullSafe(F.col("_group"))).drop("_group")
-    copies = totals.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
-    spread = rows.withColumn("_at", F.pmod(F.xxhash64(*rows.columns), F.lit(SPREAD)))
-    return spread.join(copies, F.col(group).eqNullSafe(F.col("_group")) & (F.col("_at") == F.col("_copy"))).drop("_group", "_at", "_copy")
+    """Add ``total``, the sum of ``value`` over all rows of the same ``group``; NULLs are one group. ``rows`` is read twice."""
+    return look_up(rows, rows.groupBy(group).agg(F.sum(value).alias(total)), group)
