@@ -34,6 +34,7 @@ LIMIT = 4096
 # Remembered per worker: counts of chunks up to this length, and states. Both start afresh when full.
 CACHED_CHUNKS, CACHED_CHUNK_CHARS = 500_000, 64
 CACHED_STATES = 300_000
+CHECKED_CHARS = 50_000  # of one chunk, between checks of the number of states
 
 Start = tuple[str, str, int]  # text since a place, the piece that ends at that place, tokens since then
 
@@ -150,12 +151,14 @@ class Transducer:
         """Tokens of one chunk."""
         known = self.chunks.get(chunk)
         if known is None:
-            if len(self.states) > CACHED_STATES:
-                self.forget_states()
             known, state = 0, self.first
-            for character in chunk:
-                change, state = state[character]
-                known += change
+            for at in range(0, len(chunk), CHECKED_CHARS):
+                if len(self.states) > CACHED_STATES:
+                    self.forget_states()
+                    state = State(self, state.starts, state.last)
+                for character in chunk[at : at + CHECKED_CHARS]:
+                    change, state = state[character]
+                    known += change
             if len(chunk) <= CACHED_CHUNK_CHARS:
                 if len(self.chunks) >= CACHED_CHUNKS:
                     self.chunks.clear()

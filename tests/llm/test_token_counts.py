@@ -27,6 +27,7 @@ def random_texts(model, many):
 def test_counts_equal_the_library(path, monkeypatch):
     monkeypatch.setattr(token_counts, "CACHED_STATES", 2_000)
     monkeypatch.setattr(token_counts, "CACHED_CHUNKS", 500)
+    monkeypatch.setattr(token_counts, "CHECKED_CHARS", 700)
     compile_vocabulary.cache_clear()
     model = SentencePieceProcessor(model_file=path)
     texts = list(random_texts(model, 8_000))
