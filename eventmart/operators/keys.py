@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 KEY_BROADCAST_MAX_ROWS = 2_000_000
 
 
-def _fits(keys: DataFrame, max_rows: int) -> bool:
+def fits(keys: DataFrame, max_rows: int = KEY_BROADCAST_MAX_ROWS) -> bool:
+    """Whether ``keys`` are few enough to be broadcast."""
     return keys.limit(max_rows + 1).count() <= max_rows
 
 
@@ -33,7 +34,7 @@ def only_new(batch: DataFrame, stored: DataFrame | None, key: str, max_rows: int
         return batch
     stored_keys = stored.select(key).where(F.col(key).isNotNull())
     batch_keys = batch.select(key).distinct()
-    if not _fits(batch_keys, max_rows):
+    if not fits(batch_keys, max_rows):
         return batch.join(stored_keys, key, "left_anti")
     hits = stored_keys.join(F.broadcast(batch_keys), key, "left_semi").distinct()
     return batch.join(F.broadcast(hits), key, "left_anti")
@@ -56,7 +57,7 @@ def only_new_null_safe(
     stored_keys = stored.select(*keys).alias("s")
     batch_keys = batch.select(*keys).distinct().alias("b")
     b = batch.alias("b")
-    if not _fits(batch_keys, max_rows):
+    if not fits(batch_keys, max_rows):
         return b.join(stored_keys, _null_safe_on("b", "s", keys), "left_anti")
     hits = stored_keys.join(F.broadcast(batch_keys), _null_safe_on("s", "b", keys), "left_semi").distinct().alias("s")
     return b.join(F.broadcast(hits), _null_safe_on("b", "s", keys), "left_anti")

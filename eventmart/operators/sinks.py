@@ -1,19 +1,17 @@
-"""Writing day-partitioned tables: replace, append and merge by key, each as one step.
-
-A table is a folder of Parquet data partitioned by a date column, with rows
-clustered inside each partition by sorting on the profile's cluster columns. Every
-write puts its data in a folder of its own (``write=<id>``) and then commits by
-renaming one small file into ``_versions``: the list of all partition folders that
-make up the table from then on. Readers take the latest list, so they see the table
-before a write or after it, never a part of one, and a write that stops early
-leaves nothing behind that counts. Data is never deleted here, so running readers
-keep what they opened. A table has one writer at a time.
+"""Writing day-partitioned tables: replace, append and merge by key, each counting as a whole or not at all.
+
+A table is a folder with one ordinary Parquet folder per load, partitioned by a date
+column, with rows clustered inside each partition. Spark puts a ``_SUCCESS`` file
+there when a load is complete; loads without one are never read, so a write that stops
+early changes nothing. Load folders are numbered and named for what they do: readers begin with
+the newest complete ``replace`` and add the loads after it. Rows of a ``merge`` take the place
+of earlier rows with the same key when the table is read. :func:`replaced_loads` lists what no
+reader needs any more. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import os
-import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -21,7 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventmart.session import shared_dir
+from eventmart.operators.dedup import one_per_key
+from eventmart.operators.keys import fits
 
 
 class LoadInterrupted(RuntimeError):
@@ -63,116 +62,108 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def _latest_version(spark: SparkSession, path: str) -> int | None:
-    fs, versions = filesystem(spark, os.path.join(path, "_versions"))
-    if not fs.exists(versions):
-        return None
-    names = [status.getPath().getName() for status in fs.listStatus(versions)]
-    return max((int(name) for name in names if name.isdigit()), default=None)
+def _loads(spark: SparkSession, path: str) -> list[str]:
+    """Names of all load folders of a table, complete or not, oldest first."""
+    fs, p = filesystem(spark, path)
+    names = [status.getPath().getName() for status in fs.listStatus(p)] if fs.exists(p) else []
+    return sorted(name for name in names if name.startswith("load="))
 
 
-def _live_folders(spark: SparkSession, path: str) -> list[str]:
-    """Partition folders that make up the table now, relative to ``path``."""
-    version = _latest_version(spark, path)
-    if version is None:
-        raise FileNotFoundError(f"no table at {path}")
-    fs, p = filesystem(spark, os.path.join(path, "_versions", str(version)))
-    stream = fs.open(p)
-    try:
-        return spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8").splitlines()
-    finally:
-        stream.close()
-
-
-def _commit(spark: SparkSession, path: str, folders: list[str]) -> None:
-    """Make ``folders`` the whole content of the table."""
-    version = (_latest_version(spark, path) or 0) + 1
-    fs, draft = filesystem(spark, os.path.join(path, "_versions", f"draft-{uuid.uuid4().hex}"))
-    _, final = filesystem(spark, os.path.join(path, "_versions", str(version)))
-    stream = fs.create(draft)
-    stream.write("\n".join(folders).encode())
-    stream.close()
-    if fs.exists(final) or not fs.rename(draft, final):
-        raise OSError(f"another write committed version {version} of {path}")
-
-
-def _write_data(df: DataFrame, path: str, layout: Layout) -> list[str]:
-    """Write ``df`` to a new folder of the table, without committing it; returns its partition folders."""
-    spark = df.sparkSession
-    name = f"write=w{uuid.uuid4().hex}"
-    laid_out(df, layout).write.partitionBy(layout.partition_by).parquet(os.path.join(path, name))
-    fs, p = filesystem(spark, os.path.join(path, name))
-    partitions = sorted(status.getPath().getName() for status in fs.listStatus(p) if status.isDirectory())
-    return [f"{name}/{partition}" for partition in partitions]
+def live_loads(spark: SparkSession, path: str) -> list[str]:
+    """The loads that make up the table now: the newest complete replacement and what was loaded after it."""
+    complete = [name for name in _loads(spark, path) if path_exists(spark, os.path.join(path, name, "_SUCCESS"))]
+    newest = max((i for i, name in enumerate(complete) if name.endswith("-replace")), default=0)
+    return complete[newest:]
+
+
+def replaced_loads(spark: SparkSession, path: str) -> list[str]:
+    """Folders that no reader needs any more: replaced loads, and writes that stopped early.
+
+    They may be deleted once running jobs that opened them have ended, and have to be
+    where data must not just be hidden but gone.
+    """
+    live = set(live_loads(spark, path))
+    return [os.path.join(path, name) for name in _loads(spark, path) if name not in live]
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    return _latest_version(spark, path) is not None
+    return bool(live_loads(spark, path))
+
 
+def _write_load(df: DataFrame, path: str, kind: str, layout: Layout, finish: bool = True) -> str:
+    """Write ``df`` as a load of its own; without ``finish`` it lacks the mark that makes it count."""
+    before = _loads(df.sparkSession, path)
+    number = int(before[-1].removeprefix("load=").split("-")[0]) + 1 if before else 1
+    name = f"load={number:08d}-{kind}"
+    writer = laid_out(df, layout).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", str(finish).lower())
+    writer.partitionBy(layout.partition_by).parquet(os.path.join(path, name))
+    return name
 
-def read_folders(spark: SparkSession, path: str, folders: Sequence[str], schema: T.StructType) -> DataFrame:
-    """Read just the given partition folders of the table at ``path`` (for example one append's)."""
-    if not folders:
-        return spark.createDataFrame([], schema)
-    paths = [os.path.join(path, folder) for folder in folders]
-    return spark.read.schema(schema).option("basePath", path).parquet(*paths).select(*schema.fieldNames())
 
+def _read_loads(spark: SparkSession, path: str, loads: Sequence[str], schema: T.StructType) -> DataFrame:
+    """Rows of some loads, with the name of each row's load in ``_load``."""
+    paths = [os.path.join(path, name) for name in loads]
+    rows = spark.read.schema(schema).option("basePath", path).parquet(*paths)
+    name = F.regexp_extract("_metadata.file_path", "/load=([^/]+)/", 1)
+    return rows.select(*schema.fieldNames(), name.alias("_load"))
 
-def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a stored table with its declared schema (an existing empty table reads as empty)."""
-    return read_folders(spark, path, _live_folders(spark, path), schema)
+
+def read_load(spark: SparkSession, path: str, load: str, schema: T.StructType) -> DataFrame:
+    """Just the rows that one load wrote."""
+    return _read_loads(spark, path, [load], schema).drop("_load")
+
+
+def read_table(spark: SparkSession, path: str, schema: T.StructType, key: str | None = None) -> DataFrame:
+    """Read a stored table with its declared schema (an existing empty table reads as empty).
+
+    A table with merged loads needs their ``key``: each merged key is read from its newest merge.
+    Merged keys are broadcast past the other rows while they are few.
+    """
+    loads = live_loads(spark, path)
+    if not loads:
+        raise FileNotFoundError(f"no table at {path}")
+    merges = [name for name in loads if name.endswith("-merge")]
+    if not merges:
+        return _read_loads(spark, path, loads, schema).drop("_load")
+    if key is None:
+        raise ValueError(f"rows of {path} were merged by a key; name it to read them")
+    merged = one_per_key(_read_loads(spark, path, merges, schema), [key], [F.col("_load").desc()]).drop("_load")
+    keys = merged.select(key)
+    rest = _read_loads(spark, path, [name for name in loads if name not in merges], schema).drop("_load")
+    return rest.join(F.broadcast(keys) if fits(keys) else keys, key, "left_anti").select(*schema.fieldNames()).unionByName(merged)
 
 
 def replace_table(df: DataFrame, path: str, layout: Layout) -> None:
-    """Replace the whole table at ``path`` with ``df``."""
-    _commit(df.sparkSession, path, _write_data(df, path, layout))
+    """Replace the whole table at ``path`` with ``df``, which may have been read from it."""
+    _write_load(df, path, "replace", layout)
 
 
 @dataclass(frozen=True)
 class Appended:
     rows: int
-    folders: list[str]
+    load: str
 
 
 def append(df: DataFrame, path: str, layout: Layout, interrupt: bool = False) -> Appended:
     """Append ``df`` to the table at ``path``; returns what was appended.
 
-    ``interrupt`` raises :class:`LoadInterrupted` between writing and committing,
-    which is how a crash is rehearsed.
+    ``interrupt`` raises :class:`LoadInterrupted` when all rows are written but the load is
+    not yet marked as complete, which is how a crash is rehearsed.
     """
-    spark = df.sparkSession
-    folders = _write_data(df, path, layout)
-    rows = read_folders(spark, path, folders, df.schema).count()
+    load = _write_load(df, path, "append", layout, finish=not interrupt)
+    rows = read_load(df.sparkSession, path, load, df.schema).count()
     if interrupt:
-        raise LoadInterrupted(f"stopped before committing {rows} rows to {path}")
-    stored = _live_folders(spark, path) if table_exists(spark, path) else []
-    _commit(spark, path, stored + folders)
-    return Appended(rows, folders)
+        raise LoadInterrupted(f"stopped before {rows} rows of {path} counted")
+    return Appended(rows, load)
 
 
-def merge_by_key(batch: DataFrame, path: str, key: str, layout: Layout, schema: T.StructType) -> int:
+def merge_by_key(batch: DataFrame, path: str, key: str, layout: Layout, schema: T.StructType) -> Appended:
     """Upsert ``batch`` (one row per non-NULL key) into the table at ``path``.
 
-    Batch rows replace stored rows with the same key, wherever those were stored,
-    and the rest are inserted. Only the partitions the batch touches (its own
-    dates and the dates its keys leave) are written anew, and one commit puts them
-    in place of the old ones. Repeating the merge changes nothing. Returns the
-    number of touched partitions.
+    Batch rows replace stored rows with the same key, wherever those are stored, and the
+    rest are inserted. Only the batch is written; the stored table is neither read nor
+    rewritten. Repeating the merge changes nothing.
     """
-    spark = batch.sparkSession
-    shared_dir(spark)
-    part = layout.partition_by
-    batch = batch.where(F.col(key).isNotNull()).select(*schema.fieldNames()).checkpoint()
-    if not table_exists(spark, path):
-        replace_table(batch, path, layout)
-        return batch.select(part).distinct().count()
-    folders = _live_folders(spark, path)
-    stored = read_folders(spark, path, folders, schema)
-    moved_from = stored.select(key, part).join(batch.select(key), key, "left_semi").select(part)
-    touched = [r[0] for r in batch.select(part).union(moved_from).distinct().collect()]
-    names = {f"{part}={'__HIVE_DEFAULT_PARTITION__' if day is None else day}" for day in touched}
-    rewritten = [folder for folder in folders if os.path.basename(folder) in names]
-    kept = read_folders(spark, path, rewritten, schema).join(batch.select(key), key, "left_anti").select(*schema.fieldNames())
-    new = _write_data(kept.unionByName(batch), path, layout)
-    _commit(spark, path, [folder for folder in folders if folder not in set(rewritten)] + new)
-    return len(touched)
+    rows = batch.where(F.col(key).isNotNull()).select(*schema.fieldNames())
+    load = _write_load(rows, path, "merge", layout)
+    return Appended(read_load(batch.sparkSession, path, load, schema).count(), load)

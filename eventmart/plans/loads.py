@@ -24,7 +24,7 @@ from eventmart.functions.dates import is_bad_day
 from eventmart.operators.dedup import one_per_key
 from eventmart.operators.keys import only_new, only_new_null_safe
 from eventmart.operators.project import project
-from eventmart.operators.sinks import Layout, append, read_folders, read_table, replace_table, table_exists
+from eventmart.operators.sinks import Layout, append, read_load, read_table, replace_table, table_exists
 from eventmart.plans.flatten import base_schema, event_fields, flatten_schema
 from eventmart.plans.profiles import DAILY, KEYED, PROFILES, Profile
 from eventmart.sources.shards import select_shards
@@ -40,7 +40,7 @@ class LoadResult:
     mode: str
     rows_added: int
     failed: bool = False
-    folders: tuple[str, ...] = ()
+    load: str | None = None
 
 
 @dataclass
@@ -75,16 +75,17 @@ class PropertyTables:
         return table_exists(self.spark, self.base_path)
 
     def flatten(self) -> DataFrame:
-        return read_table(self.spark, self.flatten_path, flatten_schema(self.spark, self.profile))
+        return read_table(self.spark, self.flatten_path, flatten_schema(self.spark, self.profile), self.profile.key)
 
     def base(self) -> DataFrame:
-        return read_table(self.spark, self.base_path, base_schema(self.spark, self.profile))
+        return read_table(self.spark, self.base_path, base_schema(self.spark, self.profile), self.profile.key)
 
     def added_rows(self, result: LoadResult) -> DataFrame:
-        """The rows one append wrote (empty for a replace that added nothing new)."""
-        if result.table == "flatten":
-            return read_folders(self.spark, self.flatten_path, list(result.folders), flatten_schema(self.spark, self.profile))
-        return read_folders(self.spark, self.base_path, list(result.folders), base_schema(self.spark, self.profile))
+        """The rows one append wrote (none for a load that failed or replaced the table)."""
+        flat = result.table == "flatten"
+        path, schema = (self.flatten_path, flatten_schema) if flat else (self.base_path, base_schema)
+        schema = schema(self.spark, self.profile)
+        return read_load(self.spark, path, result.load, schema) if result.load else self.spark.createDataFrame([], schema)
 
     def row_counts(self) -> tuple[int, int]:
         f = self.flatten().count() if self.has_flatten() else 0
@@ -123,7 +124,7 @@ def flatten_keyed(
         return LoadResult("flatten", "replace", tables.flatten().count())
     batch = keyed_batch(raw, as_of, first=False, stored=tables.flatten())
     added = append(batch, tables.flatten_path, tables.flatten_layout, interrupt)
-    return LoadResult("flatten", "insert", added.rows, folders=tuple(added.folders))
+    return LoadResult("flatten", "insert", added.rows, load=added.load)
 
 
 def keyed_base_batch(flat: DataFrame, as_of: dt.date, stored: DataFrame | None) -> DataFrame:
@@ -139,7 +140,7 @@ def base_keyed(tables: PropertyTables, as_of: dt.date, full_refresh: bool = Fals
         replace_table(project(tables.flatten(), KEYED.base), tables.base_path, tables.base_layout)
         return LoadResult("base", "replace", tables.base().count())
     added = append(keyed_base_batch(tables.flatten(), as_of, tables.base()), tables.base_path, tables.base_layout)
-    return LoadResult("base", "insert", added.rows, folders=tuple(added.folders))
+    return LoadResult("base", "insert", added.rows, load=added.load)
 
 
 def daily_batch(raw: DataFrame, as_of: dt.date) -> DataFrame:
@@ -173,7 +174,7 @@ def flatten_daily(
     if guarded and tables.has_flatten():
         batch = only_new_null_safe(batch, tables.flatten(), list(DAILY.identity))
     added = append(batch, tables.flatten_path, tables.flatten_layout)
-    return LoadResult("flatten", "append", added.rows, folders=tuple(added.folders))
+    return LoadResult("flatten", "append", added.rows, load=added.load)
 
 
 def base_daily(tables: PropertyTables) -> LoadResult:

@@ -1,13 +1,14 @@
 """Load sequences on hand-built shards: windows, key checks, reruns, failures and merges."""
 
 import datetime as dt
+import os
+import shutil
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
-from eventmart.operators import sinks
-from eventmart.operators.sinks import LoadInterrupted, merge_by_key
+from eventmart.operators.sinks import LoadInterrupted, merge_by_key, read_table, replace_table, replaced_loads
 from eventmart.plans.flatten import event_fields, flatten_schema
 from eventmart.plans.loads import PropertyTables, base_keyed, flatten_daily, flatten_keyed
 from eventmart.plans.profiles import DAILY, KEYED
@@ -154,19 +155,43 @@ def test_merge_clears_a_partition_left_empty(spark):
     assert flat.where(F.col("event_date") == dt.date(2024, 3, 9)).count() == 0
 
 
-def test_stopped_replace_and_merge_leave_the_old_table(spark, monkeypatch):
+def test_stopped_replace_and_merge_leave_the_old_table(spark):
     t = tables(spark, KEYED)
     flatten_keyed(t, raw_frame(spark, [ev("a", T8, "20240308"), ev("b", T8, "20240308")]), D, full_refresh=True)
     before = keys(t.flatten())
     moved = t.flatten().where("user_pseudo_id = 'a'").withColumn("event_date", F.lit(dt.date(2024, 3, 1)))
+    flatten_keyed(t, raw_frame(spark, [ev("c", T8, "20240308")]), D, full_refresh=True)
+    unfinish(t.flatten_path)
+    merge_by_key(moved, t.flatten_path, "surrogate_key", t.flatten_layout, flatten_schema(spark, KEYED))
+    unfinish(t.flatten_path)
+    assert keys(t.flatten()) == before and t.flatten().where("event_date < '2024-03-08'").count() == 0
+    assert len(replaced_loads(spark, t.flatten_path)) == 2
 
-    def stop(*_):
-        raise LoadInterrupted("stopped")
 
-    with monkeypatch.context() as m:
-        m.setattr(sinks, "_commit", stop)
-        with pytest.raises(LoadInterrupted):
-            flatten_keyed(t, raw_frame(spark, [ev("c", T8, "20240308")]), D, full_refresh=True)
-        with pytest.raises(LoadInterrupted):
-            merge_by_key(moved, t.flatten_path, "surrogate_key", t.flatten_layout, flatten_schema(spark, KEYED))
-    assert keys(t.flatten()) == before and t.flatten().where("event_date < '2024-03-08'").count() == 0
+def unfinish(path):
+    """Take the newest load's completion mark away, as if its write had stopped just before the end."""
+    os.remove(os.path.join(path, max(os.listdir(path)), "_SUCCESS"))
+
+
+def test_replaced_loads_can_be_deleted(spark):
+    t = tables(spark, KEYED)
+    flatten_keyed(t, raw_frame(spark, [ev("a", T8, "20240308")]), D, full_refresh=True)
+    assert replaced_loads(spark, t.flatten_path) == []
+    replace_table(t.flatten(), t.flatten_path, t.flatten_layout)  # from the table itself
+    (old,) = replaced_loads(spark, t.flatten_path)
+    shutil.rmtree(old)
+    assert t.flatten().count() == 1
+
+
+def test_merges_follow_each_other_and_keep_null_keys(spark):
+    t = tables(spark, KEYED)
+    raw = raw_frame(spark, [ev("a", T8, "20240308"), ev("b", T8, "20240308"), ev("n", None, "20240308")])
+    flatten_keyed(t, raw, D, full_refresh=True)
+    schema = flatten_schema(spark, KEYED)
+    row = t.flatten().where("user_pseudo_id = 'a'")
+    for level in (5, 3):
+        merge_by_key(row.withColumn("level", F.lit(level).cast("long")), t.flatten_path, "surrogate_key", t.flatten_layout, schema)
+    flatten_keyed(t, raw_frame(spark, [ev("a", T8, "20240308"), ev("c", T8, "20240308")]), D)
+    assert {(r.user_pseudo_id, r.level) for r in t.flatten().collect()} == {("a", 3), ("b", None), ("n", None), ("c", None)}
+    with pytest.raises(ValueError):
+        read_table(spark, t.flatten_path, schema)
