@@ -18,18 +18,22 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from eventmart.functions import surrogate_key
 from eventmart.functions.dates import is_bad_day
 from eventmart.operators.dedup import one_per_key
-from eventmart.operators.keys import only_new, only_new_null_safe
+from eventmart.operators.keys import fits, only_new, only_new_null_safe
 from eventmart.operators.project import project
 from eventmart.operators.sinks import Layout, append, read_load, read_table, replace_table, table_exists
 from eventmart.plans.flatten import base_schema, event_fields, flatten_schema
-from eventmart.plans.profiles import DAILY, KEYED, PROFILES, Profile
+from eventmart.plans.profiles import DAILY, KEYED, Profile
 from eventmart.sources.shards import select_shards
 
 
+ERASED = T.StructType([T.StructField("user_pseudo_id", T.StringType()), T.StructField("erased_on", T.DateType())])
+
+
 class DailyLoadFailed(RuntimeError):
     """The daily shard holds an ``event_date`` that is not a real ``yyyyMMdd`` day."""
 
@@ -60,6 +64,16 @@ class PropertyTables:
     def base_path(self) -> str:
         return os.path.join(self.root, self.property_id, "base")
 
+    @property
+    def erased_path(self) -> str:
+        """Installs whose players asked for erasure; no load lets their events in again."""
+        return os.path.join(self.root, self.property_id, "erased")
+
+    @property
+    def set_aside_path(self) -> str:
+        """Raw rows that a repair of the flatten table could not read."""
+        return os.path.join(self.root, self.property_id, "set_aside")
+
     @property
     def flatten_layout(self) -> Layout:
         return Layout("event_date", tuple(self.profile.flatten_cluster))
@@ -87,6 +101,13 @@ class PropertyTables:
         schema = schema(self.spark, self.profile)
         return read_load(self.spark, path, result.load, schema) if result.load else self.spark.createDataFrame([], schema)
 
+    def without_erased(self, rows: DataFrame) -> DataFrame:
+        """``rows`` (with ``user_pseudo_id``) without those of erased installs."""
+        if not table_exists(self.spark, self.erased_path):
+            return rows
+        erased = read_table(self.spark, self.erased_path, ERASED).select("user_pseudo_id").distinct()
+        return rows.join(F.broadcast(erased) if fits(erased) else erased, "user_pseudo_id", "left_anti").select(*rows.columns)
+
     def row_counts(self) -> tuple[int, int]:
         f = self.flatten().count() if self.has_flatten() else 0
         b = self.base().count() if self.has_base() else 0
@@ -103,7 +124,9 @@ def first_arrival(df: DataFrame, keys: list[str], split_null_key: bool = False,
     return one_per_key(df, keys, order, split_null_key, null_key)
 
 
-def keyed_batch(raw: DataFrame, as_of: dt.date, first: bool, stored: DataFrame | None = None) -> DataFrame:
+def keyed_batch(
+    raw: DataFrame, as_of: dt.date, first: bool, stored: DataFrame | None = None, profile: Profile = KEYED
+) -> DataFrame:
     """Rows a keyed flatten run would write: shard window, stored-key check, one row per key, fields."""
     w = KEYED.first_window if first else KEYED.incremental_window
     rows = select_shards(raw, as_of, w.oldest, w.newest).withColumn("surrogate_key", surrogate_key())
@@ -112,17 +135,18 @@ def keyed_batch(raw: DataFrame, as_of: dt.date, first: bool, stored: DataFrame |
         rows = first_arrival(rows, ["surrogate_key"], split_null_key=True, null_key=F.col("event_timestamp").isNull())
     else:
         rows = first_arrival(only_new(rows, stored, "surrogate_key"), ["surrogate_key"])
-    return event_fields(rows, KEYED)
+    return event_fields(rows, profile)
 
 
 def flatten_keyed(
     tables: PropertyTables, raw: DataFrame, as_of: dt.date, full_refresh: bool = False, interrupt: bool = False
 ) -> LoadResult:
     """Keyed flatten run: first load (or forced refresh) replaces the table, later runs insert unseen keys."""
+    raw = tables.without_erased(raw)
     if full_refresh or not tables.has_flatten():
-        replace_table(keyed_batch(raw, as_of, first=True), tables.flatten_path, tables.flatten_layout)
+        replace_table(keyed_batch(raw, as_of, first=True, profile=tables.profile), tables.flatten_path, tables.flatten_layout)
         return LoadResult("flatten", "replace", tables.flatten().count())
-    batch = keyed_batch(raw, as_of, first=False, stored=tables.flatten())
+    batch = keyed_batch(raw, as_of, first=False, stored=tables.flatten(), profile=tables.profile)
     added = append(batch, tables.flatten_path, tables.flatten_layout, interrupt)
     return LoadResult("flatten", "insert", added.rows, load=added.load)
 
@@ -165,7 +189,7 @@ def flatten_daily(
     which makes a rerun of the same day safe.
     """
     try:
-        batch = daily_batch(raw, as_of)
+        batch = daily_batch(tables.without_erased(raw), as_of)
     except DailyLoadFailed:
         return LoadResult("flatten", "failed", 0, failed=True)
     if full_refresh:
@@ -187,7 +211,7 @@ def base_daily(tables: PropertyTables) -> LoadResult:
 
 def load_property(tables: PropertyTables, raw: DataFrame, as_of: dt.date, full_refresh: bool = False) -> list[LoadResult]:
     """One scheduled run for one property: flatten, then base, by its profile."""
-    if tables.profile is KEYED:
+    if tables.profile.key:
         first = full_refresh or not tables.has_flatten()
         f = flatten_keyed(tables, raw, as_of, full_refresh=first)
         b = base_keyed(tables, as_of, full_refresh=first or not tables.has_base())
@@ -197,6 +221,3 @@ def load_property(tables: PropertyTables, raw: DataFrame, as_of: dt.date, full_r
         return [f, LoadResult("base", "skipped", 0, failed=True)]
     return [f, base_daily(tables)]
 
-
-def profile_of(name: str) -> Profile:
-    return PROFILES[name]

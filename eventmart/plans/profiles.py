@@ -11,7 +11,7 @@ action sequence, experiment arms); tests pin every difference.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from eventmart.functions import (
     bag_max_like_sql,
@@ -270,3 +270,9 @@ DAILY = Profile(
 )
 
 PROFILES = {p.name: p for p in (KEYED, DAILY)}
+
+
+def with_params(profile: Profile, slots: Mapping[str, str]) -> Profile:
+    """``profile`` with a further flatten column for each event parameter in ``slots``, read from that value slot."""
+    more = [(key, ep(key, slot)) for key, slot in slots.items()]
+    return replace(profile, name="+".join([profile.name, *slots]), flatten=[*profile.flatten, *more])

@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import Row
 
-from eventmart.schema import RAW_EVENTS
+from eventmart.schema import APP_STREAMS, RAW_EVENTS, RUN_SCHEDULE
 
 LANDED = dt.datetime(2024, 3, 10, 12, 0, 0)
 
@@ -32,3 +32,17 @@ def raw_frame(spark, rows):
         d = {**defaults, **r}
         full.append(tuple(d.get(f.name) for f in RAW_EVENTS.fields))
     return spark.createDataFrame(full, RAW_EVENTS)
+
+
+def write_export(spark, folder, rows, profile="keyed", runs=()):
+    """An export of one game ``p1`` with these raw rows and scheduled runs (run date and start time)."""
+    raw_frame(spark, rows).write.parquet(f"{folder}/app_events.parquet")
+    stream = {"stream_id": "s1", "property_id": "p1", "load_profile": profile}
+    spark.createDataFrame([tuple(stream.get(f.name) for f in APP_STREAMS)], APP_STREAMS).write.parquet(f"{folder}/app_streams.parquet")
+    logged = [
+        {"run_id": i, "property_id": "p1", "command": "run", "as_of": as_of, "started_at": started, "full_refresh": False}
+        for i, (as_of, started) in enumerate(runs)
+    ]
+    table = spark.createDataFrame([tuple(r[f.name] for f in RUN_SCHEDULE) for r in logged], RUN_SCHEDULE)
+    table.write.parquet(f"{folder}/run_schedule.parquet")
+    return str(folder)
