@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventmart.session import shared_dir
+from eventmart.operators import lookup
+from eventmart.operators.lookup import look_up
+from eventmart.session import stored
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -14,20 +16,23 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Every node starts as its own root. In each round a root takes the least root that
     any of its nodes touches, and every node then takes its root's new root, so the
     way to the least node shrinks by a factor and rounds grow with its logarithm.
-    Labels are checkpointed each round to cut lineage; grouped minima combine before
-    they are shuffled, so a node with very many edges is no single task.
+    The edges are computed once. Labels are stored each round to cut lineage. Neither a node with very
+    many edges nor a component with very many nodes is handled in one task.
     """
-    shared_dir(edges.sparkSession)
-    both = edges.where("a <> b").select("a", "b").unionByName(edges.where("a <> b").select(F.col("b").alias("a"), F.col("a").alias("b")))
-    both = both.distinct().checkpoint()
-    nodes = edges.select(F.col("a").alias("node")).unionByName(edges.select(F.col("b").alias("node"))).distinct()
-    labels = nodes.select("node", F.col("node").alias("root")).checkpoint()
+    links = stored(edges.select("a", "b").distinct(), "edges")
+    apart = links.where("a <> b")
+    both = apart.unionByName(apart.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    nodes = links.select(F.col("a").alias("node")).unionByName(links.select(F.col("b").alias("node"))).distinct()
+    labels = stored(nodes.select("node", F.col("node").alias("root"), F.col("node").alias("was")), "labels")
+    small = labels.count() <= lookup.BROADCAST_ROWS
     while True:
-        near = both.join(labels.withColumnRenamed("node", "b"), "b").groupBy(F.col("a").alias("node")).agg(F.min("root").alias("near"))
+        touched = look_up(both, labels.select(F.col("node").alias("b"), "root"), "b", "inner", small)
+        near = touched.groupBy(F.col("a").alias("node")).agg(F.min("root").alias("near"))
         least = F.min(F.least("root", F.coalesce("near", "root")))
         hooks = labels.join(near, "node", "left").groupBy("root").agg(least.alias("up"))
-        moved = labels.join(hooks, "root").select("node", F.col("root").alias("was"), F.col("up").alias("root"))
+        moved = look_up(labels.select("node", "root"), hooks, "root", "inner", small).select("node", F.col("root").alias("was"), F.col("up").alias("root"))
+        moved = moved if small else stored(moved, "labels")
         far = moved.select(F.col("node").alias("root"), F.col("root").alias("far"))
-        labels = moved.join(far, "root").select("node", "was", F.col("far").alias("root")).checkpoint()
+        labels = stored(look_up(moved, far, "root", "inner", small).select("node", F.col("far").alias("root"), "was"), "labels")
         if labels.where("root <> was").isEmpty():
             return labels.select("node", F.col("root").alias("component"))

@@ -4,12 +4,14 @@ The stored side is read as its key columns only. When the incoming batch has
 few enough distinct keys, those keys are broadcast and the stored keys stream
 past them in a semi join, so the stored history is never shuffled; the handful
 of hits is then broadcast back against the batch. Above the bound both sides
-are shuffled in an ordinary anti join.
+are shuffled in an ordinary anti join. The batch is gone over up to three times, so
+callers that write one pass it through :func:`computed_once`.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,12 +20,26 @@ from pyspark.sql import functions as F
 KEY_BROADCAST_MAX_ROWS = 2_000_000
 
 
-def fits(keys: DataFrame, max_rows: int = KEY_BROADCAST_MAX_ROWS) -> bool:
+@contextmanager
+def computed_once(batch: DataFrame) -> Iterator[DataFrame]:
+    """Hold ``batch`` on the executors while the key checks below go over it several times.
+
+    What a lost executor held is computed again from the source.
+    """
+    held = batch.persist()
+    try:
+        yield held
+    finally:
+        held.unpersist()
+
+
+def fits(keys: DataFrame, max_rows: int | None = None) -> bool:
     """Whether ``keys`` are few enough to be broadcast."""
+    max_rows = KEY_BROADCAST_MAX_ROWS if max_rows is None else max_rows
     return keys.limit(max_rows + 1).count() <= max_rows
 
 
-def only_new(batch: DataFrame, stored: DataFrame | None, key: str, max_rows: int = KEY_BROADCAST_MAX_ROWS) -> DataFrame:
+def only_new(batch: DataFrame, stored: DataFrame | None, key: str, max_rows: int | None = None) -> DataFrame:
     """Rows of ``batch`` with a non-NULL ``key`` that ``stored`` lacks.
 
     Stored NULL keys are ignored rather than blocking every insert, and incoming
@@ -49,7 +65,7 @@ def _null_safe_on(left: str, right: str, keys: Sequence[str]) -> Column:
 
 
 def only_new_null_safe(
-    batch: DataFrame, stored: DataFrame | None, keys: Sequence[str], max_rows: int = KEY_BROADCAST_MAX_ROWS
+    batch: DataFrame, stored: DataFrame | None, keys: Sequence[str], max_rows: int | None = None
 ) -> DataFrame:
     """Rows of ``batch`` whose ``keys`` tuple, comparing NULLs as equal, is absent from ``stored``."""
     if stored is None:

@@ -14,7 +14,9 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,9 +25,9 @@ from pyspark.sql import types as T
 from eventmart.functions import surrogate_key
 from eventmart.functions.dates import is_bad_day
 from eventmart.operators.dedup import one_per_key
-from eventmart.operators.keys import fits, only_new, only_new_null_safe
+from eventmart.operators.keys import computed_once, fits, only_new, only_new_null_safe
 from eventmart.operators.project import project
-from eventmart.operators.sinks import Layout, append, read_load, read_table, replace_table, table_exists
+from eventmart.operators.sinks import Layout, append, live_loads, read_load, read_table, replace_table, table_exists
 from eventmart.plans.flatten import base_schema, event_fields, flatten_schema
 from eventmart.plans.profiles import DAILY, KEYED, Profile
 from eventmart.sources.shards import select_shards
@@ -114,6 +116,29 @@ class PropertyTables:
         return f, b
 
 
+def flatten_of_all(tables: Sequence[PropertyTables]) -> DataFrame:
+    """The flatten tables of several properties of one profile, with ``property_id``, as one scan however many they are.
+
+    Only tables with merged rows are read one by one.
+    """
+    spark, profile = tables[0].spark, tables[0].profile
+    schema = flatten_schema(spark, profile)
+    folders, merged = [], []
+    for t in tables:
+        loads = live_loads(spark, t.flatten_path)
+        if any(name.endswith("-merge") for name in loads):
+            merged.append(t.flatten().withColumn("property_id", F.lit(t.property_id)))
+        else:
+            folders += [os.path.join(t.flatten_path, name) for name in loads]
+    written = T.StructType([f for f in schema if f.name != "event_date"])
+    files = spark.read.schema(written).option("recursiveFileLookup", "true").parquet(*folders) if folders else spark.createDataFrame([], written)
+    path = F.col("_metadata.file_path") if folders else F.lit("")
+    day = F.try_to_date(F.regexp_extract(path, "/event_date=([^/]+)/", 1), "yyyy-MM-dd")
+    property_id = F.regexp_extract(path, "/([^/]+)/flatten/load=", 1)
+    rows = files.select("*", day.alias("event_date"), property_id.alias("property_id")).select(*schema.fieldNames(), "property_id")
+    return reduce(DataFrame.unionByName, merged, rows)
+
+
 def first_arrival(df: DataFrame, keys: list[str], split_null_key: bool = False, null_key: Column | None = None) -> DataFrame:
     """One whole row per key: the earliest landed one.
 
@@ -124,12 +149,14 @@ def first_arrival(df: DataFrame, keys: list[str], split_null_key: bool = False,
     return one_per_key(df, keys, order, split_null_key, null_key)
 
 
-def keyed_batch(
-    raw: DataFrame, as_of: dt.date, first: bool, stored: DataFrame | None = None, profile: Profile = KEYED
-) -> DataFrame:
-    """Rows a keyed flatten run would write: shard window, stored-key check, one row per key, fields."""
+def keyed_window(raw: DataFrame, as_of: dt.date, first: bool) -> DataFrame:
+    """The raw rows a keyed flatten run reads, with their surrogate keys."""
     w = KEYED.first_window if first else KEYED.incremental_window
-    rows = select_shards(raw, as_of, w.oldest, w.newest).withColumn("surrogate_key", surrogate_key())
+    return select_shards(raw, as_of, w.oldest, w.newest).withColumn("surrogate_key", surrogate_key())
+
+
+def keyed_batch(rows: DataFrame, first: bool, stored: DataFrame | None = None, profile: Profile = KEYED) -> DataFrame:
+    """What a keyed flatten run writes of its window: one row per key, unseen ones only unless it is the first load."""
     if first:
         # The surrogate key is NULL exactly when the event timestamp is.
         rows = first_arrival(rows, ["surrogate_key"], split_null_key=True, null_key=F.col("event_timestamp").isNull())
@@ -144,18 +171,19 @@ def flatten_keyed(
     """Keyed flatten run: first load (or forced refresh) replaces the table, later runs insert unseen keys."""
     raw = tables.without_erased(raw)
     if full_refresh or not tables.has_flatten():
-        replace_table(keyed_batch(raw, as_of, first=True, profile=tables.profile), tables.flatten_path, tables.flatten_layout)
+        first = keyed_batch(keyed_window(raw, as_of, first=True), first=True, profile=tables.profile)
+        replace_table(first, tables.flatten_path, tables.flatten_layout)
         return LoadResult("flatten", "replace", tables.flatten().count())
-    batch = keyed_batch(raw, as_of, first=False, stored=tables.flatten(), profile=tables.profile)
-    added = append(batch, tables.flatten_path, tables.flatten_layout, interrupt)
+    with computed_once(keyed_window(raw, as_of, first=False)) as rows:
+        batch = keyed_batch(rows, first=False, stored=tables.flatten(), profile=tables.profile)
+        added = append(batch, tables.flatten_path, tables.flatten_layout, interrupt)
     return LoadResult("flatten", "insert", added.rows, load=added.load)
 
 
-def keyed_base_batch(flat: DataFrame, as_of: dt.date, stored: DataFrame | None) -> DataFrame:
-    """Flatten rows from ``as_of - lookback`` on whose key the base table lacks, projected to base columns."""
+def recent_for_base(flat: DataFrame, as_of: dt.date) -> DataFrame:
+    """Base columns of the flatten rows from ``as_of - lookback`` on."""
     cutoff = as_of - dt.timedelta(days=KEYED.base_lookback_days)
-    recent = flat.where(F.col("event_date") >= F.lit(cutoff))
-    return project(only_new(recent, stored, "surrogate_key"), KEYED.base)
+    return project(flat.where(F.col("event_date") >= F.lit(cutoff)), KEYED.base)
 
 
 def base_keyed(tables: PropertyTables, as_of: dt.date, full_refresh: bool = False) -> LoadResult:
@@ -163,7 +191,8 @@ def base_keyed(tables: PropertyTables, as_of: dt.date, full_refresh: bool = Fals
     if full_refresh or not tables.has_base():
         replace_table(project(tables.flatten(), KEYED.base), tables.base_path, tables.base_layout)
         return LoadResult("base", "replace", tables.base().count())
-    added = append(keyed_base_batch(tables.flatten(), as_of, tables.base()), tables.base_path, tables.base_layout)
+    with computed_once(recent_for_base(tables.flatten(), as_of)) as recent:
+        added = append(only_new(recent, tables.base(), "surrogate_key"), tables.base_path, tables.base_layout)
     return LoadResult("base", "insert", added.rows, load=added.load)
 
 

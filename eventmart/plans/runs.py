@@ -27,10 +27,12 @@ from eventmart.plans.loads import (
     flatten_daily,
     flatten_keyed,
     keyed_batch,
+    keyed_window,
     load_property,
 )
 from eventmart.plans.profiles import DAILY, KEYED, PROFILES, Profile
 from eventmart.functions import surrogate_key
+from eventmart.functions.dates import day_suffix
 from eventmart.session import load_slots, new_workspace
 from eventmart.sources.catalog import Catalog
 from eventmart.sources.shards import read_events, select_shards
@@ -46,10 +48,16 @@ class PropertyRun:
         self.catalog = Catalog(spark, root)
         self.profile = profile
         self.property_id = property_id or self.catalog.default_property(profile.name)
-        self.raw = read_events(spark, self.catalog.events_path, self.catalog.stream_ids(self.property_id))
+        self.streams = self.catalog.stream_ids(self.property_id)
+        self.raw = self.raw_since()
         self.warehouse = new_workspace(spark, name)
         self.tables = PropertyTables(spark, self.warehouse, self.property_id, profile)
 
+    def raw_since(self, first_run: dt.date | None = None) -> DataFrame:
+        """Raw rows of the shards that runs from ``first_run`` on read (all without one)."""
+        since = None if first_run is None else day_suffix(first_run, max(w.oldest for w in (self.profile.first_window, self.profile.incremental_window)))
+        return read_events(self.spark, self.catalog.events_path, self.streams, since)
+
     def run_date(self, as_of: dt.date | None = None) -> dt.date:
         return as_of or self.catalog.last_run_date(self.property_id)
 
@@ -71,7 +79,8 @@ def daily_event_fields(spark: SparkSession, root: str, property_id: str | None =
 def flatten_keyed_first_load(spark: SparkSession, root: str, property_id: str | None = None, as_of: dt.date | None = None) -> DataFrame:
     """First load (or forced refresh) of a keyed flatten table: shards D-2 and D-1, one row per key."""
     run = PropertyRun(spark, root, KEYED, property_id, "flatten-keyed-first")
-    flatten_keyed(run.tables, run.raw, run.run_date(as_of), full_refresh=True)
+    d = run.run_date(as_of)
+    flatten_keyed(run.tables, run.raw_since(d), d, full_refresh=True)
     return run.tables.flatten()
 
 
@@ -79,8 +88,9 @@ def flatten_keyed_incremental(spark: SparkSession, root: str, property_id: str |
     """Incremental keyed run at D over a first load at D-1; returns the inserted rows."""
     run = PropertyRun(spark, root, KEYED, property_id, "flatten-keyed-incremental")
     d = run.run_date(as_of)
-    flatten_keyed(run.tables, run.raw, d - ONE_DAY, full_refresh=True)
-    return run.tables.added_rows(flatten_keyed(run.tables, run.raw, d))
+    raw = run.raw_since(d - ONE_DAY)
+    flatten_keyed(run.tables, raw, d - ONE_DAY, full_refresh=True)
+    return run.tables.added_rows(flatten_keyed(run.tables, raw, d))
 
 
 def base_keyed_first_load(spark: SparkSession, root: str, property_id: str | None = None, as_of: dt.date | None = None) -> DataFrame:
@@ -112,8 +122,8 @@ def late_events_outside_base(spark: SparkSession, root: str, property_id: str |
     pid = property_id or cat.default_property("keyed")
     d = as_of or cat.last_run_date(pid)
     raw = read_events(spark, cat.events_path, cat.stream_ids(pid))
-    stored = keyed_batch(raw, d - ONE_DAY, first=True)
-    inserted = keyed_batch(raw, d, first=False, stored=stored)
+    stored = keyed_batch(keyed_window(raw, d - ONE_DAY, first=True), first=True)
+    inserted = keyed_batch(keyed_window(raw, d, first=False), first=False, stored=stored)
     cutoff = d - dt.timedelta(days=KEYED.base_lookback_days)
     late = inserted.where(F.col("event_date").isNull() | (F.col("event_date") < F.lit(cutoff)))
     return late.select("surrogate_key", "event_date", "event_timestamp", "event_name", "user_pseudo_id")
@@ -122,7 +132,8 @@ def late_events_outside_base(spark: SparkSession, root: str, property_id: str |
 def flatten_daily_load(spark: SparkSession, root: str, property_id: str | None = None, as_of: dt.date | None = None) -> DataFrame:
     """Daily load of shard D-1 into a new daily flatten table; returns the appended rows (none if it fails)."""
     run = PropertyRun(spark, root, DAILY, property_id, "flatten-daily")
-    return run.tables.added_rows(flatten_daily(run.tables, run.raw, run.run_date(as_of)))
+    d = run.run_date(as_of)
+    return run.tables.added_rows(flatten_daily(run.tables, run.raw_since(d), d))
 
 
 def base_daily_rebuild(spark: SparkSession, root: str, property_id: str | None = None, as_of: dt.date | None = None) -> DataFrame:
@@ -228,7 +239,8 @@ def refresh_all_apps(spark: SparkSession, root: str, as_of: dt.date | None = Non
 
     def one(pid: str, profile: str) -> list[tuple]:
         tables = PropertyTables(spark, warehouse, pid, PROFILES[profile])
-        raw = read_events(spark, cat.events_path, cat.stream_ids(pid))
+        # No profile's window begins more than two days before its run.
+        raw = read_events(spark, cat.events_path, cat.stream_ids(pid), since=day_suffix(d, 3))
         load_property(tables, raw, d - ONE_DAY, full_refresh=True)
         results = load_property(tables, raw, d)
         totals = dict(zip(("flatten", "base"), tables.row_counts()))

@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings this library is tuned for; applied by :func:`tune` where a value is unset.
 RECOMMENDED_CONF = {
@@ -61,3 +61,10 @@ def shared_dir(spark: SparkSession) -> str:
 def new_workspace(spark: SparkSession, name: str) -> str:
     """A fresh folder for one job's tables under the shared folder."""
     return os.path.join(shared_dir(spark), "eventmart", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def stored(df: DataFrame, name: str = "stored") -> DataFrame:
+    """``df`` computed once, written to the shared folder and read from there, so that lost executors cost nothing."""
+    path = new_workspace(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventmart.functions.dates import day_suffix
+from eventmart.operators.sinks import filesystem
 from eventmart.schema import RAW_EVENTS
 
 
@@ -24,29 +25,40 @@ from eventmart.schema import RAW_EVENTS
 SHARD_PREFIX = "events_intraday_"
 
 
-def read_events(spark: SparkSession, path: str, stream_ids: Sequence[str] | None = None) -> DataFrame:
-    """Read raw events with the declared nested schema, optionally only some streams.
+def read_events(
+    spark: SparkSession, path: str, stream_ids: Sequence[str] | None = None, since: str | None = None
+) -> DataFrame:
+    """Read raw events with the declared nested schema, optionally only some streams and shards from ``since`` on.
 
     The stream filter is an ``IN`` list of literals so it reaches the scan as a
     pushed filter instead of a join. A ``path`` to daily shard folders is read by
     :func:`read_shard_folders`.
     """
     root, name = os.path.split(path)
-    df = read_shard_folders(spark, root) if name == f"{SHARD_PREFIX}*" else spark.read.schema(RAW_EVENTS).parquet(path)
+    if name == f"{SHARD_PREFIX}*":
+        df = read_shard_folders(spark, root, since=since)
+    else:
+        df = spark.read.schema(RAW_EVENTS).parquet(path)
+        df = df if since is None else df.where(F.col("shard_suffix") >= F.lit(since))
     if stream_ids is not None:
         df = df.where(F.col("stream_id").isin(list(stream_ids)))
     return df
 
 
-def read_shard_folders(spark: SparkSession, root: str, prefix: str = SHARD_PREFIX) -> DataFrame:
-    """Read every ``<prefix>YYYYMMDD`` shard folder under ``root`` as one table.
+def read_shard_folders(spark: SparkSession, root: str, prefix: str = SHARD_PREFIX, since: str | None = None) -> DataFrame:
+    """Read the ``<prefix>YYYYMMDD`` shard folders under ``root``, from ``since`` on, as one table.
 
-    The shard suffix is taken from each file's path (``_metadata.file_path``), so a
-    filter on ``shard_suffix`` prunes whole files before they are opened. Rows
-    keep any ``shard_suffix`` column of their own only when the path has none.
+    Folders are chosen by name before any file in them is listed, so a load over years of
+    shards costs no more than its window. The shard suffix is taken from each file's path
+    (``_metadata.file_path``), so a filter on ``shard_suffix`` prunes whole files before they are opened.
     """
-    fields = [f for f in RAW_EVENTS.fields if f.name != "shard_suffix"]
-    df = spark.read.schema(T.StructType(fields)).parquet(f"{root.rstrip('/')}/{prefix}*")
+    fields = T.StructType([f for f in RAW_EVENTS.fields if f.name != "shard_suffix"])
+    fs, folder = filesystem(spark, root)
+    names = sorted(status.getPath().getName() for status in fs.listStatus(folder))
+    chosen = [n for n in names if n.startswith(prefix) and n.removeprefix(prefix) >= (since or "")]
+    if not chosen:
+        return spark.createDataFrame([], RAW_EVENTS)
+    df = spark.read.schema(fields).parquet(*(os.path.join(root, n) for n in chosen))
     suffix = F.regexp_extract(F.col("_metadata.file_path"), rf"{prefix}([0-9]{{8}})", 1)
     return df.withColumn("shard_suffix", suffix).select(*RAW_EVENTS.fieldNames())
 

@@ -8,6 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from eventmart.operators import keys as keys_module
 from eventmart.operators.sinks import LoadInterrupted, merge_by_key, read_table, replace_table, replaced_loads
 from eventmart.plans.flatten import event_fields, flatten_schema
 from eventmart.plans.loads import PropertyTables, base_keyed, flatten_daily, flatten_keyed
@@ -195,3 +196,21 @@ def test_merges_follow_each_other_and_keep_null_keys(spark):
     assert {(r.user_pseudo_id, r.level) for r in t.flatten().collect()} == {("a", 3), ("b", None), ("n", None), ("c", None)}
     with pytest.raises(ValueError):
         read_table(spark, t.flatten_path, schema)
+
+
+@pytest.mark.parametrize("most_broadcast", [1, 1_000])
+def test_insert_reads_its_window_once(spark, monkeypatch, most_broadcast):
+    monkeypatch.setattr(keys_module, "KEY_BROADCAST_MAX_ROWS", most_broadcast)
+    t = tables(spark, KEYED)
+    flatten_keyed(t, raw_frame(spark, [ev("a", T8, "20240308")]), D, full_refresh=True)
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    raw = raw_frame(spark, [ev(u, T8, "20240309") for u in "aabcd"])
+    assert flatten_keyed(t, raw.mapInArrow(count, raw.schema), D).rows_added == 3
+    assert read.value == 5
+    assert len(keys(t.flatten())) == 4

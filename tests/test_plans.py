@@ -5,7 +5,7 @@ import datetime as dt
 import io
 
 from eventmart.plans import analytics, audits
-from eventmart.plans.loads import keyed_batch, keyed_base_batch
+from eventmart.plans.loads import keyed_batch, keyed_window, recent_for_base
 from eventmart.sources.catalog import Catalog
 from eventmart.sources.shards import read_events
 
@@ -21,7 +21,7 @@ def test_shard_window_and_streams_pushed_to_scan(spark, small):
     cat = Catalog(spark, small)
     pid = cat.default_property("keyed")
     raw = read_events(spark, cat.events_path, cat.stream_ids(pid))
-    text = plan(keyed_batch(raw, dt.date(2024, 3, 20), first=True))
+    text = plan(keyed_batch(keyed_window(raw, dt.date(2024, 3, 20), first=True), first=True))
     assert "PushedFilters" in text
     assert "GreaterThanOrEqual(shard_suffix,20240318)" in text
     assert "In(stream_id" in text
@@ -38,7 +38,7 @@ def test_base_reads_only_recent_flatten_partitions(spark, tmp_path):
     rows = [{"event_timestamp": 1710738000000000 + i * day_us, "user_pseudo_id": "a"} for i in range(-3, 3)]
     event_fields(raw_frame(spark, rows), KEYED).write.partitionBy("event_date").parquet(path)
     flat = spark.read.schema(flatten_schema(spark, KEYED)).parquet(path)
-    text = plan(keyed_base_batch(flat, dt.date(2024, 3, 20), None))
+    text = plan(recent_for_base(flat, dt.date(2024, 3, 20)))
     assert "PartitionFilters: [isnotnull(event_date" in text and "2024-03-18" in text
 
 
@@ -67,7 +67,7 @@ def test_one_row_per_key_reduces_copies_before_the_shuffle(spark, small):
 
     cat = Catalog(spark, small)
     raw = read_events(spark, cat.events_path, cat.stream_ids(cat.default_property("keyed")))
-    for df in (keyed_batch(raw, dt.date(2024, 3, 20), first=True), dedup_events(spark, small)):
+    for df in (keyed_batch(keyed_window(raw, dt.date(2024, 3, 20), first=True), first=True), dedup_events(spark, small)):
         lines = df._jdf.queryExecution().executedPlan().toString().splitlines()
         limits = [i for i, line in enumerate(lines) if "WindowGroupLimit" in line]
         shuffles = [i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line]
@@ -78,6 +78,6 @@ def test_one_row_per_key_reduces_copies_before_the_shuffle(spark, small):
 def test_null_key_branch_of_first_load_reaches_scan_statistics(spark, small):
     cat = Catalog(spark, small)
     raw = read_events(spark, cat.events_path, cat.stream_ids(cat.default_property("keyed")))
-    text = plan(keyed_batch(raw, dt.date(2024, 3, 20), first=True))
+    text = plan(keyed_batch(keyed_window(raw, dt.date(2024, 3, 20), first=True), first=True))
     pushed = [line for line in text.splitlines() if "PushedFilters" in line]
     assert any("IsNull(event_timestamp)" in line for line in pushed)

@@ -1,5 +1,6 @@
 """Jobs without reference SQL, checked by brute force, bounds, laws or held-out accuracy."""
 
+import datetime as dt
 import math
 from collections import defaultdict
 
@@ -7,7 +8,9 @@ from pyspark.sql import functions as F
 
 from eventmart.plans import analytics, approx, audits, churn, runs
 from eventmart.plans.identity import components
-from eventmart.plans.quality import check_table
+from eventmart.plans.loads import PropertyTables, flatten_keyed, flatten_of_all
+from eventmart.plans.profiles import KEYED
+from eventmart.plans.quality import check_table, run_checks
 from rawrows import raw_frame
 
 
@@ -97,7 +100,6 @@ def test_profile_divergence_matches_row_by_row(spark, small):
 def test_checks_pass_clean_and_fail_planted(spark):
     rows = [{"event_timestamp": 1, "user_pseudo_id": "a"}, {"event_timestamp": 2, "user_pseudo_id": "b"}]
     from eventmart.plans.flatten import event_fields
-    from eventmart.plans.profiles import KEYED
 
     clean = event_fields(raw_frame(spark, rows), KEYED)
     report = {(r.column_name, r.check_name): r.failures for r in check_table(clean, "p", KEYED.checks).collect()}
@@ -203,3 +205,19 @@ def test_active_users_rolling_brute_force(spark, tmp_path):
         d += dt.timedelta(days=1)
     assert got == want
     assert any(m == 0 for _, _, _, m, _ in got)
+
+
+def test_checks_over_many_games_are_one_plan(spark, tmp_path):
+    raw = raw_frame(spark, [{"user_pseudo_id": u, "event_timestamp": 1709874000000000, "shard_suffix": "20240308"} for u in "ab"])
+    tables = [PropertyTables(spark, str(tmp_path), str(p), KEYED) for p in range(4)]
+    for t in tables[:3]:  # the last game has no table yet
+        flatten_keyed(t, raw, dt.date(2024, 3, 10))
+    flatten_keyed(tables[0], raw.withColumn("event_timestamp", F.lit(None).cast("long")), dt.date(2024, 3, 10), full_refresh=True)
+
+    def report(own):
+        return run_checks(flatten_of_all(own), [t.property_id for t in own], KEYED.checks)
+
+    failed = {(r.property_id, r.column_name, r.check_name): r.failures for r in report(tables).collect() if not r.passed}
+    assert report(tables).count() == 12 and failed == {("0", "surrogate_key", "not_null"): 1, ("0", "event_date", "not_null"): 1}
+    one, many = (len(report(own)._jdf.queryExecution().optimizedPlan().toString().splitlines()) for own in (tables[:1], tables))
+    assert one == many

@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from eventmart.operators import lookup
 from eventmart.operators.components import connected_components
 from eventmart.plans import audits, runs, schedule
 from eventmart.schema import APP_STREAMS, RAW_EVENTS
@@ -84,3 +85,21 @@ def test_a_session_counts_an_event_once_however_late_it_repeats(spark, tmp_path)
     for number in (0, 7):
         write_once(spark.createDataFrame([("p", "u", 1, "a")], EVENT_SCHEMA), str(tmp_path), number)
     assert [r.events for r in session_windows(spark, str(tmp_path)).collect()] == [1]
+
+
+@pytest.mark.parametrize("most_broadcast", [1, 1_000])
+def test_components_compute_their_edges_once_and_split_large_ones(spark, monkeypatch, most_broadcast):
+    monkeypatch.setattr(lookup, "BROADCAST_ROWS", most_broadcast)
+    monkeypatch.setattr(lookup, "COMMON_ROWS", 10)
+    edges = [(0, i) for i in range(1, 40)] + [(i, i + 1) for i in range(100, 120)] + [(7, 120)]
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    table = spark.createDataFrame(edges, "a long, b long").mapInArrow(count, "a long, b long")
+    got = {r.node: r.component for r in connected_components(table).collect()}
+    assert got == {i: 0 for i in [*range(40), *range(100, 121)]}
+    assert read.value == len(edges)

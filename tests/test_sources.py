@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from eventmart.functions import bag_max
 from eventmart.plans import runs
-from eventmart.sources.shards import read_shard_folders, select_shards
+from eventmart.sources.shards import read_events, read_shard_folders, select_shards
 from eventmart.sources.validate import split_valid
 from rawrows import param, raw_frame
 
@@ -24,6 +24,14 @@ def test_read_shard_folders_takes_suffix_from_path(spark, tmp_path):
     assert sorted(r.shard_suffix for r in window.collect()) == ["20240302", "20240303"]
 
 
+def test_a_window_lists_only_its_own_shard_folders(spark, tmp_path):
+    for day in ("20230301", "20240302", "20240303"):
+        raw_frame(spark, [{"event_name": day}]).drop("shard_suffix").write.parquet(f"{tmp_path}/events_intraday_{day}")
+    window = read_events(spark, f"{tmp_path}/events_intraday_*", since="20240302")
+    assert {f.split("/")[-2] for f in window.inputFiles()} == {"events_intraday_20240302", "events_intraday_20240303"}
+    assert read_events(spark, f"{tmp_path}/events_intraday_*", since="20250101").count() == 0
+
+
 def test_loads_from_shard_folders_equal_loads_from_one_table(spark, small, tmp_path):
     for table in ("app_streams", "run_schedule"):
         spark.read.parquet(f"{small}/{table}.parquet").write.parquet(f"{tmp_path}/{table}.parquet")
