@@ -4,8 +4,8 @@ import hashlib
 import math
 import random
 
-from eventmart.llm import lookup
 from eventmart.llm.vector_codes import encode_vectors, fit_codebooks, with_group_total
+from eventmart.operators import lookup
 
 SCHEMA = "vec_id long, embedding array<float>, label int, code string, error string"
 
@@ -77,4 +77,5 @@ def test_group_totals(spark, monkeypatch):
     for _ in range(2):
         got = with_group_total(table, "label", "error", "total").collect()
         assert len(got) == len(rows) and all(r.total == expected[r.label] for r in got)
-        monkeypatch.setattr(lookup, "guarded_broadcast", lambda totals, _: totals)  # as with too many groups
+        monkeypatch.setattr(lookup, "BROADCAST_ROWS", 1)  # as with too many groups
+        monkeypatch.setattr(lookup, "COMMON_ROWS", 12)
