@@ -13,7 +13,7 @@ from __future__ import annotations
 import html
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -23,11 +23,12 @@ from pyspark.sql import types as T
 from eventmart.llm.batches import with_text_columns
 from eventmart.llm.labelled_pages import LABELLED_PAGES
 
-# Comments, elements whose content is never text, and tags. Of the elements, only a drawing can be closed by its own tag.
+# Comments, elements whose content is never text, and tags, whose quoted values may hold a ">". Of the elements, only a
+# drawing can be closed by its own tag. What is not closed goes on to the end of the page, so no part is read twice.
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<svg(?:\s[^>]*)?/>"
-    r"|<(script|style|noscript|template|svg|textarea|select|button|iframe)(?=[\s/>]).*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][a-z0-9-]*)([^>]*)>|<[!?][^>]*>",
+    r"|<(script|style|noscript|template|svg|textarea|select|button|iframe)(?=[\s/>]).*?(?:</\1(?=[\s/>])[^>]*>|\Z)"
+    r"|<(/?)([a-z][a-z0-9-]*+)((?:=\s*+(?:\"[^\"]*+\"|'[^']*+')|[^>])*+)(?:>|\Z)|<[!?][^>]*+(?:>|\Z)",
     re.S | re.I,
 )
 NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>\"']+))", re.I)
@@ -47,6 +48,23 @@ PROSE_WORDS = 6
 # Elements without content, which are never open.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Elements whose end tag may be left out: those that end it when they begin, unless they lie in an element named last.
+PARAGRAPH_ENDS = frozenset(
+    "address article aside blockquote center details dialog dir div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
+    "header hgroup hr main menu nav ol p pre section table ul li dt dd".split()
+)
+TABLE = ("table", "td", "th", "caption", "button", "object")
+ENDED_BY = (
+    (("p",), PARAGRAPH_ENDS, TABLE),
+    (("li",), frozenset(["li"]), ("ul", "ol", "menu", *TABLE)),
+    (("dt", "dd"), frozenset(["dt", "dd"]), ("dl", *TABLE)),
+    (("td", "th"), frozenset("td th tr tbody thead tfoot".split()), ("table",)),
+    (("tr",), frozenset("tr tbody thead tfoot".split()), ("table",)),
+    (("tbody", "thead", "tfoot"), frozenset("tbody thead tfoot".split()), ("table",)),
+)
+ENDS = {name: [(ended, within) for ended, by, within in ENDED_BY if name in by] for _, by, _ in ENDED_BY for name in by}
+
 TEXT_FIELDS = T.StructType([T.StructField("text", T.StringType()), T.StructField("n_chars", T.LongType())])
 
 
@@ -84,6 +102,7 @@ def pieces_of(page: str) -> tuple[list[Piece], list[Element]]:
     out: list[Piece] = []
     elements = [Element("", (), 0)]
     stack = [0]
+    places: dict[str, list[int]] = defaultdict(list)  # of the open elements of each name in the stack
     at, tags, new_block = 0, 0, True
 
     def add(text: str) -> None:
@@ -92,23 +111,36 @@ def pieces_of(page: str) -> tuple[list[Piece], list[Element]]:
             out.append(Piece(html.unescape(text), stack[-1], tags, new_block))
             tags, new_block = 0, False
 
+    def last(names: Sequence[str]) -> int:
+        return max((places[name][-1] for name in names if places.get(name)), default=0)
+
+    def close(place: int) -> None:
+        while len(stack) > place:
+            places[elements[stack.pop()].name].pop()
+
     for m in MARKUP.finditer(page):
         add(page[at : m.start()])
         at = m.end()
         name = (m[3] or "").lower()
         if not name:
             continue
+        if page[at - 1] != ">":  # a tag that never ends is text
+            at = m.start()
+            break
         tags += 1
         new_block |= name not in INLINE
         if name == "br":
             add(" ")
         if m[2]:
-            for i in range(len(stack) - 1, 0, -1):
-                if elements[stack[i]].name == name:
-                    del stack[i:]
-                    break
-        elif name not in VOID and not m[4].endswith("/"):
+            if places.get(name):
+                close(places[name][-1])
+            continue
+        for ended, within in ENDS.get(name, ()):
+            if last(ended) > last(within):
+                close(last(ended))
+        if name not in VOID and not m[4].endswith("/"):
             elements.append(Element(name, marks_of(name, m[4]), stack[-1]))
+            places[name].append(len(stack))
             stack.append(len(elements) - 1)
     add(page[at:])
     return out, elements
@@ -183,22 +215,37 @@ def left_out(sizes: Sequence[int], pieces: Sequence[Piece], elements: Sequence[E
     for i in range(len(elements) - 1, 0, -1):
         words[elements[i].parent] += words[i]
     marked = [not marks.isdisjoint(e.marks) for e in elements]
-    for frame in [i for i, e in enumerate(elements) if marked[i] and 2 * words[i] > words[0] and e.name not in FURNITURE]:
-        # Elements around most words lie in each other, so those further out are settled by now.
-        within, out = [False] * len(elements), [False] * len(elements)
-        for i, e in enumerate(elements):
-            within[i] = i == frame or within[e.parent]
-            out[i] = out[e.parent] or (marked[i] and 2 * words[i] <= words[0]) or (marked[i] and e.name in FURNITURE)
-        prose = [0, 0]
-        for piece, n in zip(pieces, sizes):
-            if n >= PROSE_WORDS and not out[piece.element]:
-                prose[within[piece.element]] += n
-        if 10 * prose[0] >= prose[1]:
+    # Elements around most words lie in each other, the outer ones first.
+    frames = [i for i, e in enumerate(elements) if marked[i] and 2 * words[i] > words[0] and e.name not in FURNITURE]
+    apart = list(marked)
+    for frame in frames:
+        apart[frame] = False
+    apart = with_contents(apart, elements)
+    prose = [0] * len(elements)
+    for piece, n in zip(pieces, sizes):
+        if n >= PROSE_WORDS and not apart[piece.element]:
+            prose[piece.element] += n
+    for i in range(len(elements) - 1, 0, -1):
+        prose[elements[i].parent] += prose[i]
+    for frame in frames:
+        if 10 * (prose[0] - prose[frame]) >= prose[frame]:
             break
         marked[frame] = False
+    out = with_contents(marked, elements)
+    # The header of an article holds its title, which belongs to the article unlike the rest.
+    in_article, in_header, in_title = ([False] * len(elements) for _ in range(3))
+    for i, e in enumerate(elements):
+        in_article[i] = in_article[e.parent] or e.name == "article"
+        in_header[i] = not out[e.parent] and in_article[i] if e.name == "header" else in_header[e.parent] and not marked[i]
+        in_title[i] = in_header[i] and (in_title[e.parent] or e.name in HEADINGS)
+    return [o and not title for o, title in zip(out, in_title)]
+
+
+def with_contents(chosen: Sequence[bool], elements: Sequence[Element]) -> list[bool]:
+    """Whether each element is chosen or lies in a chosen one."""
     out = [False] * len(elements)
     for i, e in enumerate(elements):
-        out[i] = marked[i] or out[e.parent]
+        out[i] = chosen[i] or out[e.parent]
     return out
 
 

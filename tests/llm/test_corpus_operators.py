@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -169,6 +170,37 @@ def test_page_text_after_icons():
         assert html_text.main_text(page) == "A\nThe river rose in the night."
 
 
+LONG = "The river rose in the night and by morning the lower fields lay under water."
+
+
+def test_page_text_with_signs_in_attributes():
+    for image in ("<img alt='a > b' src=x>", '<img alt="x > y > z">', "<img title=it's>", "<img alt = '>'/>"):
+        assert html_text.main_text(f"<article><h1>A</h1><p>{LONG}{image}</p><p>{LONG}</p></article>") == f"A\n{LONG}\n{LONG}"
+
+
+def test_page_text_with_end_tags_left_out():
+    page = f"<article><h1>A</h1><p>{LONG}<p class='ad'>Buy now<p>{LONG}<ul><li>{LONG}<li class='ad'>Buy<li>{LONG}</ul>"
+    assert html_text.main_text(page) == f"A\n{LONG}\n{LONG}\n{LONG}\n{LONG}"
+    cells = f"<table><tr><td>{LONG}<td class='ad'>Buy<tr><td>{LONG}</table>"
+    assert html_text.main_text(f"<article><p>{LONG}{cells}</article>") == f"{LONG}\n{LONG}\n{LONG}"
+    nested = f"<ul><li class='ad'>Buy<ul><li>this</ul>now<li>{LONG}</ul>"
+    assert html_text.main_text(f"<article><h1>A</h1>{nested}</article>") == f"A\n{LONG}"
+
+
+def test_page_text_keeps_the_title_in_an_articles_header():
+    header = "<header><h1>River <b>rises</b></h1><p class='byline'>By the editors</p></header>"
+    assert html_text.main_text(f"<header><h1>Valley News</h1></header><article>{header}<p>{LONG}</p></article>") == f"River rises\n{LONG}"
+
+
+def test_page_text_of_large_broken_pages_takes_seconds():
+    many = 5_000_000
+    began = time.monotonic()
+    for part in ("<a ", "<div></span>", "<div class=ad>a b ", "<p>", "<a b='", "<!-", "<script", "</", "<li><p>", "<table><td>", "<svg ", "<"):
+        html_text.main_text(part * (many // len(part) // 12))
+        html_text.main_text(part * (many // len(part) // 12) + ">")
+    assert time.monotonic() - began < 60
+
+
 def test_licenses():
     found = licenses.find_licenses("Some code. Licensed under the Apache\nLicense, version 2.0! More. Released under the MIT License.")
     assert [f["license"] for f in found] == ["Apache-2.0", "MIT"]
