@@ -16,19 +16,22 @@ from eventmart.session import new_workspace, shared_dir
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents without any language: no text, or no letter in it. ``lang`` becomes the language found.
+    """Drop documents without any language: no text, or no letter in it. The language found fills ``lang`` where it is NULL.
 
-    If no document has a label to learn from, ``lang`` stays as it is.
+    If no document has a label to learn from, none is filled.
     """
     written = docs.where(F.col("text").rlike(r"\p{L}"))
     model = language.fit_languages(written)
     if not model.languages:
         return written
-    return language.identify_languages(written, model).withColumn("lang", F.col("lang_pred")).select(*docs.columns)
+    # The whole row travels as one column, so that none of its own are taken for the operator's.
+    rows = written.select(F.struct("*").alias("_row"), "text")
+    found = language.identify_languages(rows, model, keep=["_row"])
+    return found.select(*(F.coalesce("_row.lang", "lang_pred").alias("lang") if c == "lang" else F.col(f"_row.`{c}`") for c in docs.columns))
 
 
 def with_row_key(docs: DataFrame) -> DataFrame:
-    """Add ``row_key``, a number of each row of a stored table that sorts by doc_id, with NULL last.
+    """Add ``_row_key``, a number of each row of a stored table that sorts by doc_id, with NULL last.
 
     Its last 18 digits are the row's place: a hash of the file, and the row in it. They
     stay the same however often and in whatever parts the table is read.
@@ -36,31 +39,36 @@ def with_row_key(docs: DataFrame) -> DataFrame:
     number = "decimal(38,0)"
     first = F.coalesce(F.col("doc_id").cast("decimal(19,0)"), F.lit("9" * 19).cast("decimal(19,0)"))
     place = F.pmod(F.xxhash64("_metadata.file_path"), F.lit(10**9)) * 10**9 + F.col("_metadata.row_index")
-    return docs.withColumn("row_key", (first * F.lit(10**18).cast("decimal(19,0)") + place.cast("decimal(18,0)")).cast(number))
+    return docs.withColumn("_row_key", (first * F.lit(10**18).cast("decimal(19,0)") + place.cast("decimal(18,0)")).cast(number))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep one row of each text, that with the least doc_id."""
     keyed = with_row_key(docs)
-    copies = exact_dedup.exact_duplicates(keyed.select(F.col("row_key").alias("doc_id"), "text"))
-    dropped = copies.where(~F.col("kept")).select(F.col("doc_id").alias("row_key"))
-    return keyed.join(dropped, "row_key", "left_anti").select(*docs.columns)
+    copies = exact_dedup.exact_duplicates(keyed.select(F.col("_row_key").alias("doc_id"), "text"))
+    dropped = copies.where(~F.col("kept")).select(F.col("doc_id").alias("_row_key"))
+    return keyed.join(dropped, "_row_key", "left_anti").drop("_row_key")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep one row of each group of near copies, that with the least doc_id."""
     shared_dir(spark)
     keyed = with_row_key(docs)
-    groups = simhash.near_duplicate_groups(keyed.select(F.col("row_key").alias("doc_id"), "text"))
-    dropped = groups.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias("row_key"))
-    return keyed.join(dropped, "row_key", "left_anti").select(*docs.columns)
+    groups = simhash.near_duplicate_groups(keyed.select(F.col("_row_key").alias("doc_id"), "text"))
+    dropped = groups.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias("_row_key"))
+    return keyed.join(dropped, "_row_key", "left_anti").drop("_row_key")
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Take passages of earlier documents out of every text; documents with nothing left go."""
+    """Take passages of earlier documents out of every text; documents with nothing left go.
+
+    Line breaks and other white space stay, and ``n_chars`` follows the text where there is such a column.
+    """
     shared_dir(spark)
-    left = repeats.remove_repeats(docs).where(F.col("text") != "")
-    return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    rows = docs.select(F.struct("*").alias("_row"), "doc_id", "text")
+    left = repeats.remove_repeats(rows, keep=["_row", "text"], keep_spaces=True).where(F.col("text") != "")
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast(dict(docs.dtypes).get("n_chars", "long"))}
+    return left.select(*(new.get(c, F.col(f"_row.`{c}`")).alias(c) for c in docs.columns))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -27,7 +27,7 @@ from pyspark.sql.window import Window
 from tokenizers import Tokenizer
 
 from eventmart.llm.batches import with_text_columns
-from eventmart.llm.byte_bpe import byte_characters
+from eventmart.llm.byte_bpe import RARE_SPACE, byte_characters
 
 SEQUENCE = 4096
 SEPARATOR = 1
@@ -43,13 +43,16 @@ class _WordIds:
 
     The tokenizer splits at white space and drops it, so a text's ids are those of its
     words. Words are normalised together, split by the tokenizer's own pattern, and
-    each distinct part is merged once.
+    each distinct part is merged once. The string of a special token in a text is that token, as
+    the tokenizers library has it by default.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         split = json.loads(self.tokenizer.to_str())["pre_tokenizer"]["pretokenizers"][0]
         self.pattern = regex.compile(split["pattern"]["Regex"])
+        special = [regex.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = regex.compile("|".join(special) or r"(?!)", regex.I)
         self.characters = dict(enumerate(byte_characters()))
         self.words: dict[bytes, bytes] = {}
         self.parts: dict[str, bytes] = {}
@@ -61,6 +64,10 @@ class _WordIds:
             self.words.clear()
             self.parts.clear()
         new = [w.decode() for w in set().union(*words).difference(self.words)]
+        alone = {w for w in new if self.special.search(w) or RARE_SPACE.search(w)}
+        for word in alone:
+            self._encode(word)
+        new = [w for w in new if w not in alone]
         self._learn([w for w in new if w.isascii()], str.lower)
         self._learn([w for w in new if not w.isascii()], self.tokenizer.normalizer.normalize_str)
         return [b"".join(map(self.words.__getitem__, own)) for own in words]
@@ -69,14 +76,18 @@ class _WordIds:
         texts = normalise(" ".join(words)).split(" ") if words else []
         if len(texts) != len(words):  # other white space within a word became a space
             for word in words:
-                found = self.tokenizer.encode(word, add_special_tokens=False)
-                self.words[word.encode()] = np.array(found.ids, dtype="<u4").tobytes()
+                self._encode(word)
             return
         known = self.parts
         for word, text in zip(words, texts):
             parts = (text,) if text.isalpha() else self.pattern.findall(text)
             self.words[word.encode()] = b"".join([known[p] if p in known else self._merge(p) for p in parts])
 
+    def _encode(self, word: str) -> None:
+        """Leave a word to the tokenizer as a whole, as one with a special token's string or a rare space in it."""
+        found = self.tokenizer.encode(word, add_special_tokens=False)
+        self.words[word.encode()] = np.array(found.ids, dtype="<u4").tobytes()
+
     def _merge(self, part: str) -> bytes:
         tokens = self.tokenizer.model.tokenize(part.encode().decode("latin-1").translate(self.characters))
         self.parts[part] = ids = np.array([t.id for t in tokens], dtype="<u4").tobytes()

@@ -14,6 +14,7 @@ all documents costs no more per group than a rare one and no pairs are formed.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 
 import numpy as np
@@ -30,6 +31,9 @@ GROUP_BYTES = 8_000_000
 RANGE_BYTES = 24_000_000
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
+SPACES = " \t\n\v\f\r"
+WORD_AND_SPACE = re.compile(f"[^{SPACES}]+[{SPACES}]*")
+
 SENT = "range int, grp int, step int, hashes binary, extra binary"
 ANSWER = "grp int, range int, step int, bits binary"
 
@@ -141,11 +145,19 @@ def _answer(sent: pa.Table) -> pa.Table:
     )
 
 
-def remove_repeats(docs: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def words_left(text: str | None, stays: np.ndarray) -> str:
+    """The words of ``text`` that stay, each with the white space after it; a text that loses none is unchanged."""
+    if text is None or stays.all():
+        return text or ""
+    kept = [word for word, s in zip(WORD_AND_SPACE.findall(text), stays.tolist()) if s]
+    return "".join(kept).rstrip(SPACES)
+
+
+def remove_repeats(docs: DataFrame, keep: list[str] | None = None, keep_spaces: bool = False) -> DataFrame:
     """Take from every text the words that lie in a passage which a document with a smaller doc_id also has.
 
     Returns the input columns (or ``keep`` of them) with ``text`` as the words left,
-    joined by single spaces, and ``n_words`` and ``n_removed``. Passages are judged on
+    joined by single spaces or, with ``keep_spaces``, by the white space of the text, and ``n_words`` and ``n_removed``. Passages are judged on
     the texts as they came. A NULL text has no words. Rows with equal doc_id take
     nothing from each other; a row without one counts as the last.
     """
@@ -183,8 +195,12 @@ def remove_repeats(docs: DataFrame, keep: list[str] | None = None) -> DataFrame:
         np.add.at(change, found.starts[earlier] + WINDOW, -1)
         stays = np.cumsum(change)[:-1] == 0
         left, removed = [], []
-        for words, own_stay in zip(texts.words, np.split(stays, np.cumsum(texts.counts)[:-1])):
+        originals = group.column("text").to_pylist() if keep_spaces else texts.words
+        for original, words, own_stay in zip(originals, texts.words, np.split(stays, np.cumsum(texts.counts)[:-1])):
             removed.append(int(len(words) - own_stay.sum()))
+            if keep_spaces:
+                left.append(words_left(original, own_stay))
+                continue
             left.append(b" ".join([w for w, s in zip(words, own_stay.tolist()) if s] if removed[-1] else words).decode())
         out = {c: group.column(c) for c in kept} | {"n_words": pa.array(texts.counts), "n_removed": pa.array(removed, pa.int64())}
         if "text" in out:

@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from eventmart.llm import byte_bpe, exact_dedup, html_text, language, licenses, packing, quality, repeats, simhash, toxicity
 
@@ -170,6 +171,19 @@ def test_page_text_after_icons():
         assert html_text.main_text(page) == "A\nThe river rose in the night."
 
 
+def test_word_ids_do_not_depend_on_the_texts_beside():
+    path = tokenizer("word_bpe_49k.json")
+    library = Tokenizer.from_file(path)
+    rng = random.Random(8)
+    parts = ["<|endoftext|>", "<|STARTOFTEXT|>", "<|startoftext|>", "<|", "é", "River", "it's", "12", " ", "\u00a0", "\u2028", "\t", "\x85", "漢字", "İ", "!?", "ﬁ"]
+    texts = ["".join(rng.choice(parts) for _ in range(rng.randrange(9))) for _ in range(4_000)] + ["é<|endoftext|>", "a\u00a0b"]
+    expected = [library.encode(t, add_special_tokens=False).ids for t in texts]
+    for size in (1, 7, len(texts)):  # in batches of different company
+        own = packing._WordIds(path)
+        got = [np.frombuffer(ids, dtype="<u4").tolist() for i in range(0, len(texts), size) for ids in own.of(texts[i : i + size])]
+        assert got == expected
+
+
 LONG = "The river rose in the night and by morning the lower fields lay under water."
 
 

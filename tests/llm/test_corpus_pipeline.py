@@ -28,3 +28,43 @@ def test_copies_go_by_row_and_not_by_id(spark, tmp_path):
         assert sorted((r.text, r.doc_id) for r in left if r.text not in ("", "x")) == [(three, None), (one, 1), (two, 2)]
     exact = corpus_pipeline.drop_exact_copies(spark, docs, "").collect()
     assert {(r.text, r.doc_id) for r in exact if r.text in ("", "x")} == {("", top), ("x", -top)}
+
+
+def test_all_stages_on_rows_with_columns_of_their_own(spark, tmp_path):
+    def prose(word, n=60):
+        return " ".join(f"{word}{k}" for k in range(n))
+
+    shared = prose("shared", 55)
+    texts = {
+        1: (prose("river") + "\n\n    indented = code\n" + shared, "en"),
+        2: ("Other words\nfirst. " + shared + "\n\nand the\tend", None),
+        3: (prose("river") + "\n\n indented = code\n" + shared, "en"),  # a copy but for spaces
+        4: (prose("river") + "\n\n    indented = code\n" + shared + " more", "en"),  # nearly a copy
+        5: (shared, "en"),  # nothing else in it
+        6: ("12 ...", "en"), 7: (None, "en"),
+        8: (prose("piedra"), "es"),
+    }
+    # Columns that the operators would name the same, with values of their own.
+    schema = "doc_id long, text string, lang string, score string, n_words string, ids string, n_chars int, `a.b` int"
+    rows = [(i, t, lang, "0.77", "w", "i", len(t or ""), i) for i, (t, lang) in texts.items()]
+    docs = spark.createDataFrame(rows, schema)
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    left = {}
+    for number, (name, stage) in enumerate(corpus_pipeline.STAGES[:-1]):
+        docs = spark.read.parquet(str(tmp_path / (f"{number}" if number else "documents.parquet")))
+        out = stage(spark, docs, str(tmp_path))
+        assert out.schema == docs.schema
+        out.write.parquet(str(tmp_path / f"{number + 1}"))
+        left[name] = {r.doc_id: r for r in spark.read.parquet(str(tmp_path / f"{number + 1}")).collect()}
+    assert [sorted(rows) for rows in left.values()] == [[1, 2, 3, 4, 5, 8], [1, 2, 4, 5, 8], [1, 2, 5, 8], [1, 2, 8]]
+    last = left["repeated passages"]
+    assert last[1].text == texts[1][0] and last[8].lang == "es" and last[2].lang in ("en", "es")
+    assert last[2].text == "Other words\nfirst. and the\tend" and last[2].n_chars == len(last[2].text)
+    assert all((r.score, r.n_words, r.ids, r["a.b"]) == ("0.77", "w", "i", i) for i, r in last.items())
+    packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert sorted(r.doc_id for r in packed) == [1, 2, 8] and len({r.sequence_id for r in packed}) == 1
+
+
+def test_run_on_an_empty_table(spark, tmp_path):
+    spark.createDataFrame([], SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
+    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
