@@ -1,40 +1,65 @@
 """Dropping repeated events from the landing stream, keeping the first arrival.
 
-Spark's streaming deduplication keeps one row per identity (NULLs equal). A
-kept identity's state expires once the landing-time watermark (latest landing
-seen minus the delay) passes its landing time plus the delay, so with a delay
-of half the horizon an identity is remembered for at least the full seven
-days after it was kept, and forgotten as soon as the stream has moved past
-them. The stream is read in landing order, so the first copy seen is the
-earliest landed one and no row is ever behind the watermark.
+Spark keeps the landing time of the last kept row for each identity. Of the rows of one
+micro-batch the earliest landed comes first, in whatever files and order they were read, and a
+row is kept if none of its identity was kept in the seven days before it. Once the
+stream's landing time has passed those days, a timer drops the state.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from eventmart.sources.catalog import guarded_broadcast
 
 IDENTITY = ["property_id", "user_pseudo_id", "event_timestamp", "event_name"]
-# Watermark delay: half of the seven-day dedup horizon (state lives for twice the delay).
-DEDUP_HORIZON = "84 hours"
-OUTPUT = ["property_id", "user_pseudo_id", "event_timestamp", "event_name", "shard_suffix", "landed_at"]
+HORIZON_MICROS = 7 * 86_400_000_000
+OUTPUT = "property_id string, user_pseudo_id string, event_timestamp bigint, event_name string, shard_suffix string, landed_at timestamp"
+NO_ROWS = pd.DataFrame({"shard_suffix": pd.Series(dtype=str), "landed_at": pd.Series(dtype="datetime64[ns]")})
+
+
+def first_arrivals(identity: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Keep the rows of one identity that landed more than the horizon after the last kept one."""
+    if state.hasTimedOut:
+        state.remove()
+        return
+    rows = pd.concat([NO_ROWS, *parts]).sort_values(["landed", "shard_suffix"])
+    last = state.get[0] if state.exists else None
+    kept = []
+    for place, landed in enumerate(rows["landed"]):
+        if last is None or landed - last > HORIZON_MICROS:
+            kept.append(place)
+            last = int(landed)
+    state.update((last,))
+    # The timer must lie after the stream's present landing time.
+    state.setTimeoutTimestamp(max((last + HORIZON_MICROS) // 1000, state.getCurrentWatermarkMs()) + 1)
+    if kept:
+        out = rows.iloc[kept][["shard_suffix", "landed_at"]].reset_index(drop=True)
+        for i, name in enumerate(IDENTITY):
+            out.insert(i, name, pd.Series([identity[i]] * len(out), dtype=object if isinstance(identity[i], str | None) else None))
+        yield out
 
 
 def dedup_landing(stream: DataFrame, streams: DataFrame) -> DataFrame:
     """First arrival per identity among landed rows with a timestamp, tagged with their property.
 
-    ``streams`` is the static stream catalogue, broadcast after a size check.
+    Batches must come in landing order; the rows within one need not. ``streams`` is the static
+    stream catalogue, broadcast after a size check.
     """
     tagged = stream.where(F.col("event_timestamp").isNotNull()).join(
         guarded_broadcast(streams.select("stream_id", "property_id")), "stream_id"
     )
     return (
-        tagged.withWatermark("landed_at", DEDUP_HORIZON)
-        .dropDuplicatesWithinWatermark(IDENTITY)
-        .select(*OUTPUT)
+        tagged.select(*IDENTITY, "shard_suffix", "landed_at", F.unix_micros("landed_at").alias("landed"))
+        .withWatermark("landed_at", "0 seconds")
+        .groupBy(*IDENTITY)
+        .applyInPandasWithState(first_arrivals, OUTPUT, "last_kept bigint", "append", GroupStateTimeout.EventTimeTimeout)
     )
 
 
