@@ -128,11 +128,15 @@ def fit_languages(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> L
     Every language with a label is learnt. Only this sample reaches the driver. Rows
     without text or label are left out.
     """
-    known = docs.where(F.col("text").isNotNull() & F.col("lang").isNotNull()).select("doc_id", "lang")
+    known = docs.where(F.col("text").isNotNull() & F.col("lang").isNotNull()).select("doc_id", "lang", "text")
     # Each task ranks its own rows first and passes on at most ``per_language`` of each language.
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = known.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= per_language).drop("rank")
-    texts = docs.select("doc_id", "text").where(F.col("text").isNotNull()).join(F.broadcast(chosen), "doc_id")
+    ranked = known.select("doc_id", "lang").withColumn("rank", F.row_number().over(order))
+    chosen = ranked.where(F.col("rank") <= per_language).select("doc_id", "lang").distinct()
+    texts = known.join(F.broadcast(chosen), ["doc_id", "lang"])
+    # Rows that share an id all come back, so the sample is cut to its size again.
+    again = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id", F.xxhash64("text"))
+    texts = texts.withColumn("rank", F.row_number().over(again)).where(F.col("rank") <= per_language)
     rows = texts.select("text", "lang").collect()
     return train([r.text for r in rows], [r.lang for r in rows])
 
@@ -144,6 +148,7 @@ class _WordRows(dict):
         self.model = model
         self.scores = np.zeros((0, len(model.languages)))
         self.letters = np.zeros(0, dtype=np.int64)
+        self.told = np.zeros(0, dtype=np.int64)  # letters of words that speak for some language
 
     def __missing__(self, word: str) -> int:
         self[word] = row = len(self)
@@ -152,11 +157,15 @@ class _WordRows(dict):
     def rows(self, texts: list[str]) -> list[np.ndarray]:
         if len(self) > min(CACHED_WORDS, HELD_SCORES // max(1, len(self.model.languages))):
             self.clear()
-            self.scores, self.letters = self.scores[:0], self.letters[:0]
+            self.scores, self.letters, self.told = self.scores[:0], self.letters[:0], self.told[:0]
         index = [np.fromiter(map(self.__getitem__, text.split()), dtype=np.int64) for text in texts]
         new = list(islice(self, len(self.letters), None))
-        self.scores = np.concatenate([self.scores, self.model.word_scores(new)])
-        self.letters = np.concatenate([self.letters, np.array([sum(map(str.isalpha, w)) for w in new], dtype=np.int64)])
+        scores = self.model.word_scores(new)
+        letters = np.array([sum(map(str.isalpha, w)) for w in new], dtype=np.int64)
+        telling = scores.any(axis=1) if scores.shape[1] > 1 else np.array([script_of(w) in self.model.scripts for w in new], dtype=bool)
+        self.scores = np.concatenate([self.scores, scores])
+        self.letters = np.concatenate([self.letters, letters])
+        self.told = np.concatenate([self.told, letters * telling])
         return index
 
 
@@ -200,7 +209,10 @@ def label_words(scores: list[np.ndarray]) -> list[np.ndarray]:
 
 
 def identify(texts: list[str], model: LanguageModel, rows: _WordRows | None = None) -> tuple[list[str], np.ndarray]:
-    """The language that most letters of each text belong to, and their share of all its letters."""
+    """The language that most letters of each text belong to, and their share of all its letters.
+
+    Words in a script that no known language uses count for none, so a text of such words scores 0.
+    """
     rows = _WordRows(model) if rows is None else rows
     k = len(model.languages)
     # With many languages, texts go in smaller batches; a word has two characters or more with the space after it.
@@ -216,8 +228,9 @@ def identify(texts: list[str], model: LanguageModel, rows: _WordRows | None = No
             names.append(UNDETERMINED)
             continue
         per = np.bincount(labels, held, k)
-        names.append(model.languages[int(per.argmax())])
-        shares[i] = per.max() / per.sum()
+        best = int(per.argmax())
+        names.append(model.languages[best])
+        shares[i] = rows.told[words][labels == best].sum() / per.sum()
     return names, shares
 
 

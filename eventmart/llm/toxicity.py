@@ -21,6 +21,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 from eventmart.llm.batches import with_text_columns
 
@@ -212,9 +213,13 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, toxic: int = SAMPLE_TOXIC,
     order = F.xxhash64("doc_id")
     chosen = known.where("toxic = 1").orderBy(order, "doc_id").limit(toxic).unionByName(
         known.where("toxic = 0").orderBy(order, "doc_id").limit(clean)
-    )
+    ).distinct()
     texts = docs.where(F.col("text").isNotNull()).select("doc_id", "text")
-    rows = texts.join(F.broadcast(chosen), "doc_id").orderBy(order, "doc_id", "text").collect()
+    # Rows that share an id all come back, so the sample is cut to its size again.
+    rank = F.row_number().over(Window.partitionBy("toxic").orderBy(order, "doc_id", F.xxhash64("text")))
+    ranked = texts.join(F.broadcast(chosen), "doc_id").withColumn("rank", rank)
+    sample = ranked.where(F.col("rank") <= F.when(F.col("toxic") == 1, toxic).otherwise(clean))
+    rows = sample.orderBy(order, "doc_id", "text").collect()
     return train([r.text for r in rows], [int(r.toxic) for r in rows], share)
 
 

@@ -171,6 +171,23 @@ def test_page_text_after_icons():
         assert html_text.main_text(page) == "A\nThe river rose in the night."
 
 
+def test_samples_stay_within_their_size_where_ids_repeat(spark, monkeypatch):
+    docs = spark.createDataFrame([(i % 2, f"text {i}", "en") for i in range(400)], "doc_id long, text string, lang string")
+    sizes = []
+    monkeypatch.setattr(language, "train", lambda texts, langs: sizes.append(len(texts)))
+    language.fit_languages(docs, per_language=30)
+    monkeypatch.setattr(toxicity, "train", lambda texts, toxic, share: sizes.append((sum(toxic), len(toxic))))
+    labels = spark.createDataFrame([(i % 2, i % 2) for i in range(50)], "doc_id long, toxic int")
+    toxicity.fit_toxicity(docs, labels, toxic=7, clean=11)
+    assert sizes == [30, (7, 18)]
+
+
+def test_unknown_scripts_speak_for_no_language():
+    model = language.train(["the river rose in the night"] * 3 + ["el rio subio de noche"] * 3, ["en"] * 3 + ["es"] * 3)
+    (_, half), shares = language.identify(["Το ποτάμι ανέβηκε", "the river ποτάμι"], model)
+    assert shares[0] == 0 and half == "en" and shares[1] == pytest.approx(8 / 14)
+
+
 def test_word_ids_do_not_depend_on_the_texts_beside():
     path = tokenizer("word_bpe_49k.json")
     library = Tokenizer.from_file(path)
