@@ -442,11 +442,14 @@ FROM a WHERE event_name IN ('resource_earn', 'resource_spend') GROUP BY ALL
 def app_version_adoption(spark: SparkSession, root: str) -> DataFrame:
     """Share of each day's active installs seen on each app version."""
     ev = dedup_events(spark, root, app_version=F.col("app_info.version")).where(_user().isNotNull())
-    per_version = ev.groupBy("property_id", "day", "app_version").agg(_users().alias("users"))
-    per_day = ev.groupBy("property_id", "day").agg(_users().alias("day_users"))
-    return per_version.join(per_day, ["property_id", "day"]).select(
-        "property_id", "day", "app_version", "users", (F.col("users") / F.col("day_users")).alias("share")
-    )
+    # One row per install and day with its versions; counting each install at its first one gives the day's total.
+    installs = ev.groupBy("property_id", "day", "user_pseudo_id").agg(F.collect_set(F.struct("app_version")).alias("versions"))
+    seen = installs.select("property_id", "day", F.posexplode("versions").alias("place", "seen"))
+    users = seen.groupBy("property_id", "day", F.col("seen.app_version").alias("app_version")).agg(
+        F.count(F.lit(1)).alias("users"), F.count(F.when(F.col("place") == 0, 1)).alias("first")
+    )
+    share = F.col("users") / F.sum("first").over(Window.partitionBy("property_id", "day"))
+    return users.select("property_id", "day", "app_version", "users", share.alias("share"))
 
 
 APP_VERSION_ADOPTION_SQL = EVENTS_CTE + """
