@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventmart.llm import exact_dedup, language, packing, repeats, simhash
@@ -24,10 +24,19 @@ def identify_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
     model = language.fit_languages(written)
     if not model.languages:
         return written
-    # The whole row travels as one column, so that none of its own are taken for the operator's.
-    rows = written.select(F.struct("*").alias("_row"), "text")
-    found = language.identify_languages(rows, model, keep=["_row"])
-    return found.select(*(F.coalesce("_row.lang", "lang_pred").alias("lang") if c == "lang" else F.col(f"_row.`{c}`") for c in docs.columns))
+    found = language.identify_languages(set_apart(written), model, keep=["_rest", "text"])
+    return put_back(found, docs, text=F.col("text"), lang=F.coalesce("_rest.lang", "lang_pred"))
+
+
+def set_apart(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text``, and all other columns as one, so that none of them is taken for an operator's own."""
+    rest = [F.col(f"`{c}`") for c in docs.columns if c != "text"]
+    return docs.select("doc_id", "text", F.struct(*rest).alias("_rest"))
+
+
+def put_back(found: DataFrame, docs: DataFrame, **new: Column) -> DataFrame:
+    """The columns of ``docs`` again, with the ``new`` ones in their place."""
+    return found.select(*(new.get(c, F.col(f"_rest.`{c}`")).alias(c) for c in docs.columns))
 
 
 def with_row_key(docs: DataFrame) -> DataFrame:
@@ -65,10 +74,9 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> D
     Line breaks and other white space stay, and ``n_chars`` follows the text where there is such a column.
     """
     shared_dir(spark)
-    rows = docs.select(F.struct("*").alias("_row"), "doc_id", "text")
-    left = repeats.remove_repeats(rows, keep=["_row", "text"], keep_spaces=True).where(F.col("text") != "")
-    new = {"text": F.col("text"), "n_chars": F.length("text").cast(dict(docs.dtypes).get("n_chars", "long"))}
-    return left.select(*(new.get(c, F.col(f"_row.`{c}`")).alias(c) for c in docs.columns))
+    left = repeats.remove_repeats(set_apart(docs), keep=["_rest", "text"], keep_spaces=True).where(F.col("text") != "")
+    length = F.length("text").cast(dict(docs.dtypes).get("n_chars", "long"))
+    return put_back(left, docs, text=F.col("text"), n_chars=length)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -5,24 +5,25 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
-# Texts handed to a function at once hold at most this many characters, unless one text alone is longer.
-SLICE_CHARS = 4_000_000
+# Texts handed to a function at once hold at most this many bytes, unless one text alone is longer.
+SLICE_BYTES = 4_000_000
 
 
-def slices(texts: Sequence[str]) -> Iterator[tuple[int, int]]:
-    """Consecutive index ranges whose texts together stay within ``SLICE_CHARS``."""
-    start = size = 0
-    for i, text in enumerate(texts):
-        if size and size + len(text) > SLICE_CHARS:
+def slices(sizes: Sequence[int]) -> Iterator[tuple[int, int]]:
+    """Consecutive index ranges of texts, given by their sizes, that together stay within ``SLICE_BYTES``."""
+    start = total = 0
+    for i, size in enumerate(sizes):
+        if total and total + size > SLICE_BYTES:
             yield start, i
-            start, size = i, 0
-        size += len(text)
-    if start < len(texts):
-        yield start, len(texts)
+            start, total = i, 0
+        total += size
+    if start < len(sizes):
+        yield start, len(sizes)
 
 
 def with_text_columns(
@@ -47,9 +48,9 @@ def with_text_columns(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [t or "" for t in batch.column(text).to_pylist()]
-            for a, b in slices(texts):
-                got = compute(texts[a:b])
+            texts = batch.column(text)
+            for a, b in slices(pc.fill_null(pc.binary_length(texts), 0).to_pylist()):
+                got = compute([t or "" for t in texts.slice(a, b - a).to_pylist()])
                 own = [pa.array(got[f.name], type=kind) for f, kind in zip(fields, arrow)]
                 yield pa.RecordBatch.from_arrays([batch.column(c).slice(a, b - a) for c in kept] + own, names=names)
 
