@@ -11,6 +11,8 @@ scalars per event instead of whole parameter arrays.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,13 +72,15 @@ def first_open_millis() -> Column:
     return F.expr(bag_min_sql(UP, "first_open_time", "int_value"))
 
 
-def dedup_events(spark: SparkSession, root: str, **fields: Column) -> DataFrame:
+def dedup_events(spark: SparkSession, root: str, landed_before: dt.datetime | None = None, **fields: Column) -> DataFrame:
     """Deduplicated events with ``property_id``, ``load_profile``, identity, ``day`` and ``fields``.
 
-    ``day`` is the event's calendar day at UTC+7.
+    ``day`` is the event's calendar day at UTC+7. With ``landed_before``, rows that landed then or later don't exist.
     """
     cat = Catalog(spark, root)
     raw = read_events(spark, cat.events_path).where(F.col("event_timestamp").isNotNull())
+    if landed_before is not None:
+        raw = raw.where(F.col("landed_at") < F.lit(landed_before))
     tagged = cat.with_property(raw, "load_profile")
     slim = tagged.select(
         "property_id",
