@@ -21,6 +21,8 @@ from pyspark.sql import types as T
 
 from eventmart.llm.batches import with_text_columns
 
+WORD = re.compile(r"[^\W_]+")
+
 # Names that short notices give a license. Versions are words of the name.
 NAMES = {
     "Apache-1.1": ["Apache Software License, Version 1.1"],
@@ -42,13 +44,22 @@ NAMES = {
     "Zlib": ["zlib License"],
     "CC0-1.0": ["CC0 1.0", "Creative Commons Zero 1.0"],
 }
-# The GNU licenses, by the word before "General" and the versions there are of each.
-GNU = [("GPL", "", ("1", "2", "3")), ("LGPL", "Lesser", ("2.1", "3")), ("LGPL", "Library", ("2",)), ("AGPL", "Affero", ("3",))]
+# The GNU licenses, by the word before "General", with the versions there are of each and their dates.
+GNU = [
+    ("GPL", "", {"1": "February 1989", "2": "June 1991", "3": "29 June 2007"}),
+    ("LGPL", "Lesser", {"2.1": "February 1999", "3": "29 June 2007"}),
+    ("LGPL", "Library", {"2": "June 1991"}),
+    ("AGPL", "Affero", {"3": "19 November 2007"}),
+]
 # What Creative Commons licenses ask for besides the name, and their versions.
 TERMS = {"NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"}
 COMMONS = ["BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND"]
 COMMONS_VERSIONS = ["1.0", "2.0", "2.5", "3.0", "4.0"]
 OPENINGS = ["Licensed under {}", "This work is licensed under the {}", "Released under the {}", "Released under the terms of the {}"]
+# Before names so short that every word has to be there; a longer name would be found without it, where a text just mentions it.
+LABEL, LABELLED_WORDS = "License: {}", 3
+# How metadata name a license by its identifier. "License: MIT" alone is not looked for, since "mit" is also a German word.
+IDENTIFIED = "SPDX-License-Identifier: {}"
 
 _BSD = (
     "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
@@ -87,6 +98,9 @@ WORDINGS = [
     ("Zlib", "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and "
      "redistribute it freely, subject to the following restrictions:"),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    # Headings of whole license texts.
+    ("Apache-2.0", "Apache License Version 2.0, January 2004"),
+    ("MPL-2.0", "Mozilla Public License Version 2.0 1. Definitions"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("MPL-1.1", "The contents of this file are subject to the Mozilla Public License Version 1.1"),
     ("EPL-1.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public License v1.0"),
@@ -99,10 +113,11 @@ def _templates() -> list[tuple[str, str]]:
     out = list(WORDINGS)
     named = [(key, name) for key, names in NAMES.items() for name in names]
     for short, word, versions in GNU:
-        for v in versions:
+        for v, date in versions.items():
             key = f"{short}-{v if '.' in v else v + '.0'}"
             full = f"GNU {word} General Public License"
             named += [(key, f"{full}, version {v}"), (key, f"{full} v{v}"), (key, f"{short} version {v}"), (key, f"{short} {v}"), (key, f"{short}v{v}")]
+            out.append((key, f"{full} Version {v}, {date} Copyright {date[-4:]} Free Software Foundation"))
             out.append((key, f"This program is free software: you can redistribute it and/or modify it under the terms of the {full} as published by the Free Software "
                         f"Foundation, either version {v} of the License, or (at your option) any later version."))
             out.append((key, f"This program is free software: you can redistribute it and/or modify it under the terms of the {full} version {v} "
@@ -113,6 +128,10 @@ def _templates() -> list[tuple[str, str]]:
             key = f"CC-{kind}-{v}"
             named += [(key, f"CC {kind} {v}"), (key, f"Creative Commons {terms} {v}")]
             out.append((key, f"This work is licensed under a Creative Commons {terms} {v} International License."))
+    identifiers = sorted({key for key, _ in out + named if " " not in key})
+    out += [(key, IDENTIFIED.format(key)) for key in identifiers]
+    named += [(key, key) for key in identifiers if "-" in key and key != "MIT-0"]
+    out += [(key, LABEL.format(name)) for key, name in named if len(WORD.findall(name)) <= LABELLED_WORDS]
     return out + [(key, opening.format(name)) for key, name in named for opening in OPENINGS]
 
 
@@ -133,7 +152,6 @@ TELLING_NAMES = frozenset(
 TELLING_CONDITIONS = frozenset(("subject", "endorse", "advertising"))
 VERSION = re.compile(r"([al]?gpl)?v?([1-9])")
 MIN_COVERAGE = 0.8
-WORD = re.compile(r"[^\W_]+")
 
 FOUND = T.StructType(
     [

@@ -259,6 +259,23 @@ def test_related_licenses_get_their_own_names():
     assert licenses.find_licenses("Released under the Old House License.") == []
 
 
+def test_identifiers_and_headings_name_their_license():
+    named = {f"// SPDX-License-Identifier: {key}\nint main() {{ return 1; }}": key for key, _ in licenses.TEMPLATES if " " not in key}
+    assert len(named) > 40
+    named |= {
+        "License: Apache-2.0": "Apache-2.0",
+        "License: GPLv3": "GPL-3.0",
+        "## License\n\nMIT License": "MIT",
+        "SPDX-License-Identifier: LGPL-2.1-or-later": "LGPL-2.1",
+        "GNU LESSER GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007\n\nCopyright (C) 2007 Free Software Foundation, Inc.": "LGPL-3.0",
+        "GNU GENERAL PUBLIC LICENSE\nVersion 2, June 1991\n\nCopyright (C) 1989, 1991 Free Software Foundation, Inc.": "GPL-2.0",
+        "Apache License\nVersion 2.0, January 2004\nhttp://www.apache.org/licenses/": "Apache-2.0",
+    }
+    assert {text: [f["license"] for f in licenses.find_licenses(text)] for text in named} == {text: [key] for text, key in named.items()}
+    for text in ("Eine License mit Folgen.", "The GNU General Public License version 3 is long.", "SPDX-License-Identifier: none"):
+        assert licenses.find_licenses(text) == []
+
+
 def test_languages_and_spans():
     en, de = "the river was high and the road was closed", "der Fluss war hoch und die Straße war gesperrt"
     model = language.train([en, de], ["en", "de"])
