@@ -4,6 +4,7 @@ import datetime as dt
 
 from eventmart.schema import APP_STREAMS
 from eventmart.streaming import dedup_landing, landing_stream, run_to_end, start_dedup
+from eventmart.streaming.dedup import OUTPUT, first_arrivals
 from rawrows import raw_frame
 
 
@@ -34,3 +35,13 @@ def test_first_arrival_is_kept_whatever_file_it_is_in(spark, tmp_path):
         ("u", "a", landed(1)), ("u", "a", landed(8, 1)), ("u", "a", landed(19)),
         (None, "a", landed(1)), (None, "a", landed(9)), ("v", None, landed(4)), ("v", "a", landed(6)),
     }
+
+
+def test_first_arrivals_need_no_python_for_each_identity(spark):
+    def frame(*days):
+        return spark.createDataFrame([("p", None, 5, "a", "s", landed(day)) for day in days], OUTPUT)
+
+    found = first_arrivals(frame(8, 9, 10, 16, 17, 18), frame(1))
+    # The 9th is more than seven days after the 1st, and the 17th more than seven days after the 9th.
+    assert sorted(r.landed_at.day for r in found.collect()) == [9, 17]
+    assert "Python" not in found._jdf.queryExecution().executedPlan().toString()
