@@ -8,7 +8,7 @@ are the state: those that landed more than seven days before the batch are not r
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,7 +17,7 @@ from eventmart.sources.catalog import guarded_broadcast
 from eventmart.streaming.batches import committed, read_batches, write_once
 
 IDENTITY = ["property_id", "user_pseudo_id", "event_timestamp", "event_name"]
-HORIZON_DAYS = 7
+HORIZON_MICROS = 7 * 86_400_000_000
 OUTPUT = "property_id string, user_pseudo_id string, event_timestamp bigint, event_name string, shard_suffix string, landed_at timestamp"
 
 
@@ -32,10 +32,6 @@ def dedup_landing(stream: DataFrame, streams: DataFrame) -> DataFrame:
     return tagged.select(*IDENTITY, "shard_suffix", "landed_at")
 
 
-def _horizon() -> Column:
-    return F.make_dt_interval(F.lit(HORIZON_DAYS))
-
-
 def first_arrivals(rows: DataFrame, kept: DataFrame) -> DataFrame:
     """The ``rows`` that landed more than the horizon after the last kept one of their identity (NULLs equal)."""
     both = rows.withColumn("old", F.lit(False)).unionByName(kept.withColumn("old", F.lit(True)))
@@ -45,10 +41,8 @@ def first_arrivals(rows: DataFrame, kept: DataFrame) -> DataFrame:
         F.array_sort(F.collect_set(F.when(~F.col("old"), landing))).alias("landings"),
     )
 
-    horizon = _horizon()
-
     def keep(state, row):
-        due = state["last"].isNull() | (row["landed_at"] > state["last"] + horizon)
+        due = state["last"].isNull() | (F.unix_micros(row["landed_at"]) - F.unix_micros(state["last"]) > HORIZON_MICROS)
         return F.when(due, F.struct(row["landed_at"].alias("last"), F.concat(state["rows"], F.array(row)).alias("rows"))).otherwise(state)
 
     none = F.array().cast("array<struct<landed_at:timestamp,shard_suffix:string>>")
@@ -62,7 +56,7 @@ def keep_first_arrivals(batch: DataFrame, table_path: str, batch_id: int) -> Non
     if committed(spark, table_path, batch_id):
         return
     with computed_once(batch) as rows:
-        begin = rows.agg(F.unix_micros(F.min("landed_at") - _horizon()).alias("begin")).first().begin
+        begin = rows.agg((F.unix_micros(F.min("landed_at")) - HORIZON_MICROS).alias("begin")).first().begin
         kept = read_batches(spark, table_path, OUTPUT, before=batch_id)
         write_once(first_arrivals(rows, kept.where(F.col("landed_at") >= F.timestamp_micros(F.lit(begin)))), table_path, batch_id)
 
