@@ -207,7 +207,7 @@ def backfill_keyed_dates(
     day = d1
     while day <= d2:
         first = day == d1
-        flatten_keyed(run.tables, run.raw, day, full_refresh=first)
+        flatten_keyed(run.tables, run.raw, day, full_refresh=first, keys_first=True)
         base_keyed(run.tables, day, full_refresh=first)
         day += ONE_DAY
     return run.tables.flatten()

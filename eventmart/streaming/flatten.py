@@ -16,10 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventmart.functions import surrogate_key
-from eventmart.operators.keys import only_new
 from eventmart.operators.sinks import Layout, append, read_table, table_exists
 from eventmart.plans.flatten import event_fields, flatten_schema
-from eventmart.plans.loads import first_arrival
+from eventmart.plans.loads import unseen_arrivals
 from eventmart.plans.profiles import KEYED
 
 
@@ -28,7 +27,7 @@ def insert_new_keys(batch: DataFrame, stream_ids: Sequence[str], table_path: str
     spark = batch.sparkSession
     rows = batch.where(F.col("stream_id").isin(list(stream_ids))).withColumn("surrogate_key", surrogate_key())
     stored = read_table(spark, table_path, flatten_schema(spark, KEYED)) if table_exists(spark, table_path) else None
-    fresh = first_arrival(only_new(rows, stored, "surrogate_key"), ["surrogate_key"])
+    fresh = unseen_arrivals(rows, stored)
     layout = Layout("event_date", tuple(KEYED.flatten_cluster))
     return append(event_fields(fresh, KEYED), table_path, layout).rows
 

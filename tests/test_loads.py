@@ -214,3 +214,22 @@ def test_insert_reads_its_window_once(spark, monkeypatch, most_broadcast):
     assert flatten_keyed(t, raw.mapInArrow(count, raw.schema), D).rows_added == 3
     assert read.value == 5
     assert len(keys(t.flatten())) == 4
+
+
+def test_run_without_new_keys_writes_nothing(spark):
+    t = tables(spark, KEYED)
+    raw = raw_frame(spark, [ev("a", T8, "20240308"), ev("a", T8, "20240309"), ev(None, None, "20240309")])
+    flatten_keyed(t, raw, D, full_refresh=True)
+    before = os.listdir(t.flatten_path)
+    again = flatten_keyed(t, raw, D, keys_first=True)
+    assert again.rows_added == 0 and os.listdir(t.flatten_path) == before
+    assert flatten_keyed(t, raw_frame(spark, [ev("b", T8, "20240309")] * 2), D, keys_first=True).rows_added == 1
+
+
+def test_rows_of_one_merge_are_read_without_sorting(spark):
+    t = tables(spark, KEYED)
+    flatten_keyed(t, raw_frame(spark, [ev("a", T8, "20240308"), ev("b", T8, "20240308")]), D, full_refresh=True)
+    merge_by_key(t.flatten().where("user_pseudo_id = 'a'"), t.flatten_path, "surrogate_key", t.flatten_layout, flatten_schema(spark, KEYED))
+    merged = t.flatten()
+    assert merged.count() == 2
+    assert "Window" not in merged._jdf.queryExecution().optimizedPlan().toString()
