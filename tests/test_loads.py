@@ -233,3 +233,13 @@ def test_rows_of_one_merge_are_read_without_sorting(spark):
     merged = t.flatten()
     assert merged.count() == 2
     assert "Window" not in merged._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_a_table_as_it_was_does_not_see_later_loads(spark):
+    t, raw = tables(spark, KEYED), raw_frame(spark, [ev("a", T8, "20240308"), ev("b", T8 + 2 * DAY_US, "20240310")])
+    flatten_keyed(t, raw, D)
+    then = t.as_now()
+    flatten_keyed(t, raw, D + dt.timedelta(days=1))
+    assert (then.flatten().count(), t.flatten().count()) == (1, 2)
+    assert base_keyed(then, D).rows_added == 1
+    assert base_keyed(t, D + dt.timedelta(days=1)).rows_added == 1

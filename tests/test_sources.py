@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from eventmart.functions import bag_max
 from eventmart.plans import runs
-from eventmart.sources.shards import read_events, read_shard_folders, select_shards
+from eventmart.sources.shards import read_events, read_shard_folders, select_shards, split_by_shard
 from eventmart.sources.validate import split_valid
 from rawrows import param, raw_frame
 
@@ -47,6 +47,16 @@ def test_loads_from_shard_folders_equal_loads_from_one_table(spark, small, tmp_p
         assert want and got == want
 
 
+def test_events_split_by_shard_are_the_same_rows_in_files_of_one_shard_each(spark, tmp_path):
+    rows = [{"event_timestamp": i, "shard_suffix": f"2024030{i % 3}", "stream_id": "s1" if i < 8 else "s2"} for i in (1, 1, 2, 3, 4, 5, 8)]
+    raw_frame(spark, rows).coalesce(1).write.parquet(str(tmp_path / "app_events.parquet"))
+    events = read_events(spark, str(tmp_path / "app_events.parquet"), ["s1"])
+    split = split_by_shard(spark, str(tmp_path / "app_events.parquet"), ["s1"], str(tmp_path / "split"))
+    assert split.columns == events.columns and sorted(map(str, split.collect())) == sorted(map(str, events.collect()))
+    per_file = split.groupBy("_metadata.file_path").agg(F.count_distinct("shard_suffix").alias("shards")).collect()
+    assert len(per_file) == 3 and {r.shards for r in per_file} == {1}
+
+
 def test_shard_windows(spark):
     raw = raw_frame(spark, [{"shard_suffix": s} for s in ("20240307", "20240308", "20240309", "20240310", "20240311")])
     d = dt.date(2024, 3, 10)
