@@ -8,6 +8,7 @@ that has to be done.
 from __future__ import annotations
 
 import datetime as dt
+import os
 from collections.abc import Mapping
 from dataclasses import replace
 
@@ -22,6 +23,7 @@ from eventmart.plans.flatten import event_fields
 from eventmart.plans.loads import LoadResult, PropertyTables, base_keyed, first_arrival, flatten_daily, flatten_keyed
 from eventmart.plans.profiles import DAILY, KEYED, with_params
 from eventmart.plans.runs import ONE_DAY, PropertyRun
+from eventmart.sources.shards import split_by_shard
 
 # Event parameters that got no column at first, and the slot that holds their values.
 FURTHER_PARAMS = {
@@ -62,8 +64,9 @@ def repair_daily_history(spark: SparkSession, root: str, property_id: str | None
     """
     run = PropertyRun(spark, root, DAILY, property_id, "repair-daily")
     scheduled = run.catalog.schedule().where((F.col("property_id") == run.property_id) & (F.col("command") == "run"))
+    events = split_by_shard(spark, run.catalog.events_path, run.streams, os.path.join(run.warehouse, "shards"))
     for r in scheduled.orderBy("started_at", "run_id").collect():
-        landed = run.raw.where(F.col("landed_at") <= F.lit(r.started_at))
+        landed = events.where(F.col("landed_at") <= F.lit(r.started_at))
         flatten_daily(run.tables, landed, r.as_of, full_refresh=bool(r.full_refresh))
     identity = list(DAILY.identity)
     added = run.tables.added_rows(repair_daily(run.tables, run.raw)).select(*identity)

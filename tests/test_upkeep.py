@@ -42,6 +42,14 @@ def test_repair_adds_missed_events_and_drops_repeats(spark, tmp_path):
     assert sorted(got, key=str) == sorted([("a", False), ("late", True), ("b", True), (None, True), ("undated", True)], key=str)
 
 
+def test_scheduled_loads_before_a_repair_open_only_files_of_their_shards(spark, tmp_path, monkeypatch):
+    opened = []
+    monkeypatch.setattr(upkeep, "flatten_daily", lambda tables, raw, *_, **__: opened.extend(raw.inputFiles()))
+    root = write_export(spark, tmp_path, daily_rows(), "daily", [(dt.date(2024, 3, 9), at(9, 14))])
+    upkeep.repair_daily_history(spark, root)
+    assert opened and all("/shard_suffix=" in path for path in opened)
+
+
 def test_second_repair_changes_nothing(spark):
     t, raw = tables(spark, DAILY), raw_frame(spark, daily_rows())
     flatten_daily(t, raw, dt.date(2024, 3, 9))
