@@ -11,7 +11,8 @@ def start_raw_ingest(stream: DataFrame, table_path: str, checkpoint: str, availa
 
     The file sink records each committed batch in its own log next to the data,
     and the checkpoint records the source offsets, so a restart neither skips nor
-    rereads a committed batch. Repeated rows are data and are kept.
+    rereads a committed batch. Repeated rows are data and are kept. With a ``stream`` of
+    :func:`eventmart.session.folder_writer` batches are written without sorting them by shard.
     """
     writer = (
         stream.writeStream.format("parquet")

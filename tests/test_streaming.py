@@ -3,7 +3,8 @@
 import datetime as dt
 
 from eventmart.schema import APP_STREAMS
-from eventmart.streaming import dedup_landing, landing_stream, run_to_end, start_dedup
+from eventmart.session import folder_writer
+from eventmart.streaming import dedup_landing, landing_stream, run_to_end, start_dedup, start_raw_ingest
 from eventmart.streaming.dedup import OUTPUT, first_arrivals
 from rawrows import raw_frame
 
@@ -45,3 +46,13 @@ def test_first_arrivals_need_no_python_for_each_identity(spark):
     # The 9th is more than seven days after the 1st, and the 17th more than seven days after the 9th.
     assert sorted(r.landed_at.day for r in found.collect()) == [9, 17]
     assert "Python" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_raw_ingest_writes_shards_without_sorting_events(spark, tmp_path):
+    landing, table, checkpoint = (str(tmp_path / p) for p in ("landing", "table", "checkpoint"))
+    rows = [row(str(i), landed(1 + i % 3)) for i in range(9)]
+    raw_frame(spark, rows).coalesce(1).write.parquet(landing)
+    query = start_raw_ingest(landing_stream(folder_writer(spark), landing), table, checkpoint)
+    run_to_end(query)
+    assert spark.read.parquet(table).count() == 9
+    assert query._jsq.streamingQuery().sparkSession().conf().get("spark.sql.maxConcurrentOutputFileWriters") == "64"
