@@ -3,7 +3,7 @@
 import datetime as dt
 
 from eventmart.schema import APP_STREAMS
-from eventmart.session import folder_writer
+from eventmart.session import folder_writer, stored
 from eventmart.streaming import dedup_landing, landing_stream, run_to_end, start_dedup, start_raw_ingest
 from eventmart.streaming.dedup import OUTPUT, first_arrivals
 from rawrows import raw_frame
@@ -56,3 +56,7 @@ def test_raw_ingest_writes_shards_without_sorting_events(spark, tmp_path):
     run_to_end(query)
     assert spark.read.parquet(table).count() == 9
     assert query._jsq.streamingQuery().sparkSession().conf().get("spark.sql.maxConcurrentOutputFileWriters") == "64"
+
+
+def test_stored_rows_are_compressed_as_well_as_the_export(spark):
+    assert all(path.endswith(".zstd.parquet") for path in stored(spark.range(3)).inputFiles())
