@@ -18,14 +18,14 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field, replace
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventmart.functions import surrogate_key
 from eventmart.functions.dates import is_bad_day
 from eventmart.operators.dedup import one_per_key
-from eventmart.operators.keys import fits, only_new, only_new_null_safe, unseen_keys, with_keys
+from eventmart.operators.keys import fits, only_new_null_safe, unseen_keys, with_keys
 from eventmart.operators.project import project
 from eventmart.operators.sinks import Layout, append, live_loads, read_load, read_table, replace_table, table_exists
 from eventmart.plans.flatten import base_schema, event_fields, flatten_schema
@@ -154,14 +154,14 @@ def flatten_of_all(tables: Sequence[PropertyTables]) -> DataFrame:
     return reduce(DataFrame.unionByName, merged, rows)
 
 
-def first_arrival(df: DataFrame, keys: list[str], split_null_key: bool = False, null_key: Column | None = None) -> DataFrame:
+def first_arrival(df: DataFrame, keys: list[str]) -> DataFrame:
     """One whole row per key: the earliest landed one.
 
     Remaining ties go to the earliest event time and then to a hash of the row's
     content, so the survivor is the same however often a task is recomputed.
     """
     order = [F.col("landed_at").asc(), F.col("event_timestamp").asc(), F.xxhash64(*df.columns).asc()]
-    return one_per_key(df, keys, order, split_null_key, null_key)
+    return one_per_key(df, keys, order)
 
 
 def keyed_window(raw: DataFrame, as_of: dt.date, first: bool) -> DataFrame:
@@ -172,19 +172,19 @@ def keyed_window(raw: DataFrame, as_of: dt.date, first: bool) -> DataFrame:
 
 def keyed_batch(rows: DataFrame, first: bool, stored: DataFrame | None = None, profile: Profile = KEYED) -> DataFrame:
     """What a keyed flatten run writes of its window: one row per key, unseen ones only unless it is the first load."""
+    batch = unseen_arrivals(rows, stored)
     if first:
-        # The surrogate key is NULL exactly when the event timestamp is.
-        rows = first_arrival(rows, ["surrogate_key"], split_null_key=True, null_key=F.col("event_timestamp").isNull())
-    else:
-        rows = first_arrival(only_new(rows, stored, "surrogate_key"), ["surrogate_key"])
-    return event_fields(rows, profile)
+        # The surrogate key is NULL exactly when the event timestamp is, which lets the scan skip files without such rows.
+        # They all share one key, so each task that reads them passes on a single row.
+        batch = batch.unionByName(first_arrival(rows.where("event_timestamp IS NULL"), ["surrogate_key"]))
+    return event_fields(batch, profile)
 
 
 def unseen_arrivals(rows: DataFrame, stored: DataFrame | None) -> DataFrame:
     """The first arrival of each non-NULL surrogate key in ``rows`` that ``stored`` lacks.
 
     Whole events are read and shuffled once and never held: the check for stored keys and the first arrival both find
-    them grouped by key.
+    them grouped by key. They are not sorted before that, since a task may read millions of them from one well-compressed file.
     """
     grouped = rows.where("surrogate_key IS NOT NULL").repartition("surrogate_key")
     if stored is not None:

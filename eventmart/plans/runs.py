@@ -21,7 +21,6 @@ from eventmart.operators.sinks import LoadInterrupted, merge_by_key
 from eventmart.plans.flatten import base_schema, event_fields, flatten_schema
 from eventmart.plans.loads import (
     PropertyTables,
-    first_arrival,
     base_daily,
     base_keyed,
     flatten_daily,
@@ -29,6 +28,7 @@ from eventmart.plans.loads import (
     keyed_batch,
     keyed_window,
     load_property,
+    unseen_arrivals,
 )
 from eventmart.plans.profiles import DAILY, KEYED, PROFILES, Profile
 from eventmart.functions import surrogate_key
@@ -220,7 +220,7 @@ def upsert_flat_by_key(spark: SparkSession, root: str, property_id: str | None =
     flatten_keyed(run.tables, run.raw, d - ONE_DAY, full_refresh=True)
     w = KEYED.incremental_window
     rows = select_shards(run.raw, d, w.oldest, w.newest).withColumn("surrogate_key", surrogate_key())
-    batch = event_fields(first_arrival(rows.where(F.col("surrogate_key").isNotNull()), ["surrogate_key"]), KEYED)
+    batch = event_fields(unseen_arrivals(rows, None), KEYED)
     merge_by_key(batch, run.tables.flatten_path, "surrogate_key", run.tables.flatten_layout, flatten_schema(spark, KEYED))
     return run.tables.flatten()
 

@@ -81,3 +81,14 @@ def test_null_key_branch_of_first_load_reaches_scan_statistics(spark, small):
     text = plan(keyed_batch(keyed_window(raw, dt.date(2024, 3, 20), first=True), first=True))
     pushed = [line for line in text.splitlines() if "PushedFilters" in line]
     assert any("IsNull(event_timestamp)" in line for line in pushed)
+
+
+def test_whole_events_are_not_sorted_before_they_are_grouped_by_key(spark, small):
+    cat = Catalog(spark, small)
+    raw = read_events(spark, cat.events_path, cat.stream_ids(cat.default_property("keyed")))
+    for first in (True, False):
+        lines = keyed_batch(keyed_window(raw, dt.date(2024, 3, 20), first), first)._jdf.queryExecution().executedPlan().toString().splitlines()
+        limit = next(i for i, line in enumerate(lines) if "WindowGroupLimit" in line)
+        shuffle = next(i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line and i > limit)
+        scan = next(i for i, line in enumerate(lines) if "FileScan" in line)
+        assert shuffle < scan and not any("Sort" in line or "WindowGroupLimit" in line for line in lines[shuffle:scan])
