@@ -2,10 +2,10 @@
 
 Installs (``user_pseudo_id``) are linked when their rows share a login id
 (``user_id``) or a real advertising id. Rather than pairing installs that share
-an identifier (quadratic for a popular identifier), every install is joined to
-each identifier it carries, giving a bipartite graph with one edge per
-(install, identifier), whose connected components are the players. A player is
-named by its least install id.
+an identifier (quadratic for a popular identifier), every install is linked to
+the least install that shares one of its identifiers. The connected components of
+these links are the players; installs that share nothing never enter the graph.
+A player is named by its least install id.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from eventmart.operators.components import connected_components
 from eventmart.sources.catalog import Catalog
+from eventmart.session import stored
 from eventmart.sources.shards import read_events
 
 # Advertising id reported when ad tracking is limited; it links nothing.
@@ -34,12 +35,18 @@ def identity_edges(raw_with_property: DataFrame) -> DataFrame:
     return login.unionByName(device).distinct()
 
 
+def install_links(edges: DataFrame) -> DataFrame:
+    """Links ``(property_id, install, hub)`` from installs to the least install with the same identifier, without links to itself."""
+    edges = stored(edges, "identifiers")
+    hubs = edges.groupBy("property_id", "ident").agg(F.min("install").alias("hub"), F.max("install").alias("last"))
+    shared = hubs.where("hub <> last").drop("last")
+    return edges.join(shared, ["property_id", "ident"]).where("install <> hub").select("property_id", "install", "hub")
+
+
 def components(installs: DataFrame, edges: DataFrame) -> DataFrame:
     """Least install id of each install's component (``property_id, install, label``)."""
-    install = F.concat_ws(":", F.lit("install"), "property_id", "install")
-    found = connected_components(
-        edges.select(install.alias("a"), F.concat_ws(":", F.lit("ident"), "property_id", "ident").alias("b"))
-    )
+    install = F.concat_ws(":", "property_id", "install")
+    found = connected_components(install_links(edges).select(install.alias("a"), F.concat_ws(":", "property_id", "hub").alias("b")))
     named = installs.withColumn("node", install).join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = named.groupBy("component").agg(F.min("install").alias("label"))
     return named.join(least, "component").select("property_id", "install", "label")

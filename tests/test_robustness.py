@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from eventmart.operators import lookup
 from eventmart.operators.components import connected_components
-from eventmart.plans import audits, runs, schedule
+from eventmart.plans import audits, identity, runs, schedule
 from eventmart.schema import APP_STREAMS, RAW_EVENTS
 from eventmart.sources.catalog import Catalog
 from eventmart.streaming.batches import write_once
@@ -24,6 +24,16 @@ def test_components_of_no_edges(spark):
     assert connected_components(spark.createDataFrame([], "a long, b long")).isEmpty()
 
 
+def test_only_installs_that_share_an_identifier_enter_the_graph(spark, monkeypatch):
+    graphs = []
+    monkeypatch.setattr(identity, "connected_components", lambda edges: graphs.append(edges) or connected_components(edges))
+    installs = spark.createDataFrame([("p", i) for i in "abcde"], "property_id string, install string")
+    carried = [("p", "b", "u:1"), ("p", "a", "u:1"), ("p", "c", "u:1"), ("p", "d", "a:2"), ("p", "e", "a:3")]
+    found = identity.components(installs, spark.createDataFrame(carried, "property_id string, install string, ident string"))
+    assert {r.install: r.label for r in found.collect()} == {"a": "a", "b": "a", "c": "a", "d": "d", "e": "e"}
+    assert len({node for link in graphs[0].collect() for node in link}) == 3
+
+
 def test_gap_needs_a_missed_day():
     days = [dt.date(2024, 3, d) for d in (1, 2, 3)]
     with pytest.raises(ValueError):
