@@ -123,7 +123,9 @@ class PropertyTables:
         if not table_exists(self.spark, self.erased_path):
             return rows
         erased = read_table(self.spark, self.erased_path, ERASED).select("user_pseudo_id").distinct()
-        return rows.join(F.broadcast(erased) if fits(erased) else erased, "user_pseudo_id", "left_anti").select(*rows.columns)
+        # Too many to broadcast, they are still few beside whole events, which a hash join need not sort.
+        erased = F.broadcast(erased) if fits(erased) else erased.hint("shuffle_hash")
+        return rows.join(erased, "user_pseudo_id", "left_anti").select(*rows.columns)
 
     def row_counts(self) -> tuple[int, int]:
         f = self.flatten().count() if self.has_flatten() else 0

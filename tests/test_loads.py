@@ -9,9 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventmart.operators import keys as keys_module
-from eventmart.operators.sinks import LoadInterrupted, merge_by_key, read_table, replace_table, replaced_loads
+from eventmart.operators.sinks import Layout, LoadInterrupted, append, merge_by_key, read_table, replace_table, replaced_loads
 from eventmart.plans.flatten import event_fields, flatten_schema
-from eventmart.plans.loads import PropertyTables, base_keyed, flatten_daily, flatten_keyed
+from eventmart.plans.loads import ERASED, PropertyTables, base_keyed, flatten_daily, flatten_keyed
 from eventmart.plans.profiles import DAILY, KEYED
 from rawrows import LANDED, param, raw_frame
 
@@ -243,3 +243,13 @@ def test_a_table_as_it_was_does_not_see_later_loads(spark):
     assert (then.flatten().count(), t.flatten().count()) == (1, 2)
     assert base_keyed(then, D).rows_added == 1
     assert base_keyed(t, D + dt.timedelta(days=1)).rows_added == 1
+
+
+def test_many_erased_installs_do_not_make_loads_sort_whole_events(spark, monkeypatch):
+    t = tables(spark, KEYED)
+    append(spark.createDataFrame([("a", D)], ERASED), t.erased_path, Layout("erased_on"))
+    monkeypatch.setattr(keys_module, "KEY_BROADCAST_MAX_ROWS", 0)
+    kept = t.without_erased(raw_frame(spark, [ev("a", T8, "20240308"), ev("b", T8, "20240308"), ev(None, T8, "20240308")]))
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "Sort " not in plan
+    assert {r.user_pseudo_id for r in kept.collect()} == {"b", None}
